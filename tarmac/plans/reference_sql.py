@@ -1,0 +1,463 @@
+"""Reference SQL, in DuckDB's dialect, for the jobs whose answer SQL can state.
+
+Each constant is an independent statement of what a job returns, written against the input tables
+registered as views under their own names. The test suite runs it in DuckDB and compares the rows with
+the Spark job. It follows the job's definition, not its plan: the itinerary queries, for instance, rank
+legs with window functions instead of pre-aggregating them.
+"""
+
+from __future__ import annotations
+
+
+def _num(c: str) -> str:
+    """DuckDB: the trimmed text as DOUBLE when finite."""
+    return f"(CASE WHEN isfinite(TRY_CAST(trim({c}) AS DOUBLE)) THEN TRY_CAST(trim({c}) AS DOUBLE) END)"
+
+
+def _int(c: str) -> str:
+    return f"(CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+') THEN TRY_CAST(trim({c}) AS INTEGER) END)"
+
+
+def _code(c: str) -> str:
+    return f"NULLIF(trim({c}), '')"
+
+
+def _date(y: str, m: str, d: str) -> str:
+    return (
+        f"(CASE WHEN {y} BETWEEN 1 AND 9999 AND {m} BETWEEN 1 AND 12 AND {d} BETWEEN 1 AND 31 "
+        f"THEN TRY_CAST(printf('%04d-%02d-%02d', {y}, {m}, {d}) AS DATE) END)"
+    )
+
+
+def _flag(c: str) -> str:
+    return f"(CASE WHEN {_num(c)} IS NOT NULL THEN {_num(c)} <> 0 END)"
+
+
+FLIGHTS_SELECT = f"""
+  SELECT {_date(_int('year'), _int('month'), _int('day_of_month'))} AS flight_date,
+         {_int('day_of_week')} AS day_of_week,
+         {_code('unique_carrier')} AS carrier,
+         {_code('flight_num')} AS flight_num,
+         {_code('origin')} AS origin,
+         {_code('dest')} AS dest,
+         {_int('crs_dep_time')} AS crs_dep_time,
+         {_num('dep_delay')} AS dep_delay,
+         {_num('arr_delay')} AS arr_delay,
+         {_flag('cancelled')} AS cancelled,
+         source_file
+  FROM ontime"""
+
+FLIGHTS = f"WITH flights AS ({FLIGHTS_SELECT})\n"
+FLIGHTS_2008 = f"WITH flights AS ({FLIGHTS_SELECT} WHERE source_file LIKE '2008/ontime\\_2008\\_%' ESCAPE '\\')\n"
+FLIGHTS_BY_YEAR = (
+    f"WITH flights AS ({FLIGHTS_SELECT}),\n"
+    "f07 AS (SELECT * FROM flights WHERE source_file LIKE '2007/%'),\n"
+    "f08 AS (SELECT * FROM flights WHERE source_file LIKE '2008/%')\n"
+)
+
+CLEAN_ONTIME_ROWS = FLIGHTS + "SELECT * FROM flights"
+
+FLIGHTS_IN_YEAR_FILES = FLIGHTS_2008 + "SELECT * FROM flights"
+
+ONTIME_ROW_COUNTS = FLIGHTS + """
+SELECT count(*) AS n_all,
+       count(*) FILTER (WHERE cancelled = false) AS n_not_cancelled,
+       count(*) FILTER (WHERE cancelled IS NULL) AS n_unknown_flag
+FROM flights"""
+
+ENCODE_PIPE_RECORDS = FLIGHTS + """
+SELECT concat_ws('|',
+  coalesce(CAST(year(flight_date) AS VARCHAR), ''), coalesce(CAST(month(flight_date) AS VARCHAR), ''),
+  coalesce(CAST(day(flight_date) AS VARCHAR), ''), coalesce(CAST(day_of_week AS VARCHAR), ''),
+  coalesce(carrier, ''), coalesce(flight_num, ''), coalesce(origin, ''), coalesce(dest, ''),
+  coalesce(printf('%04d', crs_dep_time), ''), coalesce(printf('%.2f', dep_delay), ''),
+  coalesce(printf('%.2f', arr_delay), ''),
+  coalesce(CASE WHEN cancelled THEN '1.00' WHEN NOT cancelled THEN '0.00' END, '')) AS value
+FROM flights"""
+
+_TRAFFIC = """
+, visits AS (SELECT origin AS airport FROM flights UNION ALL SELECT dest FROM flights),
+traffic AS (SELECT airport, count(*) AS n_flights FROM visits WHERE airport IS NOT NULL GROUP BY airport)
+"""
+
+BUSIEST_AIRPORTS = FLIGHTS + _TRAFFIC + """
+SELECT airport, n_flights, CAST(rank AS BIGINT) AS rank FROM (
+  SELECT *, row_number() OVER (ORDER BY n_flights DESC, airport) AS rank FROM traffic) WHERE rank <= 10"""
+
+AIRPORT_POPULARITY_RANKING = FLIGHTS + _TRAFFIC + """
+SELECT airport, n_flights, CAST(row_number() OVER (ORDER BY n_flights DESC, airport) AS BIGINT) AS rank
+FROM traffic"""
+
+MOST_PUNCTUAL_CARRIERS = FLIGHTS + """
+, s AS (SELECT carrier, sum(arr_delay) AS total_delay, count(*) AS n_flights, sum(arr_delay) / count(*) AS mean_delay
+        FROM flights WHERE cancelled = false AND arr_delay IS NOT NULL AND carrier IS NOT NULL GROUP BY carrier)
+SELECT * FROM (SELECT *, CAST(row_number() OVER (ORDER BY mean_delay, carrier) AS BIGINT) AS rank FROM s)
+WHERE rank <= 10"""
+
+WEEKDAY_ARRIVAL_DELAY_RANKING = FLIGHTS + """
+, s AS (SELECT day_of_week, sum(arr_delay) AS total_delay, count(*) AS n_flights, sum(arr_delay) / count(*) AS mean_delay
+        FROM flights WHERE cancelled = false AND arr_delay IS NOT NULL AND day_of_week BETWEEN 1 AND 7
+        GROUP BY day_of_week)
+SELECT ['Monday','Tuesday','Wednesday','Thursday','Friday','Saturday','Sunday'][day_of_week] AS weekday,
+       day_of_week, total_delay, n_flights, mean_delay,
+       CAST(row_number() OVER (ORDER BY mean_delay, day_of_week) AS BIGINT) AS rank
+FROM s"""
+
+
+def _board(src: str, group: list[str], member: str, measure: str) -> str:
+    g = ", ".join(group)
+    notnull = " AND ".join(f"{c} IS NOT NULL" for c in [*group, member])
+    return f"""
+SELECT {g}, {member}, mean_delay, rank FROM (
+  SELECT {g}, {member}, mean_delay,
+         CAST(row_number() OVER (PARTITION BY {g} ORDER BY mean_delay, {member}) AS BIGINT) AS rank
+  FROM (SELECT {g}, {member}, sum({measure}) / count(*) AS mean_delay FROM {src}
+        WHERE cancelled = false AND {measure} IS NOT NULL AND {notnull} GROUP BY {g}, {member}))
+WHERE rank <= 10"""
+
+
+ORIGIN_CARRIER_LEADERBOARD = FLIGHTS + _board("flights", ["origin"], "carrier", "dep_delay")
+ORIGIN_DEST_LEADERBOARD = FLIGHTS + _board("flights", ["origin"], "dest", "dep_delay")
+ROUTE_CARRIER_LEADERBOARD = FLIGHTS + _board("flights", ["origin", "dest"], "carrier", "arr_delay")
+
+
+def _route_means(src: str) -> str:
+    return f"""SELECT origin, dest, count(*) AS n_flights, sum(arr_delay) / count(*) AS mean_delay FROM {src}
+WHERE cancelled = false AND arr_delay IS NOT NULL AND origin IS NOT NULL AND dest IS NOT NULL GROUP BY origin, dest"""
+
+
+ROUTE_MEAN_ARRIVAL_DELAY = FLIGHTS + _route_means("flights")
+
+_LEGS = """
+, legs AS (SELECT * FROM flights WHERE cancelled = false AND arr_delay IS NOT NULL AND flight_date IS NOT NULL
+           AND crs_dep_time IS NOT NULL AND crs_dep_time <> 1200),
+first_legs AS (SELECT flight_date AS start_date, origin, dest AS via, carrier, flight_num, crs_dep_time, arr_delay,
+                 row_number() OVER (PARTITION BY flight_date, origin, dest
+                                    ORDER BY arr_delay, crs_dep_time, carrier, flight_num) AS rn
+               FROM legs WHERE crs_dep_time < 1200),
+second_legs AS (SELECT flight_date - 2 AS start_date, origin AS via, dest, carrier, flight_num, crs_dep_time, arr_delay,
+                  row_number() OVER (PARTITION BY flight_date, origin, dest
+                                     ORDER BY arr_delay, crs_dep_time, carrier, flight_num) AS rn
+                FROM legs WHERE crs_dep_time > 1200)
+"""
+
+_BEST_TRIPS = """
+SELECT a.start_date, a.origin, a.via, b.dest,
+       a.carrier AS leg1_carrier, a.flight_num AS leg1_flight_num, a.crs_dep_time AS leg1_crs_dep_time,
+       a.arr_delay AS leg1_arr_delay, b.carrier AS leg2_carrier, b.flight_num AS leg2_flight_num,
+       b.crs_dep_time AS leg2_crs_dep_time, b.arr_delay AS leg2_arr_delay, a.arr_delay + b.arr_delay AS total_delay
+FROM first_legs a JOIN second_legs b ON a.start_date = b.start_date AND a.via = b.via
+WHERE a.rn = 1 AND b.rn = 1"""
+
+BEST_ITINERARIES_2008 = FLIGHTS_2008 + _LEGS + _BEST_TRIPS
+BEST_ITINERARIES_ALL_YEARS = FLIGHTS + _LEGS + _BEST_TRIPS
+
+BEST_LEGS_BY_ROUTE_DAY = FLIGHTS + """
+, legs AS (SELECT *, CASE WHEN crs_dep_time < 1200 THEN 'am' ELSE 'pm' END AS half FROM flights
+           WHERE cancelled = false AND arr_delay IS NOT NULL AND flight_date IS NOT NULL
+           AND crs_dep_time IS NOT NULL AND crs_dep_time <> 1200)
+SELECT flight_date, origin, dest, half, carrier, flight_num, crs_dep_time, arr_delay, n_legs FROM (
+  SELECT *, row_number() OVER (PARTITION BY flight_date, origin, dest, half
+                               ORDER BY arr_delay, crs_dep_time, carrier, flight_num) AS rn,
+         count(*) OVER (PARTITION BY flight_date, origin, dest, half) AS n_legs
+  FROM legs) WHERE rn = 1"""
+
+TRIP_LEGS = FLIGHTS + """
+SELECT CASE WHEN crs_dep_time < 1200 THEN 'first' ELSE 'second' END AS role,
+       CASE WHEN crs_dep_time < 1200 THEN flight_date ELSE flight_date - 2 END AS start_date,
+       CASE WHEN crs_dep_time < 1200 THEN dest ELSE origin END AS via,
+       origin, dest, carrier, flight_num, crs_dep_time, arr_delay
+FROM flights WHERE cancelled = false AND arr_delay IS NOT NULL AND flight_date IS NOT NULL
+  AND crs_dep_time IS NOT NULL AND crs_dep_time <> 1200"""
+
+_TRIP_REQUESTS = """
+, trip_requests AS (
+  SELECT DISTINCT
+    CASE WHEN regexp_full_match(trim(start_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(trim(start_date) AS DATE) END AS start_date,
+    upper(NULLIF(trim(origin), '')) AS origin, upper(NULLIF(trim(via), '')) AS via, upper(NULLIF(trim(dest), '')) AS dest
+  FROM watch_requests WHERE kind = 'trip')
+, wanted AS (SELECT * FROM trip_requests WHERE start_date IS NOT NULL AND origin IS NOT NULL AND via IS NOT NULL AND dest IS NOT NULL)
+"""
+
+WATCHED_TRIP_CONNECTIONS = FLIGHTS + _LEGS + _TRIP_REQUESTS + """
+SELECT w.start_date, w.origin, w.via, w.dest,
+       a.carrier AS leg1_carrier, a.flight_num AS leg1_flight_num, a.crs_dep_time AS leg1_crs_dep_time,
+       a.arr_delay AS leg1_arr_delay, b.carrier AS leg2_carrier, b.flight_num AS leg2_flight_num,
+       b.crs_dep_time AS leg2_crs_dep_time, b.arr_delay AS leg2_arr_delay, a.arr_delay + b.arr_delay AS total_delay
+FROM wanted w
+JOIN first_legs a ON a.start_date = w.start_date AND a.origin = w.origin AND a.via = w.via
+JOIN second_legs b ON b.start_date = w.start_date AND b.via = w.via AND b.dest = w.dest"""
+
+_ORIGIN_REQUESTS = """
+, wanted AS (SELECT DISTINCT upper(NULLIF(trim(origin), '')) AS origin FROM watch_requests WHERE kind = 'origin')
+"""
+
+LOOKUP_ORIGIN_CARRIERS = FLIGHTS + ", board AS (" + _board("flights", ["origin"], "carrier", "dep_delay") + ")" + _ORIGIN_REQUESTS + """
+SELECT * FROM board WHERE origin IN (SELECT origin FROM wanted)"""
+
+LOOKUP_ORIGIN_DESTS = FLIGHTS + ", board AS (" + _board("flights", ["origin"], "dest", "dep_delay") + ")" + _ORIGIN_REQUESTS + """
+SELECT * FROM board WHERE origin IN (SELECT origin FROM wanted)"""
+
+LOOKUP_ROUTE_MEANS = FLIGHTS + ", means AS (" + _route_means("flights") + ")" + """
+, wanted AS (SELECT DISTINCT upper(NULLIF(trim(origin), '')) AS origin, upper(NULLIF(trim(dest), '')) AS dest
+             FROM watch_requests WHERE kind = 'route')
+SELECT m.* FROM means m JOIN wanted w ON m.origin = w.origin AND m.dest = w.dest"""
+
+LOOKUP_ITINERARIES = FLIGHTS_2008 + _LEGS + ", trips AS (" + _BEST_TRIPS + ")" + _TRIP_REQUESTS + """
+, found AS (SELECT t.* FROM trips t JOIN wanted w USING (start_date, origin, via, dest))
+SELECT start_date, origin, via, dest, total_delay, 1 AS leg_no, origin AS leg_origin, via AS leg_dest,
+       leg1_carrier AS carrier, leg1_flight_num AS flight_num, leg1_crs_dep_time AS crs_dep_time, leg1_arr_delay AS arr_delay
+FROM found
+UNION ALL
+SELECT start_date, origin, via, dest, total_delay, 2, via, dest, leg2_carrier, leg2_flight_num, leg2_crs_dep_time, leg2_arr_delay
+FROM found"""
+
+_OLD_NEW_CARRIERS = (
+    FLIGHTS_BY_YEAR
+    + ", old AS ("
+    + _board("f07", ["origin"], "carrier", "dep_delay")
+    + "), new AS ("
+    + _board("f08", ["origin"], "carrier", "dep_delay")
+    + ")\n"
+)
+
+STALE_LEADERBOARD_MEMBERS = _OLD_NEW_CARRIERS + """
+SELECT origin, carrier FROM old WHERE origin IN (SELECT origin FROM new)
+EXCEPT ALL SELECT origin, carrier FROM new"""
+
+PRUNE_STALE_MEMBERS = _OLD_NEW_CARRIERS + """
+, stale AS (SELECT origin, carrier FROM old WHERE origin IN (SELECT origin FROM new)
+            EXCEPT SELECT origin, carrier FROM new)
+SELECT o.* FROM old o ANTI JOIN stale s USING (origin, carrier)"""
+
+REFRESH_ORIGIN_LEADERBOARD = _OLD_NEW_CARRIERS + """
+SELECT * FROM new UNION ALL SELECT * FROM old WHERE origin NOT IN (SELECT origin FROM new)"""
+
+REFRESH_ORIGIN_DEST_LEADERBOARD = (
+    FLIGHTS_BY_YEAR
+    + ", old AS ("
+    + _board("f07", ["origin"], "dest", "dep_delay")
+    + "), new AS ("
+    + _board("f08", ["origin"], "dest", "dep_delay")
+    + ")\n"
+    + "SELECT * FROM new UNION ALL SELECT * FROM old WHERE origin NOT IN (SELECT origin FROM new)"
+)
+
+UPSERT_ROUTE_MEANS = (
+    FLIGHTS_BY_YEAR
+    + ", old AS ("
+    + _route_means("f07")
+    + "), changes AS ("
+    + _route_means("f08")
+    + ")\n"
+    + "SELECT * FROM changes UNION ALL SELECT o.* FROM old o ANTI JOIN changes c USING (origin, dest)"
+)
+
+DECODE_FEED_RECORDS = """
+WITH m AS (SELECT topic, topic_partition, topic_offset,
+                  string_split(regexp_replace(value, '\\n$', ''), '|') AS f
+           FROM feed_messages WHERE value IS NOT NULL),
+r AS (SELECT topic, topic_partition, topic_offset, len(f) AS n,
+             list_transform(f, lambda x: regexp_replace(trim(x), '^"(.*)"$', '\\1')) AS f
+      FROM m WHERE len(f) IN (11, 12))
+SELECT topic, topic_partition, topic_offset,
+""" + f"""       {_date(_int('f[1]'), _int('f[2]'), _int('f[3]'))} AS flight_date,
+       {_int('f[4]')} AS day_of_week, {_code('f[5]')} AS carrier, {_code('f[6]')} AS flight_num,
+       {_code('f[7]')} AS origin, {_code('f[8]')} AS dest, {_int('f[9]')} AS crs_dep_time,
+       {_num('f[10]')} AS dep_delay, {_num('f[11]')} AS arr_delay,
+       CASE WHEN n = 11 THEN false ELSE {_flag('f[12]')} END AS cancelled
+FROM r"""
+
+QUARANTINED_FEED_MESSAGES = """
+SELECT topic, topic_partition, topic_offset, value FROM feed_messages
+WHERE value IS NULL OR len(string_split(regexp_replace(value, '\\n$', ''), '|')) NOT IN (11, 12)"""
+
+FEED_TOPIC_COUNTS = """
+WITH m AS (SELECT topic, value, string_split(regexp_replace(value, '\\n$', ''), '|') AS f FROM feed_messages)
+SELECT topic, count(*) AS n_messages,
+       count(*) FILTER (WHERE value IS NOT NULL AND len(f) IN (11, 12)) AS n_records,
+       count(*) FILTER (WHERE value IS NOT NULL AND (len(f) = 11 OR (len(f) = 12 AND """ + _num(
+    "regexp_replace(trim(f[12]), '^\"(.*)\"$', '\\1')"
+) + """ = 0))) AS n_not_cancelled,
+       count(*) - count(DISTINCT value) - (CASE WHEN count(*) FILTER (WHERE value IS NULL) > 0 THEN 1 ELSE 0 END) AS n_redelivered
+FROM m GROUP BY topic"""
+
+_VALUES = FLIGHTS + _TRAFFIC + """
+, vc AS (SELECT n_flights AS x, count(*) AS c FROM traffic GROUP BY n_flights)
+, cum AS (SELECT x, sum(c) OVER (ORDER BY x DESC) AS n_at_least FROM vc)
+"""
+
+AIRPORT_TRAFFIC_CCDF = _VALUES + """
+SELECT x, CAST(n_at_least AS BIGINT) AS n_at_least, n_at_least / (SELECT sum(c) FROM vc) AS ccdf FROM cum"""
+
+
+def _power_law(values_cte: str, group: str = "") -> str:
+    g = f"{group}, " if group else ""
+    on = " AND ".join(f"v.{c} = k.{c}" for c in group.split(", ")) + " AND " if group else ""
+    part = f"PARTITION BY {group} " if group else ""
+    return f"""{values_cte}
+, vc AS (SELECT {g}x, count(*) AS c FROM vals GROUP BY {g}x)
+, cum AS (SELECT {g}x, sum(c) OVER ({part}ORDER BY x DESC) AS n_at_least,
+                 sum(c * ln(x)) OVER ({part}ORDER BY x DESC) AS log_at_least,
+                 max(x) OVER ({'PARTITION BY ' + group if group else ''}) AS x_max FROM vc)
+, cand AS (SELECT {g}x AS xmin, n_at_least AS n_tail, 1 + n_at_least / (log_at_least - n_at_least * ln(x)) AS alpha
+           FROM cum WHERE x < x_max)
+, ks AS (SELECT {', '.join('k.' + c for c in group.split(', ')) + ', ' if group else ''}k.xmin, k.n_tail, k.alpha,
+                max(abs(v.n_at_least / k.n_tail - pow(v.x / k.xmin, 1 - k.alpha))) AS ks
+         FROM cand k JOIN cum v ON {on}v.x >= k.xmin GROUP BY ALL)
+SELECT {g}xmin, CAST(n_tail AS BIGINT) AS n_tail, alpha, ks FROM (
+  SELECT *, row_number() OVER ({part}ORDER BY ks, xmin) AS rn FROM ks) WHERE rn = 1"""
+
+
+AIRPORT_TRAFFIC_POWER_LAW_FIT = _power_law(FLIGHTS + _TRAFFIC + ", vals AS (SELECT n_flights AS x FROM traffic)")
+
+ROUTE_TRAFFIC_POWER_LAW_FIT = _power_law(
+    FLIGHTS
+    + ", vals AS (SELECT count(*) AS x FROM flights WHERE origin IS NOT NULL AND dest IS NOT NULL GROUP BY origin, dest)"
+)
+
+MONTHLY_POWER_LAW_FITS = _power_law(
+    FLIGHTS
+    + """, mv AS (SELECT year(flight_date) AS year, month(flight_date) AS month, origin AS airport FROM flights WHERE flight_date IS NOT NULL
+              UNION ALL SELECT year(flight_date), month(flight_date), dest FROM flights WHERE flight_date IS NOT NULL)
+, vals AS (SELECT year, month, count(*) AS x FROM mv WHERE airport IS NOT NULL GROUP BY year, month, airport)""",
+    "year, month",
+)
+
+_ITEMS = """
+WITH items AS (SELECT year, title, arg_max(item_no, item_no) AS item_no, arg_max(info, item_no) AS info
+               FROM films GROUP BY year, title)
+"""
+
+SCAN_FILMS_BY_DECADE = _ITEMS + "SELECT year, title, info.rating AS rating FROM items WHERE year BETWEEN 1950 AND 1959"
+
+DELETE_FILM_ITEMS = _ITEMS + """
+SELECT i.year, i.title, i.item_no FROM items i
+ANTI JOIN (SELECT DISTINCT year, title FROM film_updates WHERE action = 'delete') d USING (year, title)"""
+
+INCREMENT_FILM_RATINGS = _ITEMS + """
+, adds AS (SELECT DISTINCT update_id, year, title, rating_delta FROM film_updates
+           WHERE action = 'add' AND rating_delta IS NOT NULL)
+, s AS (SELECT year, title, sum(rating_delta) AS delta, count(*) AS n_requests FROM adds GROUP BY year, title)
+SELECT i.year, i.title, i.info.rating AS old_rating, CAST(i.info.rating + s.delta AS DECIMAL(12,2)) AS new_rating,
+       s.n_requests
+FROM items i JOIN s USING (year, title)"""
+
+SET_FILM_FIELDS = _ITEMS + """
+, sets AS (SELECT DISTINCT update_id, year, title, rating, plot, actors, issued_at FROM film_updates WHERE action = 'set')
+, last AS (SELECT year, title,
+                  arg_max(rating, (issued_at, update_id)) FILTER (WHERE rating IS NOT NULL) AS rating,
+                  arg_max(plot, (issued_at, update_id)) FILTER (WHERE plot IS NOT NULL) AS plot,
+                  arg_max(actors, (issued_at, update_id)) FILTER (WHERE actors IS NOT NULL) AS actors
+           FROM sets GROUP BY year, title)
+SELECT i.year, i.title, coalesce(l.rating, i.info.rating) AS rating, coalesce(l.plot, i.info.plot) AS plot,
+       coalesce(l.actors, i.info.actors) AS actors
+FROM items i LEFT JOIN last l USING (year, title)"""
+
+ITINERARY_STORE_ITEMS = FLIGHTS_2008 + _LEGS + ", trips AS (" + _BEST_TRIPS + ")" + """
+SELECT regexp_replace(origin || '-' || via || '-' || dest, '[^\\x00-\\x7F]', '', 'g') AS xyz,
+       strftime(start_date, '%Y-%m-%d') AS start_date, CAST(total_delay AS DECIMAL(12,2)) AS arr_delay,
+       leg1_carrier, leg1_flight_num, leg2_carrier, leg2_flight_num
+FROM trips"""
+
+_MESSAGES_DECODED = """
+WITH m AS (SELECT topic, produced_at, string_split(regexp_replace(value, '\\n$', ''), '|') AS f
+           FROM feed_messages WHERE value IS NOT NULL),
+r AS (SELECT topic, produced_at, len(f) AS n, list_transform(f, lambda x: regexp_replace(trim(x), '^"(.*)"$', '\\1')) AS f
+      FROM m WHERE len(f) IN (11, 12)),
+records AS (SELECT topic, produced_at,
+""" + f"""       {_date(_int('f[1]'), _int('f[2]'), _int('f[3]'))} AS flight_date,
+       {_code('f[5]')} AS carrier, {_code('f[6]')} AS flight_num, {_code('f[7]')} AS origin, {_code('f[8]')} AS dest,
+       {_int('f[9]')} AS crs_dep_time, {_num('f[10]')} AS dep_delay, {_num('f[11]')} AS arr_delay,
+       CASE WHEN n = 11 THEN false ELSE {_flag('f[12]')} END AS cancelled
+  FROM r)
+"""
+
+STREAM_BUSIEST_AIRPORTS = _MESSAGES_DECODED + """
+, v AS (SELECT origin AS airport FROM records WHERE topic = 'ontime-all' UNION ALL
+        SELECT dest FROM records WHERE topic = 'ontime-all')
+, t AS (SELECT airport, count(*) AS n_flights FROM v WHERE airport IS NOT NULL GROUP BY airport)
+SELECT * FROM (SELECT *, CAST(row_number() OVER (ORDER BY n_flights DESC, airport) AS BIGINT) AS rank FROM t) WHERE rank <= 10"""
+
+STREAM_PUNCTUAL_CARRIERS = _MESSAGES_DECODED + """
+, s AS (SELECT carrier, sum(arr_delay) AS total_delay, count(*) AS n_flights, sum(arr_delay) / count(*) AS mean_delay
+        FROM records WHERE topic = 'ontime-filtered' AND cancelled = false AND arr_delay IS NOT NULL AND carrier IS NOT NULL
+        GROUP BY carrier)
+SELECT * FROM (SELECT *, CAST(row_number() OVER (ORDER BY mean_delay, carrier) AS BIGINT) AS rank FROM s) WHERE rank <= 10"""
+
+_FILTERED = ", flights AS (SELECT * FROM records WHERE topic = 'ontime-filtered')\n"
+
+STREAM_ORIGIN_CARRIER_LEADERBOARD = _MESSAGES_DECODED + _FILTERED + _board("flights", ["origin"], "carrier", "dep_delay")
+STREAM_ORIGIN_DEST_LEADERBOARD = _MESSAGES_DECODED + _FILTERED + _board("flights", ["origin"], "dest", "dep_delay")
+STREAM_ROUTE_MEAN_DELAY = _MESSAGES_DECODED + _FILTERED + _route_means("flights")
+STREAM_WATCHED_ROUTE_MEANS = _MESSAGES_DECODED + _FILTERED + """
+, wanted AS (SELECT DISTINCT upper(NULLIF(trim(origin), '')) AS origin, upper(NULLIF(trim(dest), '')) AS dest
+             FROM watch_requests WHERE kind = 'route')
+, means AS (""" + _route_means("flights") + """)
+SELECT m.* FROM means m JOIN wanted w ON m.origin = w.origin AND m.dest = w.dest"""
+STREAM_BEST_ITINERARIES = _MESSAGES_DECODED + _FILTERED + _LEGS + _BEST_TRIPS
+
+STREAM_WORD_COUNT = """
+WITH w AS (SELECT make_timestamp((epoch_us(produced_at) - epoch_us(produced_at) % 2000000)) AS batch_start,
+                  unnest(string_split(value, ' ')) AS word
+           FROM feed_messages WHERE value IS NOT NULL)
+SELECT batch_start, word, count(*) AS n FROM w GROUP BY batch_start, word"""
+
+STREAM_SORTED_BATCHES = """
+WITH b AS (SELECT make_timestamp((epoch_us(produced_at) - epoch_us(produced_at) % 3000000)) AS batch_start, value
+           FROM feed_messages WHERE value IS NOT NULL)
+SELECT batch_start, CAST(row_number() OVER (PARTITION BY batch_start ORDER BY value) AS BIGINT) AS pos, value FROM b"""
+
+
+def all_reference_sql() -> dict[str, str]:
+    """Job name -> reference SQL."""
+    return {
+        "clean_ontime_rows": CLEAN_ONTIME_ROWS,
+        "flights_in_year_files": FLIGHTS_IN_YEAR_FILES,
+        "ontime_row_counts": ONTIME_ROW_COUNTS,
+        "encode_pipe_records": ENCODE_PIPE_RECORDS,
+        "busiest_airports": BUSIEST_AIRPORTS,
+        "airport_popularity_ranking": AIRPORT_POPULARITY_RANKING,
+        "most_punctual_carriers": MOST_PUNCTUAL_CARRIERS,
+        "weekday_arrival_delay_ranking": WEEKDAY_ARRIVAL_DELAY_RANKING,
+        "origin_carrier_leaderboard": ORIGIN_CARRIER_LEADERBOARD,
+        "origin_dest_leaderboard": ORIGIN_DEST_LEADERBOARD,
+        "route_carrier_leaderboard": ROUTE_CARRIER_LEADERBOARD,
+        "route_mean_arrival_delay": ROUTE_MEAN_ARRIVAL_DELAY,
+        "best_itineraries_2008": BEST_ITINERARIES_2008,
+        "best_itineraries_all_years": BEST_ITINERARIES_ALL_YEARS,
+        "best_legs_by_route_day": BEST_LEGS_BY_ROUTE_DAY,
+        "trip_legs": TRIP_LEGS,
+        "watched_trip_connections": WATCHED_TRIP_CONNECTIONS,
+        "lookup_origin_carriers": LOOKUP_ORIGIN_CARRIERS,
+        "lookup_origin_dests": LOOKUP_ORIGIN_DESTS,
+        "lookup_route_means": LOOKUP_ROUTE_MEANS,
+        "lookup_itineraries": LOOKUP_ITINERARIES,
+        "stale_leaderboard_members": STALE_LEADERBOARD_MEMBERS,
+        "prune_stale_members": PRUNE_STALE_MEMBERS,
+        "refresh_origin_leaderboard": REFRESH_ORIGIN_LEADERBOARD,
+        "refresh_origin_dest_leaderboard": REFRESH_ORIGIN_DEST_LEADERBOARD,
+        "upsert_route_means": UPSERT_ROUTE_MEANS,
+        "itinerary_store_items": ITINERARY_STORE_ITEMS,
+        "decode_feed_records": DECODE_FEED_RECORDS,
+        "quarantined_feed_messages": QUARANTINED_FEED_MESSAGES,
+        "feed_topic_counts": FEED_TOPIC_COUNTS,
+        "airport_traffic_ccdf": AIRPORT_TRAFFIC_CCDF,
+        "airport_traffic_power_law_fit": AIRPORT_TRAFFIC_POWER_LAW_FIT,
+        "route_traffic_power_law_fit": ROUTE_TRAFFIC_POWER_LAW_FIT,
+        "monthly_power_law_fits": MONTHLY_POWER_LAW_FITS,
+        "scan_films_by_decade": SCAN_FILMS_BY_DECADE,
+        "delete_film_items": DELETE_FILM_ITEMS,
+        "increment_film_ratings": INCREMENT_FILM_RATINGS,
+        "set_film_fields": SET_FILM_FIELDS,
+        "stream_busiest_airports": STREAM_BUSIEST_AIRPORTS,
+        "stream_punctual_carriers": STREAM_PUNCTUAL_CARRIERS,
+        "stream_origin_carrier_leaderboard": STREAM_ORIGIN_CARRIER_LEADERBOARD,
+        "stream_origin_dest_leaderboard": STREAM_ORIGIN_DEST_LEADERBOARD,
+        "stream_route_mean_delay": STREAM_ROUTE_MEAN_DELAY,
+        "stream_watched_route_means": STREAM_WATCHED_ROUTE_MEANS,
+        "stream_best_itineraries": STREAM_BEST_ITINERARIES,
+        "ingest_feed_topics": DECODE_FEED_RECORDS,
+        "stream_word_count": STREAM_WORD_COUNT,
+        "stream_sorted_batches": STREAM_SORTED_BATCHES,
+    }
