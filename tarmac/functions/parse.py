@@ -10,11 +10,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number with optional sign, fraction and exponent. Anything else (nan, inf, NA, '-', '12..0',
-# Java suffixes such as '1d') is not a number, even where a plain cast would accept it.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Java suffixes such as '1d') is not a number, even where a plain cast would accept it. The integer part
+# has at most 200 digits and the exponent at most two, so every match is finite as a DOUBLE and no
+# separate infinity test is needed.
+NUMBER_PATTERN = r"^[+-]?([0-9]{1,200}(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]{1,2})?$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
-INFINITY = float("inf")
+# Each parser below reads its input once and matches one pattern once: these expressions are copied
+# into every filter and projection that uses them, so nested re-use of a parsed value would multiply
+# the regex work per row.
 
 
 def _col(c) -> Column:
@@ -23,8 +27,7 @@ def _col(c) -> Column:
 
 def code(c) -> Column:
     """An airport, carrier or flight code: trimmed, case kept, empty as null."""
-    t = F.trim(_col(c))
-    return F.when(t != "", t)
+    return F.nullif(F.trim(_col(c)), F.lit(""))
 
 
 def upper_code(c) -> Column:
@@ -35,8 +38,7 @@ def upper_code(c) -> Column:
 def finite_double(c) -> Column:
     """The trimmed text as a DOUBLE when it is a finite number, else null."""
     t = F.trim(_col(c))
-    d = F.when(t.rlike(NUMBER_PATTERN), t.cast("double"))
-    return F.when(~F.isnan(d) & (F.abs(d) != F.lit(INFINITY)), d)
+    return F.when(t.rlike(NUMBER_PATTERN), t.cast("double"))
 
 
 def integer(c) -> Column:
@@ -47,21 +49,26 @@ def integer(c) -> Column:
 
 def cancelled_flag(c) -> Column:
     """True for a finite flag other than 0, false for 0, null when missing or unparsable."""
-    v = finite_double(c)
-    return F.when(v.isNotNull(), v != 0)
+    t = F.trim(_col(c))
+    return F.when(t.rlike(NUMBER_PATTERN), t.cast("double") != 0)
 
 
 def not_cancelled(c) -> Column:
     """The row filter every delay question uses: the flag is a finite number equal to 0."""
-    return F.coalesce(finite_double(c) == 0, F.lit(False))
+    t = F.trim(_col(c))
+    return t.rlike(NUMBER_PATTERN) & (t.cast("double") == 0)
 
 
 def calendar_date(year, month, day) -> Column:
-    """The date year-month-day from integer columns, null when impossible (such as 30 February)."""
-    y, m, d = _col(year), _col(month), _col(day)
+    """The date year-month-day from trimmed integer texts, null when impossible (such as 30 February).
+
+    Built by date arithmetic rather than by parsing text: the first of the month is always valid, the
+    day is added to it, and a result that ran into the next month was an impossible date.
+    """
+    y, m, d = (F.trim(_col(c)).try_cast("int") for c in (year, month, day))
     plausible = y.between(1, 9999) & m.between(1, 12) & d.between(1, 31)
-    text = F.concat_ws("-", y.cast("string"), m.cast("string"), d.cast("string"))
-    return F.when(plausible, F.call_function("try_to_date", text, F.lit("y-M-d")))
+    date = F.date_add(F.make_date(y, m, F.lit(1)), d - 1)
+    return F.when(plausible & (F.month(date) == m), date)
 
 
 def iso_date(c) -> Column:

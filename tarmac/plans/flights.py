@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.records import encode_record
 from tarmac.operators import delays, itineraries, ranking, tables, traffic
 from tarmac.session import fresh_location
-from tarmac.sinks.files import write_keyed, write_text_ranking
+from tarmac.sinks.files import lookup_keyed, merge_keyed, read_keyed, write_keyed, write_text_ranking
 from tarmac.sources import requests as req
 from tarmac.sources.ontime import FLIGHT_COLUMNS, clean_flights, in_year_files, read_ontime
 
@@ -88,9 +88,9 @@ def airport_popularity_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- keyed leaderboards
 
 
-def store_origin_carriers(board: DataFrame, path: str, dynamic: bool = False) -> DataFrame:
-    """Saves a per-origin carrier leaderboard, one folder per origin, rows in rank order."""
-    return write_keyed(board, path, ["origin"], ["rank"], dynamic=dynamic)
+def store_origin_carriers(board: DataFrame, path: str) -> DataFrame:
+    """Saves a per-origin carrier leaderboard bucketed by origin, rows in rank order."""
+    return write_keyed(board, path, ["origin"], ["rank"])
 
 
 def origin_carrier_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,7 +127,7 @@ def ranked_lists_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_itineraries(trips: DataFrame, path: str) -> DataFrame:
-    """Saves itineraries keyed by start date and origin-via-dest, one folder per start date."""
+    """Saves itineraries keyed by start date and origin-via-dest, bucketed by start date."""
     return write_keyed(trips, path, ["start_date"], ["origin", "via", "dest"])
 
 
@@ -187,24 +187,30 @@ def itinerary_store_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_origin_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored carrier leaderboard rows of the requested origins."""
-    stored = origin_carrier_leaderboard(spark, data_dir)
+    """Stored carrier leaderboard rows of the requested origins, reading only their buckets."""
+    board = delays.top_carriers_by_origin(_flights(spark, data_dir))
+    path = fresh_location(spark, "origin_carrier_leaderboard")
+    store_origin_carriers(board, path)
     wanted = req.requested_origins(_watch_requests(spark, data_dir))
-    return tables.lookup(stored, wanted, ["origin"])
+    return lookup_keyed(board, path, wanted, ["origin"], ["origin"])
 
 
 def lookup_origin_dests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored destination leaderboard rows of the requested origins."""
-    stored = origin_dest_leaderboard(spark, data_dir)
+    """Stored destination leaderboard rows of the requested origins, reading only their buckets."""
+    board = delays.top_dests_by_origin(_flights(spark, data_dir))
+    path = fresh_location(spark, "origin_dest_leaderboard")
+    write_keyed(board, path, ["origin"], ["rank"])
     wanted = req.requested_origins(_watch_requests(spark, data_dir))
-    return tables.lookup(stored, wanted, ["origin"])
+    return lookup_keyed(board, path, wanted, ["origin"], ["origin"])
 
 
 def lookup_route_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored route means of the requested directed routes."""
-    stored = route_mean_arrival_delay(spark, data_dir)
+    """Stored route means of the requested directed routes, reading only their buckets."""
+    means = delays.route_mean_delay(_flights(spark, data_dir))
+    path = fresh_location(spark, "route_mean_arrival_delay")
+    write_keyed(means, path, ["origin"], ["dest"])
     wanted = req.requested_routes(_watch_requests(spark, data_dir))
-    return tables.lookup(stored, wanted, ["origin", "dest"])
+    return lookup_keyed(means, path, wanted, ["origin", "dest"], ["origin"])
 
 
 def unpack_legs(trips: DataFrame) -> DataFrame:
@@ -229,9 +235,11 @@ def unpack_legs(trips: DataFrame) -> DataFrame:
 
 def lookup_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored best 2008 trips for the requested (X-Y-Z, start date), one row per leg."""
-    stored = best_itineraries_2008(spark, data_dir)
+    trips = itineraries.best_itineraries(_flights(spark, data_dir, 2008))
+    path = fresh_location(spark, "best_itineraries_2008")
+    store_itineraries(trips, path)
     wanted = req.requested_trips(_watch_requests(spark, data_dir))
-    found = tables.lookup(stored, wanted, ["start_date", "origin", "via", "dest"])
+    found = lookup_keyed(trips, path, wanted, ["start_date", "origin", "via", "dest"], ["start_date"])
     return unpack_legs(found)
 
 
@@ -262,12 +270,14 @@ def prune_stale_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_origin_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored 2007 carrier leaderboard with every origin of the 2008 results replaced.
 
-    The refresh rewrites only the folders of the touched origins (dynamic partition overwrite).
+    The refresh rewrites only the buckets holding touched origins (dynamic partition overwrite); the
+    other origins of those buckets are carried over unchanged.
     """
     old, new = _carrier_boards(spark, data_dir)
     path = fresh_location(spark, "refresh_origin_leaderboard")
     store_origin_carriers(old, path)
-    return store_origin_carriers(new, path, dynamic=True)
+    merge_keyed(new, path, ["origin", "carrier"], ["origin"], ["rank"], replace_groups=True)
+    return read_keyed(new, path)
 
 
 def refresh_origin_dest_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,7 +286,8 @@ def refresh_origin_dest_leaderboard(spark: SparkSession, data_dir: str) -> DataF
     new = delays.top_dests_by_origin(_flights(spark, data_dir, 2008))
     path = fresh_location(spark, "refresh_origin_dest_leaderboard")
     write_keyed(old, path, ["origin"], ["rank"])
-    return write_keyed(new, path, ["origin"], ["rank"], dynamic=True)
+    merge_keyed(new, path, ["origin", "dest"], ["origin"], ["rank"], replace_groups=True)
+    return read_keyed(new, path)
 
 
 def upsert_route_means(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -325,7 +325,7 @@ MONTHLY_POWER_LAW_FITS = _power_law(
 )
 
 _ITEMS = """
-WITH items AS (SELECT year, title, arg_max(item_no, item_no) AS item_no, arg_max(info, item_no) AS info
+WITH items AS (SELECT year, title, arg_max(item_no, item_no) AS item_no, arg_max_null(info, item_no) AS info
                FROM films GROUP BY year, title)
 """
 

@@ -138,7 +138,7 @@ def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts per two-second interval of the message stamps."""
     out = fresh_location(spark, "stream_word_count")
     jobs.run_to_end(jobs.start_word_count(_messages(spark, data_dir), f"{out}/counts", f"{out}/checkpoint", trigger=REPLAY))
-    schema = "batch_start TIMESTAMP, word STRING, n BIGINT, batch_hour STRING"
+    schema = "batch_start TIMESTAMP, word STRING, n BIGINT"
     return spark.read.schema(schema).parquet(f"{out}/counts").select("batch_start", "word", "n")
 
 

@@ -1,4 +1,11 @@
-"""File sinks: text rankings, keyed tables laid out for lookups, partitioned flight tables."""
+"""File sinks: text rankings, keyed tables laid out for lookups, partitioned flight tables.
+
+Keyed tables are hash-bucketed: a ``bucket`` folder holds every key whose hash falls in it, sorted by
+key inside the files. A lookup computes the bucket of each wanted key and joins on it, so dynamic
+partition pruning reads only the buckets of the requested keys and Parquet statistics narrow the row
+groups further. A fixed bucket count keeps the number of files independent of the number of keys
+(one folder per key would create thousands of tiny files for routes or days).
+"""
 
 from __future__ import annotations
 
@@ -6,49 +13,115 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+BUCKET = "bucket"
+KEY_BUCKETS = 16
+
+
+def bucket_of(cols: Sequence[str], buckets: int = KEY_BUCKETS) -> Column:
+    """The bucket of a key: a stable hash of the key columns modulo the bucket count."""
+    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
 
 
-def write_text_ranking(df: DataFrame, path: str, order_by: Sequence[Column]) -> DataFrame:
+def write_text_ranking(df: DataFrame, path: str, order_by: Sequence[Column | str]) -> DataFrame:
     """Saves a ranking as CSV text with a header, in rank order across the part files, and returns the
     saved rows read back with the same schema."""
     df.orderBy(*order_by).write.mode("overwrite").option("header", True).csv(path)
     return df.sparkSession.read.schema(df.schema).option("header", True).csv(path)
 
 
-def write_keyed(
-    df: DataFrame,
-    path: str,
-    partition_by: Sequence[str],
-    sort_by: Sequence[str] = (),
-    mode: str = "overwrite",
-    dynamic: bool = False,
-) -> DataFrame:
-    """Saves a result unique by key, laid out for lookups by ``partition_by``.
+def _with_bucket(df: DataFrame, bucket_by: Sequence[str], buckets: int) -> DataFrame:
+    return df.withColumn(BUCKET, bucket_of(bucket_by, buckets))
 
-    One folder per partition value lets a lookup read only the requested keys; rows are sorted inside
-    each file so Parquet statistics also prune row groups. With ``dynamic`` only the partitions present
-    in ``df`` are replaced, which is how a refresh touches some groups and leaves the others alone.
-    Returns the saved table read back with the schema of ``df``.
-    """
+
+def _write_buckets(rows: DataFrame, path: str, bucket_by: Sequence[str], sort_by: Sequence[str], buckets: int, dynamic: bool) -> None:
     writer = (
-        df.repartition(*[F.col(c) for c in partition_by])
-        .sortWithinPartitions(*partition_by, *sort_by)
-        .write.mode(mode)
-        .partitionBy(*partition_by)
+        rows.repartition(buckets, F.col(BUCKET))
+        .sortWithinPartitions(BUCKET, *bucket_by, *sort_by)
+        .write.mode("overwrite")
+        .partitionBy(BUCKET)
     )
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
+
+
+def write_keyed(
+    df: DataFrame, path: str, bucket_by: Sequence[str], sort_by: Sequence[str] = (), buckets: int = KEY_BUCKETS
+) -> DataFrame:
+    """Saves a result unique by key, bucketed by ``bucket_by`` and sorted by key then ``sort_by``.
+
+    A rerun replaces the table whole. Returns the saved table read back with the schema of ``df``.
+    """
+    _write_buckets(_with_bucket(df, bucket_by, buckets), path, bucket_by, sort_by, buckets, dynamic=False)
     return read_keyed(df, path)
 
 
+def _stored(like: DataFrame, path: str) -> DataFrame:
+    schema = T.StructType([*like.schema.fields, T.StructField(BUCKET, T.IntegerType())])
+    return like.sparkSession.read.schema(schema).parquet(path)
+
+
 def read_keyed(like: DataFrame, path: str) -> DataFrame:
     """A saved keyed table with the column order and types of ``like``."""
-    return like.sparkSession.read.schema(like.schema).parquet(path).select(*like.columns)
+    return _stored(like, path).select(*like.columns)
+
+
+def lookup_keyed(
+    like: DataFrame, path: str, wanted: DataFrame, keys: Sequence[str], bucket_by: Sequence[str], buckets: int = KEY_BUCKETS
+) -> DataFrame:
+    """Stored rows whose ``keys`` are in ``wanted``; a key that is not stored gives no row.
+
+    ``bucket_by`` must be a prefix of the key the table was bucketed by. The join on the bucket column
+    lets dynamic partition pruning skip every bucket no request falls in.
+    """
+    requests = _with_bucket(wanted.select(*keys).distinct(), bucket_by, buckets)
+    return _stored(like, path).join(requests, [BUCKET, *keys], "left_semi").select(*like.columns)
+
+
+def merge_keyed(
+    changes: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    bucket_by: Sequence[str],
+    sort_by: Sequence[str] = (),
+    replace_groups: bool = False,
+    buckets: int = KEY_BUCKETS,
+) -> None:
+    """Merges ``changes`` into the keyed table at ``path``, rewriting only the buckets they touch.
+
+    With ``replace_groups`` every group (the ``bucket_by`` key) present in ``changes`` becomes exactly
+    its changed rows and other groups stay; otherwise rows are inserted or replaced whole by ``keys``.
+    The surviving rows of the touched buckets are read first and the merge is checkpointed to the
+    shared checkpoint folder, which cuts the lineage to the files about to be replaced. A replay of the
+    same changes leaves the same table.
+    """
+    spark = changes.sparkSession
+    new = _with_bucket(changes, bucket_by, buckets)
+    if _exists(spark, path):
+        touched = new.select(BUCKET).distinct()
+        old = _stored(changes, path).join(touched, [BUCKET], "left_semi")
+        drop_by = list(bucket_by) if replace_groups else list(keys)
+        kept = old.join(new.select(*drop_by).distinct(), drop_by, "left_anti")
+        merged = kept.unionByName(new.select(*kept.columns))
+    else:
+        merged = new
+    from tarmac.session import shared_root
+
+    shared_root(spark)
+    merged = merged.checkpoint(eager=True)
+    _write_buckets(merged, path, bucket_by, sort_by, buckets, dynamic=True)
+
+
+def _exists(spark, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
 
 
 def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str], dynamic: bool = True) -> None:
-    """Appends a large table into ``partition_by`` folders.
+    """Writes a large table into ``partition_by`` folders.
 
     No shuffle: each task sorts its own rows by the partition columns so it keeps one open file at a
     time, and ``spark.sql.files.maxRecordsPerFile`` bounds file sizes. With ``dynamic`` a rerun replaces

@@ -90,7 +90,7 @@ CSV_FIELDS = FieldNames(
 def typed_columns(names: FieldNames) -> dict:
     """The typed flight columns as expressions over raw text columns called ``names``."""
     return {
-        "flight_date": calendar_date(integer(names.year), integer(names.month), integer(names.day)),
+        "flight_date": calendar_date(names.year, names.month, names.day),
         "day_of_week": integer(names.day_of_week),
         "carrier": code(names.carrier),
         "flight_num": code(names.flight_num),

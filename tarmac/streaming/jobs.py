@@ -22,6 +22,7 @@ from tarmac.operators.ranking import top_k, top_k_per_group
 from tarmac.sources import csv_text
 from tarmac.sources.feed import ALL_TOPIC, FILTERED_TOPIC, decode_records, quarantined
 from tarmac.sources.ontime import in_year_files
+from tarmac.sinks.files import lookup_keyed
 from tarmac.streaming import store
 
 # The trigger of the live flight streams; replays pass {"availableNow": True} to drain and stop.
@@ -183,11 +184,11 @@ def start_leaderboard(
 
     def handle(changed: DataFrame, batch_id: int) -> None:
         changed = changed.select("origin", member, "total_delay", "n_flights")
-        store.upsert_partitions(changed, stats_path, ["origin", member], ["origin"], [member])
-        touched = store.touched_rows(changed.sparkSession, stats_path, changed, ["origin"])
+        store.upsert_rows(changed, stats_path, ["origin", member], ["origin"], [member])
+        touched = store.group_rows(changed, stats_path, ["origin"])
         means = touched.withColumn("mean_delay", F.col("total_delay") / F.col("n_flights"))
         board = top_k_per_group(means, ["origin"], [F.col("mean_delay").asc(), F.col(member).asc()], k)
-        store.replace_partitions(board.select("origin", member, "mean_delay", "rank"), board_path, ["origin"], ["rank"])
+        store.replace_groups(board.select("origin", member, "mean_delay", "rank"), board_path, ["origin"], ["rank"])
 
     sums = member_delay_sums(messages, "origin", member, "dep_delay")
     return _start(sums, handle, checkpoint, trigger, mode="update")
@@ -211,7 +212,7 @@ def start_route_means(
 
     def handle(changed: DataFrame, batch_id: int) -> None:
         rows = changed.select("origin", "dest", "n_flights", (F.col("total_delay") / F.col("n_flights")).alias("mean_delay"))
-        store.upsert_partitions(rows, out, ["origin", "dest"], ["origin"], ["dest"])
+        store.upsert_rows(rows, out, ["origin", "dest"], ["origin"], ["dest"])
 
     return _start(route_delay_sums(messages, watchlist), handle, checkpoint, trigger, mode="update")
 
@@ -236,7 +237,7 @@ def start_best_itineraries(messages: DataFrame, out: str, checkpoint: str, trigg
 
     def handle(changed: DataFrame, batch_id: int) -> None:
         changed = changed.select("flight_date", "origin", "dest", "half", "b.*", "n_legs").select(*leg_cols)
-        store.upsert_partitions(changed, legs_path, ["flight_date", "origin", "dest", "half"], ["flight_date"])
+        store.upsert_rows(changed, legs_path, ["flight_date", "origin", "dest", "half"], ["flight_date"])
         hubs = (
             changed.where(F.col("half") == "am").select(F.col("flight_date").alias("start_date"), F.col("dest").alias("via"))
             .unionByName(
@@ -246,14 +247,16 @@ def start_best_itineraries(messages: DataFrame, out: str, checkpoint: str, trigg
             )
             .distinct()
         )
-        spark = changed.sparkSession
-        legs = spark.read.schema(changed.schema).parquet(legs_path).select(*leg_cols)
+        days = hubs.select(F.col("start_date").alias("flight_date")).unionByName(
+            hubs.select(F.date_add("start_date", 2).alias("flight_date"))
+        )
+        legs = lookup_keyed(changed, legs_path, days, ["flight_date"], ["flight_date"])
         am = legs.join(hubs.select(F.col("start_date").alias("flight_date"), F.col("via").alias("dest")), ["flight_date", "dest"], "left_semi")
         pm = legs.join(
             hubs.select(F.date_add("start_date", 2).alias("flight_date"), F.col("via").alias("origin")), ["flight_date", "origin"], "left_semi"
         )
         trips = join_best_legs(am.where(F.col("half") == "am").unionByName(pm.where(F.col("half") == "pm")))
-        store.upsert_partitions(trips, trips_path, ["start_date", "origin", "via", "dest"], ["start_date"], ["origin", "via", "dest"])
+        store.upsert_rows(trips, trips_path, ["start_date", "origin", "via", "dest"], ["start_date"], ["origin", "via", "dest"])
 
     return _start(best_leg_state(messages), handle, checkpoint, trigger, mode="update")
 
@@ -275,10 +278,8 @@ def start_word_count(messages: DataFrame, out: str, checkpoint: str, seconds: in
     counts = words.groupBy("w", "word").agg(F.count(F.lit(1)).alias("n"))
 
     def handle(changed: DataFrame, batch_id: int) -> None:
-        rows = changed.select(
-            F.col("w.start").alias("batch_start"), "word", "n", F.date_format(F.col("w.start"), "yyyyMMddHH").alias("batch_hour")
-        )
-        store.upsert_partitions(rows, out, ["batch_start", "word"], ["batch_hour"])
+        rows = changed.select(F.col("w.start").alias("batch_start"), "word", "n")
+        store.upsert_rows(rows, out, ["batch_start", "word"], ["batch_start"], ["word"])
 
     return _start(counts, handle, checkpoint, trigger, mode="update")
 

@@ -1,9 +1,8 @@
 """Stored tables kept current from ``foreachBatch``.
 
 A micro-batch can be replayed after a failure, so every write here is absolute: rows are replaced, never
-incremented, and a replayed batch leaves the same table. A batch only rewrites the partition folders of
-the keys it touched (dynamic partition overwrite); the rows it merges with are read first and the merge
-is checkpointed to the shared checkpoint folder, which cuts the lineage to the files being replaced.
+incremented, and a replayed batch leaves the same table. A batch rewrites only the buckets of the keys
+it touched (see ``tarmac.sinks.files.merge_keyed``).
 """
 
 from __future__ import annotations
@@ -12,9 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.operators.tables import upsert
-from tarmac.session import shared_root
-from tarmac.sinks.files import write_keyed
+from tarmac.sinks.files import lookup_keyed, merge_keyed
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -24,29 +21,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def touched_rows(spark: SparkSession, path: str, like: DataFrame, partition_by: Sequence[str]) -> DataFrame | None:
-    """The stored rows in the partitions that ``like`` touches, or None before the first write."""
-    if not path_exists(spark, path):
-        return None
-    stored = spark.read.schema(like.schema).parquet(path).select(*like.columns)
-    return stored.join(like.select(*partition_by).distinct(), list(partition_by), "left_semi")
+def upsert_rows(changes: DataFrame, path: str, keys: Sequence[str], bucket_by: Sequence[str], sort_by: Sequence[str] = ()) -> None:
+    """Insert or replace ``changes`` by ``keys`` in the table at ``path``."""
+    merge_keyed(changes, path, keys, bucket_by, sort_by)
 
 
-def upsert_partitions(
-    changes: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str], sort_by: Sequence[str] = ()
-) -> None:
-    """Insert or replace ``changes`` by ``keys`` in the table at ``path``, rewriting only touched partitions."""
-    spark = changes.sparkSession
-    shared_root(spark)
-    current = touched_rows(spark, path, changes, partition_by)
-    merged = changes if current is None else upsert(current, changes, keys)
-    merged = merged.checkpoint(eager=True)
-    write_keyed(merged, path, partition_by, sort_by, dynamic=True)
+def replace_groups(rows: DataFrame, path: str, group_by: Sequence[str], sort_by: Sequence[str] = ()) -> None:
+    """Make every group present in ``rows`` equal to exactly those rows; other groups stay."""
+    merge_keyed(rows, path, group_by, group_by, sort_by, replace_groups=True)
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str], sort_by: Sequence[str] = ()) -> None:
-    """Make every partition present in ``rows`` equal to exactly those rows; others stay as they are."""
-    write_keyed(rows, path, partition_by, sort_by, dynamic=True)
+def group_rows(like: DataFrame, path: str, group_by: Sequence[str]) -> DataFrame:
+    """The stored rows of every group that ``like`` touches (the table is bucketed by ``group_by``)."""
+    return lookup_keyed(like, path, like.select(*group_by).distinct(), group_by, group_by)
 
 
 def overwrite(rows: DataFrame, path: str) -> None:
