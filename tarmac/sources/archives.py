@@ -22,11 +22,7 @@ CHUNK_LINES = 50_000
 
 def read_archives(spark: SparkSession, landing: str) -> DataFrame:
     """Zip archives found exactly one folder below ``landing``."""
-    return (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.zip")
-        .load(landing.rstrip("/") + "/*/")
-    )
+    return spark.read.format("binaryFile").load(landing.rstrip("/") + "/*/*.zip")
 
 
 def _is_csv(name: str) -> bool:
