@@ -31,7 +31,10 @@ def decode_records(messages: DataFrame, keep: tuple[str, ...] = tuple(MESSAGE_KE
     """
     f = F.col("_f")
     parsed = _with_fields(messages).where(F.col("value").isNotNull() & is_record(f))
-    named = parsed.select(*keep, F.size(f).alias("_n"), *[record_field(f, i).alias(f"r{i}") for i in range(12)])
+    fields = F.struct(F.size(f).alias("_n"), *[record_field(f, i).alias(f"r{i}") for i in range(12)])
+    # The fields come out of a generator: later filters on the typed columns cannot be pushed below
+    # it, so each message is split and unquoted once instead of once per predicate.
+    named = parsed.select(*keep, F.inline(F.array(fields)))
     cols = typed_columns(RECORD_FIELDS)
     cols["cancelled"] = F.when(F.col("_n") == 11, F.lit(False)).otherwise(cols["cancelled"])
     return named.select(*keep, *[cols[c].alias(c) for c in FLIGHT_COLUMNS])
