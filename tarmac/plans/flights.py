@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.records import encode_record
 from tarmac.operators import delays, itineraries, ranking, tables, traffic
 from tarmac.session import fresh_location
-from tarmac.sinks.files import lookup_keyed, merge_keyed, read_keyed, write_keyed, write_text_ranking
+from tarmac.sinks.files import MONTHLY, lookup_keyed, merge_keyed, read_keyed, write_keyed, write_text_ranking
 from tarmac.sources import requests as req
 from tarmac.sources.ontime import FLIGHT_COLUMNS, clean_flights, in_year_files, read_ontime
 
@@ -127,8 +127,8 @@ def ranked_lists_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_itineraries(trips: DataFrame, path: str) -> DataFrame:
-    """Saves itineraries keyed by start date and origin-via-dest, bucketed by start date."""
-    return write_keyed(trips, path, ["start_date"], ["origin", "via", "dest"])
+    """Saves itineraries keyed by start date and origin-via-dest, one bucket per start month."""
+    return write_keyed(trips, path, ["start_date"], ["origin", "via", "dest"], MONTHLY)
 
 
 def best_itineraries_2008(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,7 +239,7 @@ def lookup_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_location(spark, "best_itineraries_2008")
     store_itineraries(trips, path)
     wanted = req.requested_trips(_watch_requests(spark, data_dir))
-    found = lookup_keyed(trips, path, wanted, ["start_date", "origin", "via", "dest"], ["start_date"])
+    found = lookup_keyed(trips, path, wanted, ["start_date", "origin", "via", "dest"], ["start_date"], MONTHLY)
     return unpack_legs(found)
 
 

@@ -1,9 +1,9 @@
 """File sinks: text rankings, keyed tables laid out for lookups, partitioned flight tables.
 
-Keyed tables are hash-bucketed: a ``bucket`` folder holds every key whose hash falls in it, sorted by
-key inside the files. A lookup computes the bucket of each wanted key and joins on it, so dynamic
-partition pruning reads only the buckets of the requested keys and Parquet statistics narrow the row
-groups further. A fixed bucket count keeps the number of files independent of the number of keys
+Keyed tables are bucketed: a ``bucket`` folder holds every key whose hash falls in it (or, for tables
+keyed by time, every key of one calendar month or hour), sorted by key inside the files. A lookup
+computes the bucket of each wanted key and joins on it, so dynamic partition pruning reads only the
+buckets of the requested keys and Parquet statistics narrow the row groups further. A fixed bucket count keeps the number of files independent of the number of keys
 (one folder per key would create thousands of tiny files for routes or days).
 """
 
@@ -17,11 +17,25 @@ from pyspark.sql import types as T
 
 BUCKET = "bucket"
 KEY_BUCKETS = 16
+# Bucket specs for tables keyed by time: the calendar month of a date, or the hour of a timestamp. A
+# live stream touches recent periods only, so a merge rewrites a few recent buckets, not the table.
+MONTHLY = "month"
+HOURLY = "hour"
 
 
-def bucket_of(cols: Sequence[str], buckets: int = KEY_BUCKETS) -> Column:
-    """The bucket of a key: a stable hash of the key columns modulo the bucket count."""
-    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
+def bucket_of(cols: Sequence[str], buckets: int | str = KEY_BUCKETS) -> Column:
+    """The bucket of a key: a stable hash of the key columns modulo ``buckets``, or the month or hour
+    of the first key column for ``MONTHLY`` or ``HOURLY``."""
+    first = F.col(cols[0])
+    if buckets == MONTHLY:
+        return (F.year(first) * 100 + F.month(first)).cast("bigint")
+    if buckets == HOURLY:
+        return F.floor(F.unix_seconds(first) / 3600).cast("bigint")
+    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("bigint")
+
+
+def _partitions(buckets: int | str) -> int | None:
+    return buckets if isinstance(buckets, int) else None
 
 
 def write_text_ranking(df: DataFrame, path: str, order_by: Sequence[Column | str]) -> DataFrame:
@@ -31,13 +45,22 @@ def write_text_ranking(df: DataFrame, path: str, order_by: Sequence[Column | str
     return df.sparkSession.read.schema(df.schema).option("header", True).csv(path)
 
 
-def _with_bucket(df: DataFrame, bucket_by: Sequence[str], buckets: int) -> DataFrame:
+def _with_bucket(df: DataFrame, bucket_by: Sequence[str], buckets: int | str) -> DataFrame:
     return df.withColumn(BUCKET, bucket_of(bucket_by, buckets))
 
 
-def _write_buckets(rows: DataFrame, path: str, bucket_by: Sequence[str], sort_by: Sequence[str], buckets: int, dynamic: bool) -> None:
+def _write_buckets(
+    rows: DataFrame, path: str, bucket_by: Sequence[str], sort_by: Sequence[str], buckets: int | str, dynamic: bool
+) -> None:
+    n = _partitions(buckets)
+    if n:
+        # One writer task per hash bucket: one file per bucket folder.
+        shuffled = rows.repartition(n, F.col(BUCKET))
+    else:
+        # A busy month or hour is spread over several writer tasks by key, each adding its own file.
+        shuffled = rows.repartition(F.col(BUCKET), *[F.col(c) for c in bucket_by])
     writer = (
-        rows.repartition(buckets, F.col(BUCKET))
+        shuffled
         .sortWithinPartitions(BUCKET, *bucket_by, *sort_by)
         .write.mode("overwrite")
         .partitionBy(BUCKET)
@@ -48,7 +71,7 @@ def _write_buckets(rows: DataFrame, path: str, bucket_by: Sequence[str], sort_by
 
 
 def write_keyed(
-    df: DataFrame, path: str, bucket_by: Sequence[str], sort_by: Sequence[str] = (), buckets: int = KEY_BUCKETS
+    df: DataFrame, path: str, bucket_by: Sequence[str], sort_by: Sequence[str] = (), buckets: int | str = KEY_BUCKETS
 ) -> DataFrame:
     """Saves a result unique by key, bucketed by ``bucket_by`` and sorted by key then ``sort_by``.
 
@@ -59,7 +82,7 @@ def write_keyed(
 
 
 def _stored(like: DataFrame, path: str) -> DataFrame:
-    schema = T.StructType([*like.schema.fields, T.StructField(BUCKET, T.IntegerType())])
+    schema = T.StructType([*like.schema.fields, T.StructField(BUCKET, T.LongType())])
     return like.sparkSession.read.schema(schema).parquet(path)
 
 
@@ -69,7 +92,12 @@ def read_keyed(like: DataFrame, path: str) -> DataFrame:
 
 
 def lookup_keyed(
-    like: DataFrame, path: str, wanted: DataFrame, keys: Sequence[str], bucket_by: Sequence[str], buckets: int = KEY_BUCKETS
+    like: DataFrame,
+    path: str,
+    wanted: DataFrame,
+    keys: Sequence[str],
+    bucket_by: Sequence[str],
+    buckets: int | str = KEY_BUCKETS,
 ) -> DataFrame:
     """Stored rows whose ``keys`` are in ``wanted``; a key that is not stored gives no row.
 
@@ -87,7 +115,7 @@ def merge_keyed(
     bucket_by: Sequence[str],
     sort_by: Sequence[str] = (),
     replace_groups: bool = False,
-    buckets: int = KEY_BUCKETS,
+    buckets: int | str = KEY_BUCKETS,
 ) -> None:
     """Merges ``changes`` into the keyed table at ``path``, rewriting only the buckets they touch.
 

@@ -22,7 +22,7 @@ from tarmac.operators.ranking import top_k, top_k_per_group
 from tarmac.sources import csv_text
 from tarmac.sources.feed import ALL_TOPIC, FILTERED_TOPIC, decode_records, quarantined
 from tarmac.sources.ontime import in_year_files
-from tarmac.sinks.files import lookup_keyed
+from tarmac.sinks.files import HOURLY, MONTHLY, lookup_keyed
 from tarmac.streaming import store
 
 # The trigger of the live flight streams; replays pass {"availableNow": True} to drain and stop.
@@ -237,7 +237,7 @@ def start_best_itineraries(messages: DataFrame, out: str, checkpoint: str, trigg
 
     def handle(changed: DataFrame, batch_id: int) -> None:
         changed = changed.select("flight_date", "origin", "dest", "half", "b.*", "n_legs").select(*leg_cols)
-        store.upsert_rows(changed, legs_path, ["flight_date", "origin", "dest", "half"], ["flight_date"])
+        store.upsert_rows(changed, legs_path, ["flight_date", "origin", "dest", "half"], ["flight_date"], buckets=MONTHLY)
         hubs = (
             changed.where(F.col("half") == "am").select(F.col("flight_date").alias("start_date"), F.col("dest").alias("via"))
             .unionByName(
@@ -250,13 +250,15 @@ def start_best_itineraries(messages: DataFrame, out: str, checkpoint: str, trigg
         days = hubs.select(F.col("start_date").alias("flight_date")).unionByName(
             hubs.select(F.date_add("start_date", 2).alias("flight_date"))
         )
-        legs = lookup_keyed(changed, legs_path, days, ["flight_date"], ["flight_date"])
+        legs = lookup_keyed(changed, legs_path, days, ["flight_date"], ["flight_date"], MONTHLY)
         am = legs.join(hubs.select(F.col("start_date").alias("flight_date"), F.col("via").alias("dest")), ["flight_date", "dest"], "left_semi")
         pm = legs.join(
             hubs.select(F.date_add("start_date", 2).alias("flight_date"), F.col("via").alias("origin")), ["flight_date", "origin"], "left_semi"
         )
         trips = join_best_legs(am.where(F.col("half") == "am").unionByName(pm.where(F.col("half") == "pm")))
-        store.upsert_rows(trips, trips_path, ["start_date", "origin", "via", "dest"], ["start_date"], ["origin", "via", "dest"])
+        store.upsert_rows(
+            trips, trips_path, ["start_date", "origin", "via", "dest"], ["start_date"], ["origin", "via", "dest"], MONTHLY
+        )
 
     return _start(best_leg_state(messages), handle, checkpoint, trigger, mode="update")
 
@@ -279,7 +281,7 @@ def start_word_count(messages: DataFrame, out: str, checkpoint: str, seconds: in
 
     def handle(changed: DataFrame, batch_id: int) -> None:
         rows = changed.select(F.col("w.start").alias("batch_start"), "word", "n")
-        store.upsert_rows(rows, out, ["batch_start", "word"], ["batch_start"], ["word"])
+        store.upsert_rows(rows, out, ["batch_start", "word"], ["batch_start"], ["word"], HOURLY)
 
     return _start(counts, handle, checkpoint, trigger, mode="update")
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.sinks.files import lookup_keyed, merge_keyed
+from tarmac.sinks.files import KEY_BUCKETS, lookup_keyed, merge_keyed
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -21,9 +21,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def upsert_rows(changes: DataFrame, path: str, keys: Sequence[str], bucket_by: Sequence[str], sort_by: Sequence[str] = ()) -> None:
+def upsert_rows(
+    changes: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    bucket_by: Sequence[str],
+    sort_by: Sequence[str] = (),
+    buckets: int | str = KEY_BUCKETS,
+) -> None:
     """Insert or replace ``changes`` by ``keys`` in the table at ``path``."""
-    merge_keyed(changes, path, keys, bucket_by, sort_by)
+    merge_keyed(changes, path, keys, bucket_by, sort_by, buckets=buckets)
 
 
 def replace_groups(rows: DataFrame, path: str, group_by: Sequence[str], sort_by: Sequence[str] = ()) -> None:
