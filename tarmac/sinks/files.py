@@ -132,13 +132,12 @@ def merge_keyed(
         old = _stored(changes, path).join(touched, [BUCKET], "left_semi")
         drop_by = list(bucket_by) if replace_groups else list(keys)
         kept = old.join(new.select(*drop_by).distinct(), drop_by, "left_anti")
-        merged = kept.unionByName(new.select(*kept.columns))
+        from tarmac.session import shared_root
+
+        shared_root(spark)
+        merged = kept.unionByName(new.select(*kept.columns)).checkpoint(eager=True)
     else:
         merged = new
-    from tarmac.session import shared_root
-
-    shared_root(spark)
-    merged = merged.checkpoint(eager=True)
     _write_buckets(merged, path, bucket_by, sort_by, buckets, dynamic=True)
 
 

@@ -23,6 +23,7 @@ from tarmac.sources import csv_text
 from tarmac.sources.feed import ALL_TOPIC, FILTERED_TOPIC, decode_records, quarantined
 from tarmac.sources.ontime import in_year_files
 from tarmac.sinks.files import HOURLY, MONTHLY, lookup_keyed
+from tarmac.session import shared_root
 from tarmac.streaming import store
 
 # The trigger of the live flight streams; replays pass {"availableNow": True} to drain and stop.
@@ -40,6 +41,13 @@ def _start(df: DataFrame, handler: Callable, checkpoint: str, trigger: dict | No
     )
 
 
+def materialized(batch: DataFrame) -> DataFrame:
+    """A micro-batch saved once to the shared checkpoint folder, for handlers that read it several
+    times: otherwise every action would run the stateful aggregation behind it again."""
+    shared_root(batch.sparkSession)
+    return batch.checkpoint(eager=True)
+
+
 def batch_folder(out: str, batch_id: int) -> str:
     """The folder a micro-batch writes to; a replay of the batch overwrites the same folder."""
     return f"{out}/batch-{batch_id:09d}"
@@ -183,7 +191,7 @@ def start_leaderboard(
     stats_path, board_path = f"{out}/member_stats", f"{out}/board"
 
     def handle(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.select("origin", member, "total_delay", "n_flights")
+        changed = materialized(changed.select("origin", member, "total_delay", "n_flights"))
         store.upsert_rows(changed, stats_path, ["origin", member], ["origin"], [member])
         touched = store.group_rows(changed, stats_path, ["origin"])
         means = touched.withColumn("mean_delay", F.col("total_delay") / F.col("n_flights"))
@@ -236,7 +244,7 @@ def start_best_itineraries(messages: DataFrame, out: str, checkpoint: str, trigg
     leg_cols = ["flight_date", "origin", "dest", "half", "carrier", "flight_num", "crs_dep_time", "arr_delay", "n_legs"]
 
     def handle(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.select("flight_date", "origin", "dest", "half", "b.*", "n_legs").select(*leg_cols)
+        changed = materialized(changed.select("flight_date", "origin", "dest", "half", "b.*", "n_legs").select(*leg_cols))
         store.upsert_rows(changed, legs_path, ["flight_date", "origin", "dest", "half"], ["flight_date"], buckets=MONTHLY)
         hubs = (
             changed.where(F.col("half") == "am").select(F.col("flight_date").alias("start_date"), F.col("dest").alias("via"))
