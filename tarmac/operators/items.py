@@ -146,3 +146,23 @@ def apply_requests(items: DataFrame, requests: DataFrame) -> DataFrame:
         F.coalesce("_plot", "info.plot").alias("plot"),
         F.coalesce("_actors", "info.actors").alias("actors"),
     )
+
+
+def set_nested(items: DataFrame, requests: DataFrame) -> DataFrame:
+    """Items with their ``info`` patched in place by the ``set`` requests: named fields take the last
+    non-null requested value, other fields are kept, and a null ``info`` becomes one holding only the
+    requested fields."""
+    sets = requests_once(requests).where(F.col("action") == "set")
+    last = sets.groupBy(*KEY).agg(
+        _last_set("rating").alias("_rating"), _last_set("plot").alias("_plot"), _last_set("actors").alias("_actors")
+    )
+    joined = items.join(last, KEY, "left")
+    touched = F.col("_rating").isNotNull() | F.col("_plot").isNotNull() | F.col("_actors").isNotNull()
+    empty = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in items.schema["info"].dataType.fields])
+    base = F.when(F.col("info").isNull() & touched, empty).otherwise(F.col("info"))
+    patched = (
+        base.withField("rating", F.coalesce("_rating", base["rating"]))
+        .withField("plot", F.coalesce("_plot", base["plot"]))
+        .withField("actors", F.coalesce("_actors", base["actors"]))
+    )
+    return joined.select(*[c for c in items.columns if c != "info"], F.when(base.isNotNull(), patched).alias("info"))

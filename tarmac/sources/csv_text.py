@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.functions.parse import integer, strip_last
@@ -104,3 +104,23 @@ def typed_from_bound(bound: DataFrame, file_keys: Sequence[str]) -> DataFrame:
         integer("Month").alias("month"),
         *[cols[c].alias(c) for c in FLIGHT_COLUMNS],
     )
+
+
+def read_csv_files(spark: SparkSession, location: str, year: int | None = None) -> DataFrame:
+    """Numbered lines ``(source_file, line_no, line)`` of every CSV file under ``location``.
+
+    With ``year`` only files whose name holds that year are listed, so other years are never read.
+    Each file is read whole by one task and split at line feeds, which numbers its lines and keeps its
+    header with its data lines.
+    """
+    pattern = f"*{year}*.csv" if year is not None else "*.csv"
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", pattern)
+        .option("recursiveFileLookup", "true")
+        .load(location)
+    )
+    text = F.decode(F.col("content"), "UTF-8")
+    return files.select(
+        F.col("path").alias("source_file"), F.posexplode(F.split(text, "\n", -1)).alias("pos", "line")
+    ).select("source_file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")

@@ -129,3 +129,35 @@ def test_change_requests_apply_in_issue_order(spark):
     assert inc[(2002, "B")].new_rating is None and (1999, "Missing") not in inc
     docs = {(r.year, r.title): r.json for r in it.items_json(items).collect()}
     assert '"rating":6' in docs[(2001, "A")] and "info" not in docs[(2002, "B")] and '"actors":[]' in docs[(2003, "C")]
+
+
+def test_csv_files_on_disk_by_year(spark):
+    root = tempfile.mkdtemp(prefix="csvfiles-")
+    os.makedirs(f"{root}/2008")
+    os.makedirs(f"{root}/2007")
+    with open(f"{root}/2008/ontime_2008_02_000.csv", "w") as fh:
+        fh.write("\n".join(line.rstrip("\r") for line in FILE_A))
+    with open(f"{root}/2007/ontime_2007_12_000.csv", "w") as fh:
+        fh.write("\n".join(FILE_B))
+    lines = csv_text.read_csv_files(spark, root, 2008)
+    raw = csv_text.scan_raw(lines, "source_file").collect()
+    assert {r.line_no for r in raw} == {2, 3, 4} and all(r.source_file.endswith("ontime_2008_02_000.csv") for r in raw)
+    assert len(csv_text.scan_raw(csv_text.read_csv_files(spark, root), "source_file").collect()) == 4
+
+
+def test_nested_set_keeps_other_fields(spark):
+    loads = spark.createDataFrame(
+        [(1, 2001, "A", (Decimal("5.00"), "p", ["x"])), (2, 2002, "B", None), (3, 2003, "C", (Decimal("1.00"), "c", []))],
+        ITEM_SCHEMA,
+    )
+    requests = spark.createDataFrame(
+        [
+            (1, 2001, "A", "set", None, "new plot", None, None, t(1)),
+            (2, 2002, "B", "set", Decimal("3.00"), None, None, None, t(1)),
+        ],
+        REQUEST_SCHEMA,
+    )
+    got = {(r.year, r.title): r.info for r in it.set_nested(it.latest_items(loads), requests).collect()}
+    assert got[(2001, "A")].plot == "new plot" and got[(2001, "A")].rating == Decimal("5.00") and got[(2001, "A")].actors == ["x"]
+    assert got[(2002, "B")].rating == Decimal("3.00") and got[(2002, "B")].plot is None
+    assert got[(2003, "C")].actors == [] and got[(2003, "C")].plot == "c"
