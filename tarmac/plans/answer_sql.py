@@ -1,4 +1,4 @@
-"""Reference SQL, in DuckDB's dialect, for the jobs whose answer SQL can state.
+"""Answer SQL, in DuckDB's dialect, for the jobs whose answer SQL can state.
 
 Each constant is an independent statement of what a job returns, written against the input tables
 registered as views under their own names. The test suite runs it in DuckDB and compares the rows with
@@ -409,8 +409,8 @@ WITH b AS (SELECT make_timestamp((epoch_us(produced_at) - epoch_us(produced_at)
 SELECT batch_start, CAST(row_number() OVER (PARTITION BY batch_start ORDER BY value) AS BIGINT) AS pos, value FROM b"""
 
 
-def all_reference_sql() -> dict[str, str]:
-    """Job name -> reference SQL."""
+def all_answer_sql() -> dict[str, str]:
+    """Job name -> answer SQL."""
     return {
         "clean_ontime_rows": CLEAN_ONTIME_ROWS,
         "flights_in_year_files": FLIGHTS_IN_YEAR_FILES,

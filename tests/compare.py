@@ -1,4 +1,4 @@
-"""Row comparison between Spark results and DuckDB reference results."""
+"""Row comparison between Spark results and DuckDB answer-SQL results."""
 
 from __future__ import annotations
 
@@ -56,4 +56,4 @@ def duck_rows(sql: str, data_dir: str) -> tuple[list[str], Counter]:
 def diff(a: Counter, b: Counter, n: int = 5) -> str:
     only_a = list((a - b).elements())[:n]
     only_b = list((b - a).elements())[:n]
-    return f"only in spark ({sum((a - b).values())}): {only_a}\nonly in reference ({sum((b - a).values())}): {only_b}"
+    return f"only in spark ({sum((a - b).values())}): {only_a}\nonly in answer SQL ({sum((b - a).values())}): {only_b}"
