@@ -89,8 +89,7 @@ def _leaderboard(spark: SparkSession, data_dir: str, member: str, name: str) ->
     out = fresh_location(spark, name)
     query = jobs.start_leaderboard(_messages(spark, data_dir), member, out, f"{out}/checkpoint", trigger=REPLAY)
     jobs.run_to_end(query)
-    schema = f"origin STRING, {member} STRING, mean_delay DOUBLE, rank BIGINT"
-    return spark.read.schema(schema).parquet(f"{out}/board").select("origin", member, "mean_delay", "rank")
+    return jobs.read_board(spark, out, member)
 
 
 def stream_origin_carrier_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,8 +106,7 @@ def _route_means(spark: SparkSession, data_dir: str, name: str, watchlist: DataF
     out = fresh_location(spark, name)
     query = jobs.start_route_means(_messages(spark, data_dir), f"{out}/means", f"{out}/checkpoint", watchlist, trigger=REPLAY)
     jobs.run_to_end(query)
-    schema = "origin STRING, dest STRING, n_flights BIGINT, mean_delay DOUBLE"
-    return spark.read.schema(schema).parquet(f"{out}/means").select("origin", "dest", "n_flights", "mean_delay")
+    return jobs.read_route_means(spark, f"{out}/means")
 
 
 def stream_route_mean_delay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,20 +124,14 @@ def stream_best_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best trip per (start date, X, Y, Z) kept current from the stream; equals the batch answer."""
     out = fresh_location(spark, "stream_best_itineraries")
     jobs.run_to_end(jobs.start_best_itineraries(_messages(spark, data_dir), out, f"{out}/checkpoint", trigger=REPLAY))
-    schema = (
-        "start_date DATE, origin STRING, via STRING, dest STRING, leg1_carrier STRING, leg1_flight_num STRING, "
-        "leg1_crs_dep_time INT, leg1_arr_delay DOUBLE, leg2_carrier STRING, leg2_flight_num STRING, "
-        "leg2_crs_dep_time INT, leg2_arr_delay DOUBLE, total_delay DOUBLE"
-    )
-    return spark.read.schema(schema).parquet(f"{out}/trips").select(*ITINERARY_COLUMNS)
+    return jobs.read_itineraries(spark, out).select(*ITINERARY_COLUMNS)
 
 
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts per two-second interval of the message stamps."""
     out = fresh_location(spark, "stream_word_count")
     jobs.run_to_end(jobs.start_word_count(_messages(spark, data_dir), f"{out}/counts", f"{out}/checkpoint", trigger=REPLAY))
-    schema = "batch_start TIMESTAMP, word STRING, n BIGINT"
-    return spark.read.schema(schema).parquet(f"{out}/counts").select("batch_start", "word", "n")
+    return jobs.read_word_counts(spark, f"{out}/counts")
 
 
 def stream_sorted_batches(spark: SparkSession, data_dir: str) -> DataFrame:

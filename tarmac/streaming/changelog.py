@@ -1,0 +1,87 @@
+"""A keyed table kept as a log of per-batch changes with periodic snapshots.
+
+Each micro-batch appends only the rows it changed, with absolute values, to ``changes/version=<batch>``;
+a replayed batch overwrites its own folder, so the log stays exact. Reading takes, per key (or per group
+for tables whose groups are replaced whole), the row of the highest version. Every ``compact_every``
+batches the current table is saved as ``snapshots/version=<batch>``, and readers start from the newest
+snapshot and the changes after it, so a read touches at most ``compact_every`` change folders. Versions
+are partition folders, so the version filter prunes whole folders.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+VERSION = "version"
+
+
+class ChangeLog:
+    def __init__(self, path: str, keys: Sequence[str], replace_groups: bool = False, compact_every: int = 20):
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+        self.replace_groups = replace_groups
+        self.compact_every = compact_every
+
+    def _fs(self, spark: SparkSession):
+        jvm = spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        return root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
+
+    def _versions(self, spark: SparkSession, folder: str) -> list[int]:
+        fs, jvm = self._fs(spark)
+        where = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{folder}")
+        if not fs.exists(where):
+            return []
+        names = [s.getPath().getName() for s in fs.listStatus(where) if s.isDirectory()]
+        done = [n for n in names if n.startswith(f"{VERSION}=") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.path}/{folder}/{n}/_SUCCESS"))]
+        return sorted(int(n.split("=", 1)[1]) for n in done)
+
+    def append(self, changes: DataFrame, batch_id: int) -> None:
+        """Records the changed rows of micro-batch ``batch_id``."""
+        changes.write.mode("overwrite").parquet(f"{self.path}/changes/{VERSION}={batch_id}")
+        if (batch_id + 1) % self.compact_every == 0:
+            current = self.read(changes)
+            current.write.mode("overwrite").parquet(f"{self.path}/snapshots/{VERSION}={batch_id}")
+
+    def _log(self, like: DataFrame) -> DataFrame | None:
+        spark = like.sparkSession
+        schema = T.StructType([*like.schema.fields, T.StructField(VERSION, T.LongType())])
+        snapshots = self._versions(spark, "snapshots")
+        base_version = snapshots[-1] if snapshots else -1
+        parts = []
+        if snapshots:
+            base = spark.read.schema(like.schema).parquet(f"{self.path}/snapshots/{VERSION}={base_version}")
+            parts.append(base.withColumn(VERSION, F.lit(base_version).cast("bigint")))
+        if self._versions(spark, "changes"):
+            changes = spark.read.schema(schema).parquet(f"{self.path}/changes")
+            parts.append(changes.where(F.col(VERSION) > base_version).select(*like.columns, VERSION))
+        if not parts:
+            return None
+        log = parts[0]
+        for p in parts[1:]:
+            log = log.unionByName(p)
+        return log
+
+    def read(self, like: DataFrame, groups: DataFrame | None = None, group_by: Sequence[str] = ()) -> DataFrame:
+        """The current table with the columns of ``like``; with ``groups``, only the rows of the groups
+        listed there (the filter is applied to the log before the latest versions are picked)."""
+        log = self._log(like)
+        if log is None:
+            return like.sparkSession.createDataFrame([], like.schema)
+        if groups is not None:
+            log = log.join(groups.select(*group_by).distinct(), list(group_by), "left_semi")
+        if self.replace_groups:
+            latest = log.groupBy(*self.keys).agg(F.max(VERSION).alias("_latest"))
+            current = log.join(latest, self.keys).where(F.col(VERSION) == F.col("_latest"))
+            return current.select(*like.columns)
+        rest = [c for c in like.columns if c not in self.keys]
+        newest = F.max_by(F.struct(*rest), F.col(VERSION)).alias("_row")
+        return log.groupBy(*self.keys).agg(newest).select(*self.keys, "_row.*").select(*like.columns)
+
+    def batch(self, like: DataFrame, batch_id: int) -> DataFrame:
+        """The rows micro-batch ``batch_id`` appended, read back from the log."""
+        return like.sparkSession.read.schema(like.schema).parquet(f"{self.path}/changes/{VERSION}={batch_id}")

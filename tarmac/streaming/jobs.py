@@ -22,8 +22,7 @@ from tarmac.operators.ranking import top_k, top_k_per_group
 from tarmac.sources import csv_text
 from tarmac.sources.feed import ALL_TOPIC, FILTERED_TOPIC, decode_records, quarantined
 from tarmac.sources.ontime import in_year_files
-from tarmac.sinks.files import HOURLY, MONTHLY, lookup_keyed
-from tarmac.session import shared_root
+from tarmac.streaming.changelog import ChangeLog
 from tarmac.streaming import store
 
 # The trigger of the live flight streams; replays pass {"availableNow": True} to drain and stop.
@@ -41,13 +40,6 @@ def _start(df: DataFrame, handler: Callable, checkpoint: str, trigger: dict | No
     )
 
 
-def materialized(batch: DataFrame) -> DataFrame:
-    """A micro-batch saved once to the shared checkpoint folder, for handlers that read it several
-    times: otherwise every action would run the stateful aggregation behind it again."""
-    shared_root(batch.sparkSession)
-    return batch.checkpoint(eager=True)
-
-
 def batch_folder(out: str, batch_id: int) -> str:
     """The folder a micro-batch writes to; a replay of the batch overwrites the same folder."""
     return f"{out}/batch-{batch_id:09d}"
@@ -178,30 +170,47 @@ def member_delay_sums(messages: DataFrame, group: str, member: str, measure: str
     return usable.groupBy(group, member).agg(F.sum(measure).alias("total_delay"), F.count(F.lit(1)).alias("n_flights"))
 
 
+BOARD_SCHEMA = "origin STRING, {member} STRING, mean_delay DOUBLE, rank BIGINT"
+STATS_SCHEMA = "origin STRING, {member} STRING, total_delay DOUBLE, n_flights BIGINT"
+
+
 def start_leaderboard(
-    messages: DataFrame, member: str, out: str, checkpoint: str, k: int = 10, trigger: dict | None = None
+    messages: DataFrame,
+    member: str,
+    out: str,
+    checkpoint: str,
+    k: int = 10,
+    trigger: dict | None = None,
+    compact_every: int = 20,
 ) -> StreamingQuery:
     """Keep a per-origin top ``k`` of ``member`` by mean departure delay at ``out/board``.
 
-    State holds every member's sum and count. Each batch receives the members whose sums changed,
-    upserts them into ``out/member_stats``, re-ranks only the origins it touched from their full member
-    stats and replaces those origins' folders of the board, so members that fell out are removed even
-    when they got no new record.
+    State holds every member's sum and count. Each batch receives the members whose sums changed and
+    appends them to the member-stats log, re-ranks only the origins it touched from their full member
+    stats, and appends those origins' new boards; the board of an origin is its latest appended one, so
+    members that fell out are gone even when they got no new record.
     """
-    stats_path, board_path = f"{out}/member_stats", f"{out}/board"
+    stats = ChangeLog(f"{out}/member_stats", ["origin", member], compact_every=compact_every)
+    board_log = ChangeLog(f"{out}/board", ["origin"], replace_groups=True, compact_every=compact_every)
 
     def handle(changed: DataFrame, batch_id: int) -> None:
-        changed = materialized(changed.select("origin", member, "total_delay", "n_flights"))
-        store.upsert_rows(changed, stats_path, ["origin", member], ["origin"], [member])
-        touched = store.group_rows(changed, stats_path, ["origin"])
+        stats.append(changed.select("origin", member, "total_delay", "n_flights"), batch_id)
+        saved = stats.batch(changed.select("origin", member, "total_delay", "n_flights"), batch_id)
+        touched = stats.read(saved, saved, ["origin"])
         means = touched.withColumn("mean_delay", F.col("total_delay") / F.col("n_flights"))
         board = top_k_per_group(means, ["origin"], [F.col("mean_delay").asc(), F.col(member).asc()], k)
-        store.replace_groups(board.select("origin", member, "mean_delay", "rank"), board_path, ["origin"], ["rank"])
+        board_log.append(board.select("origin", member, "mean_delay", "rank"), batch_id)
 
     sums = member_delay_sums(messages, "origin", member, "dep_delay")
     return _start(sums, handle, checkpoint, trigger, mode="update")
 
 
+def read_board(spark, out: str, member: str) -> DataFrame:
+    """The leaderboard a ``start_leaderboard`` stream maintains at ``out``."""
+    like = spark.createDataFrame([], BOARD_SCHEMA.format(member=member))
+    return ChangeLog(f"{out}/board", ["origin"], replace_groups=True).read(like)
+
+
 def route_delay_sums(messages: DataFrame, watchlist: DataFrame | None = None) -> DataFrame:
     """Running sum and count of arrival delay per directed route; a watchlist is applied first."""
     records = flown(decode_records(messages.where(F.col("topic") == FILTERED_TOPIC), keep=()))
@@ -213,18 +222,33 @@ def route_delay_sums(messages: DataFrame, watchlist: DataFrame | None = None) ->
     return usable.groupBy("origin", "dest").agg(F.sum("arr_delay").alias("total_delay"), F.count(F.lit(1)).alias("n_flights"))
 
 
+ROUTE_MEANS_SCHEMA = "origin STRING, dest STRING, n_flights BIGINT, mean_delay DOUBLE"
+
+
 def start_route_means(
-    messages: DataFrame, out: str, checkpoint: str, watchlist: DataFrame | None = None, trigger: dict | None = None
+    messages: DataFrame,
+    out: str,
+    checkpoint: str,
+    watchlist: DataFrame | None = None,
+    trigger: dict | None = None,
+    compact_every: int = 20,
 ) -> StreamingQuery:
-    """Upsert the routes whose mean arrival delay changed into the table at ``out`` after every batch."""
+    """Upsert the routes whose mean arrival delay changed into the table at ``out`` after every batch:
+    only the changed routes are written."""
+    log = ChangeLog(out, ["origin", "dest"], compact_every=compact_every)
 
     def handle(changed: DataFrame, batch_id: int) -> None:
         rows = changed.select("origin", "dest", "n_flights", (F.col("total_delay") / F.col("n_flights")).alias("mean_delay"))
-        store.upsert_rows(rows, out, ["origin", "dest"], ["origin"], ["dest"])
+        log.append(rows, batch_id)
 
     return _start(route_delay_sums(messages, watchlist), handle, checkpoint, trigger, mode="update")
 
 
+def read_route_means(spark, out: str) -> DataFrame:
+    """The route table a ``start_route_means`` stream maintains at ``out``."""
+    return ChangeLog(out, ["origin", "dest"]).read(spark.createDataFrame([], ROUTE_MEANS_SCHEMA))
+
+
 def best_leg_state(messages: DataFrame) -> DataFrame:
     """Running best leg per (flight_date, origin, dest, half) from the not-cancelled topic."""
     records = decode_records(messages.where(F.col("topic") == FILTERED_TOPIC), keep=())
@@ -233,23 +257,41 @@ def best_leg_state(messages: DataFrame) -> DataFrame:
     return legs.groupBy("flight_date", "origin", "dest", "half").agg(best, F.count(F.lit(1)).alias("n_legs"))
 
 
-def start_best_itineraries(messages: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+LEG_SCHEMA = (
+    "flight_date DATE, origin STRING, dest STRING, half STRING, carrier STRING, flight_num STRING, "
+    "crs_dep_time INT, arr_delay DOUBLE, n_legs BIGINT"
+)
+TRIP_SCHEMA = (
+    "start_date DATE, origin STRING, via STRING, dest STRING, leg1_carrier STRING, leg1_flight_num STRING, "
+    "leg1_crs_dep_time INT, leg1_arr_delay DOUBLE, leg2_carrier STRING, leg2_flight_num STRING, "
+    "leg2_crs_dep_time INT, leg2_arr_delay DOUBLE, total_delay DOUBLE"
+)
+LEG_KEY = ["flight_date", "origin", "dest", "half"]
+TRIP_KEY = ["start_date", "origin", "via", "dest"]
+
+
+def start_best_itineraries(
+    messages: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, compact_every: int = 20
+) -> StreamingQuery:
     """Keep the best trip per (start_date, X, Y, Z) at ``out/trips`` as legs stream in.
 
-    State is the best leg per route, day and half-day. Each batch upserts its improved legs into
+    State is the best leg per route, day and half-day. Each batch appends its improved legs to
     ``out/legs``, then recomputes the trips through every (start date, hub) an improved leg touches,
-    joining against all stored legs, so legs that arrived in different batches still pair.
+    joining against all stored legs of the days involved, so legs that arrived in different batches
+    still pair. Legs only improve, so recomputed trips replace the stored ones.
     """
-    legs_path, trips_path = f"{out}/legs", f"{out}/trips"
+    legs_log = ChangeLog(f"{out}/legs", LEG_KEY, compact_every=compact_every)
+    trips_log = ChangeLog(f"{out}/trips", TRIP_KEY, compact_every=compact_every)
     leg_cols = ["flight_date", "origin", "dest", "half", "carrier", "flight_num", "crs_dep_time", "arr_delay", "n_legs"]
 
     def handle(changed: DataFrame, batch_id: int) -> None:
-        changed = materialized(changed.select("flight_date", "origin", "dest", "half", "b.*", "n_legs").select(*leg_cols))
-        store.upsert_rows(changed, legs_path, ["flight_date", "origin", "dest", "half"], ["flight_date"], buckets=MONTHLY)
+        rows = changed.select("flight_date", "origin", "dest", "half", "b.*", "n_legs").select(*leg_cols)
+        legs_log.append(rows, batch_id)
+        saved = legs_log.batch(rows, batch_id)
         hubs = (
-            changed.where(F.col("half") == "am").select(F.col("flight_date").alias("start_date"), F.col("dest").alias("via"))
+            saved.where(F.col("half") == "am").select(F.col("flight_date").alias("start_date"), F.col("dest").alias("via"))
             .unionByName(
-                changed.where(F.col("half") == "pm").select(
+                saved.where(F.col("half") == "pm").select(
                     F.date_sub("flight_date", 2).alias("start_date"), F.col("origin").alias("via")
                 )
             )
@@ -258,23 +300,28 @@ def start_best_itineraries(messages: DataFrame, out: str, checkpoint: str, trigg
         days = hubs.select(F.col("start_date").alias("flight_date")).unionByName(
             hubs.select(F.date_add("start_date", 2).alias("flight_date"))
         )
-        legs = lookup_keyed(changed, legs_path, days, ["flight_date"], ["flight_date"], MONTHLY)
+        legs = legs_log.read(saved, days, ["flight_date"])
         am = legs.join(hubs.select(F.col("start_date").alias("flight_date"), F.col("via").alias("dest")), ["flight_date", "dest"], "left_semi")
         pm = legs.join(
             hubs.select(F.date_add("start_date", 2).alias("flight_date"), F.col("via").alias("origin")), ["flight_date", "origin"], "left_semi"
         )
         trips = join_best_legs(am.where(F.col("half") == "am").unionByName(pm.where(F.col("half") == "pm")))
-        store.upsert_rows(
-            trips, trips_path, ["start_date", "origin", "via", "dest"], ["start_date"], ["origin", "via", "dest"], MONTHLY
-        )
+        trips_log.append(trips, batch_id)
 
     return _start(best_leg_state(messages), handle, checkpoint, trigger, mode="update")
 
 
+def read_itineraries(spark, out: str) -> DataFrame:
+    """The trip table a ``start_best_itineraries`` stream maintains at ``out``."""
+    return ChangeLog(f"{out}/trips", TRIP_KEY).read(spark.createDataFrame([], TRIP_SCHEMA))
+
+
 # ---------------------------------------------------------------- event-time batches
 
 
-def start_word_count(messages: DataFrame, out: str, checkpoint: str, seconds: int = 2, trigger: dict | None = None) -> StreamingQuery:
+def start_word_count(
+    messages: DataFrame, out: str, checkpoint: str, seconds: int = 2, trigger: dict | None = None, compact_every: int = 20
+) -> StreamingQuery:
     """Token counts per ``seconds``-long interval of ``produced_at``, kept in the table at ``out``.
 
     The counts are an event-time windowed aggregate with a one-hour watermark, so a message stamped late
@@ -287,13 +334,20 @@ def start_word_count(messages: DataFrame, out: str, checkpoint: str, seconds: in
     )
     counts = words.groupBy("w", "word").agg(F.count(F.lit(1)).alias("n"))
 
+    log = ChangeLog(out, ["batch_start", "word"], compact_every=compact_every)
+
     def handle(changed: DataFrame, batch_id: int) -> None:
-        rows = changed.select(F.col("w.start").alias("batch_start"), "word", "n")
-        store.upsert_rows(rows, out, ["batch_start", "word"], ["batch_start"], ["word"], HOURLY)
+        log.append(changed.select(F.col("w.start").alias("batch_start"), "word", "n"), batch_id)
 
     return _start(counts, handle, checkpoint, trigger, mode="update")
 
 
+def read_word_counts(spark, out: str) -> DataFrame:
+    """The counts a ``start_word_count`` stream maintains at ``out``."""
+    like = spark.createDataFrame([], "batch_start TIMESTAMP, word STRING, n BIGINT")
+    return ChangeLog(out, ["batch_start", "word"]).read(like)
+
+
 def start_microbatch_connections(messages: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append the connections whose two legs arrive in the same micro-batch (no state across batches)."""
     from tarmac.streaming.batches import connections_within

@@ -1,18 +1,9 @@
-"""Stored tables kept current from ``foreachBatch``.
-
-A micro-batch can be replayed after a failure, so every write here is absolute: rows are replaced, never
-incremented, and a replayed batch leaves the same table. A batch rewrites only the buckets of the keys
-it touched (see ``tarmac.sinks.files.merge_keyed``).
-"""
+"""Small helpers for tables that streams keep current from ``foreachBatch``."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.sinks.files import KEY_BUCKETS, lookup_keyed, merge_keyed
-
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -21,28 +12,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def upsert_rows(
-    changes: DataFrame,
-    path: str,
-    keys: Sequence[str],
-    bucket_by: Sequence[str],
-    sort_by: Sequence[str] = (),
-    buckets: int | str = KEY_BUCKETS,
-) -> None:
-    """Insert or replace ``changes`` by ``keys`` in the table at ``path``."""
-    merge_keyed(changes, path, keys, bucket_by, sort_by, buckets=buckets)
-
-
-def replace_groups(rows: DataFrame, path: str, group_by: Sequence[str], sort_by: Sequence[str] = ()) -> None:
-    """Make every group present in ``rows`` equal to exactly those rows; other groups stay."""
-    merge_keyed(rows, path, group_by, group_by, sort_by, replace_groups=True)
-
-
-def group_rows(like: DataFrame, path: str, group_by: Sequence[str]) -> DataFrame:
-    """The stored rows of every group that ``like`` touches (the table is bucketed by ``group_by``)."""
-    return lookup_keyed(like, path, like.select(*group_by).distinct(), group_by, group_by)
-
-
 def overwrite(rows: DataFrame, path: str) -> None:
-    """Replace the whole table at ``path``."""
+    """Replace the whole table at ``path`` (for small results such as a running top ten)."""
     rows.write.mode("overwrite").parquet(path)

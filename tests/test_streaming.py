@@ -43,8 +43,8 @@ def test_leaderboard_evicts_and_readmits_members(spark):
     for i, (rows, want) in enumerate(zip(steps, expected)):
         land(spark, landing, f"batch{i}", rows)
         stream = landed_files(spark, landing, schema)
-        jobs.run_to_end(jobs.start_leaderboard(stream, "carrier", out, ck, k=1, trigger=REPLAY))
-        board = spark.read.parquet(f"{out}/board").select("origin", "carrier", "mean_delay", "rank").collect()
+        jobs.run_to_end(jobs.start_leaderboard(stream, "carrier", out, ck, k=1, trigger=REPLAY, compact_every=2))
+        board = jobs.read_board(spark, out, "carrier").collect()
         assert [(r.carrier, r.mean_delay, r.rank) for r in board] == [(*want, 1)]
 
 
@@ -71,7 +71,7 @@ def test_streams_equal_batch_across_batches_and_restarts(spark, data_root):
         for _ in range(2):
             jobs.run_to_end(start(landed_files(spark, landing, schema), f"{root}/{name}", f"{root}/{name}-ck"))
 
-    run(lambda s, o, c: jobs.start_route_means(s, o, c, trigger=REPLAY), "means")
+    run(lambda s, o, c: jobs.start_route_means(s, o, c, trigger=REPLAY, compact_every=2), "means")
     run(lambda s, o, c: jobs.start_best_itineraries(s, o, c, trigger=REPLAY), "trips")
     run(lambda s, o, c: jobs.start_leaderboard(s, "dest", o, c, trigger=REPLAY), "dests")
     run(lambda s, o, c: jobs.start_top_carriers(s, o, c, trigger=REPLAY), "carriers")
@@ -79,13 +79,13 @@ def test_streams_equal_batch_across_batches_and_restarts(spark, data_root):
     messages = spark.read.parquet(f"{data_dir}/feed_messages.parquet")
     flights = decode_records(messages.where(F.col("topic") == "ontime-filtered"), keep=())
 
-    means = spark.read.parquet(f"{root}/means").select("origin", "dest", "n_flights", "mean_delay")
+    means = jobs.read_route_means(spark, f"{root}/means")
     assert sorted(means.collect()) == sorted(delays.route_mean_delay(flights).collect())
 
-    trips = spark.read.parquet(f"{root}/trips/trips").select(*itineraries.ITINERARY_COLUMNS)
+    trips = jobs.read_itineraries(spark, f"{root}/trips").select(*itineraries.ITINERARY_COLUMNS)
     assert sorted(trips.collect()) == sorted(itineraries.best_itineraries(flights).collect())
 
-    board = spark.read.parquet(f"{root}/dests/board").select("origin", "dest", "mean_delay", "rank")
+    board = jobs.read_board(spark, f"{root}/dests", "dest")
     assert sorted(board.collect()) == sorted(delays.top_dests_by_origin(flights).collect())
 
     top = spark.read.parquet(f"{root}/carriers").collect()
@@ -99,7 +99,7 @@ def test_word_count_stream_equals_interval_counts(spark, data_root):
     _split_feed(spark, data_dir, landing, parts=2)
     schema = spark.read.parquet(f"{landing}/part0.parquet").schema
     jobs.run_to_end(jobs.start_word_count(landed_files(spark, landing, schema), f"{root}/out", f"{root}/ck", trigger=REPLAY))
-    got = spark.read.parquet(f"{root}/out").select("batch_start", "word", "n")
+    got = jobs.read_word_counts(spark, f"{root}/out")
     want = batches.word_counts(spark.read.parquet(f"{data_dir}/feed_messages.parquet"))
     assert sorted(got.collect()) == sorted(want.collect())
 
