@@ -359,6 +359,18 @@ def start_microbatch_connections(messages: DataFrame, out: str, checkpoint: str,
     return _start(messages, handle, checkpoint, trigger)
 
 
+def start_sorted_batches(messages: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append each micro-batch's messages in byte order of their value, numbered 1, 2, ... per batch."""
+    from tarmac.operators.ordering import running_totals
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        values = batch.where(F.col("value").isNotNull()).select(F.lit(batch_id).cast("bigint").alias("batch_id"), "value")
+        ranked = running_totals(values, [F.col("value").asc()], group_by=["batch_id"], position="pos")
+        ranked.select("batch_id", "pos", "value").write.mode("overwrite").parquet(batch_folder(out, batch_id))
+
+    return _start(messages, handle, checkpoint, trigger)
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for a replay started with an ``availableNow`` trigger to finish, raising its error if any."""
     query.awaitTermination()

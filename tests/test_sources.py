@@ -161,3 +161,14 @@ def test_nested_set_keeps_other_fields(spark):
     assert got[(2001, "A")].plot == "new plot" and got[(2001, "A")].rating == Decimal("5.00") and got[(2001, "A")].actors == ["x"]
     assert got[(2002, "B")].rating == Decimal("3.00") and got[(2002, "B")].plot is None
     assert got[(2003, "C")].actors == [] and got[(2003, "C")].plot == "c"
+
+
+def test_json_items_load_with_exact_decimals(spark):
+    folder = tempfile.mkdtemp(prefix="items-")
+    # Made-up items in one JSON document holding an array.
+    with open(f"{folder}/items.json", "w") as fh:
+        fh.write('[{"year": 2013, "title": "Made Up", "info": {"rating": 6.35, "plot": "x", "actors": []}},'
+                 ' {"year": 2014, "title": "Other", "info": null}]')
+    got = {r.title: r for r in it.load_json_items(spark, f"{folder}/items.json").collect()}
+    assert got["Made Up"].info.rating == Decimal("6.35") and got["Made Up"].info.actors == []
+    assert got["Other"].info is None

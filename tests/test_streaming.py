@@ -122,3 +122,23 @@ def test_clean_feed_restart_repeats_no_file(spark, data_root):
     got = jobs.read_batches(spark, f"{root}/out", jobs.FEED_SCHEMA)
     want = jobs.feed_records(lines)
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_sorted_micro_batches(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    root = tempfile.mkdtemp(prefix="sorted-")
+    _split_feed(spark, data_dir, f"{root}/landing", parts=2)
+    schema = spark.read.parquet(f"{root}/landing/part0.parquet").schema
+    jobs.run_to_end(jobs.start_sorted_batches(landed_files(spark, f"{root}/landing", schema), f"{root}/out", f"{root}/ck", trigger=REPLAY))
+    got = jobs.read_batches(spark, f"{root}/out", "batch_id BIGINT, pos BIGINT, value STRING", "parquet").collect()
+    by_batch: dict = {}
+    for r in got:
+        by_batch.setdefault(r.batch_id, []).append((r.pos, r.value))
+    assert len(by_batch) == 2
+    for rows in by_batch.values():
+        rows.sort()
+        assert [p for p, _ in rows] == list(range(1, len(rows) + 1))
+        values = [v.encode("utf-8") for _, v in rows]
+        assert values == sorted(values)
+    messages = spark.read.parquet(f"{data_dir}/feed_messages.parquet").where(F.col("value").isNotNull())
+    assert sum(len(v) for v in by_batch.values()) == messages.count()
