@@ -409,6 +409,70 @@ WITH b AS (SELECT make_timestamp((epoch_us(produced_at) - epoch_us(produced_at)
 SELECT batch_start, CAST(row_number() OVER (PARTITION BY batch_start ORDER BY value) AS BIGINT) AS pos, value FROM b"""
 
 
+_CSV_FIELDS = [
+    "Year", "Month", "DayofMonth", "DayOfWeek", "UniqueCarrier", "FlightNum", "Origin", "OriginCityName",
+    "Dest", "DestCityName", "CRSDepTime", "DepDelay", "ArrDelay", "Cancelled",
+]
+
+
+def _unquote(x: str) -> str:
+    return f"(CASE WHEN len({x}) >= 2 AND {x} LIKE '\"%\"' THEN replace({x}[2:-2], '\"\"', '\"') ELSE {x} END)"
+
+
+_CSV_SPLIT = "regexp_extract_all(',' || t, ',(\"(?:[^\"]|\"\")*\"|[^,]*)', 1)"
+
+CSV_BOUND = f"""
+WITH l AS (SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS t FROM csv_lines),
+h AS (SELECT file_name, list_transform({_CSV_SPLIT}, lambda x: trim({_unquote('x')})) AS names
+      FROM l WHERE line_no = 1),
+d AS (SELECT file_name, line_no, {_CSV_SPLIT} AS f FROM l WHERE line_no > 1 AND t <> ''),
+bound AS (
+  SELECT d.file_name, d.line_no, len(d.f) AS n_fields, len(h.names) AS n_header,
+""" + ",\n".join(
+    f"         NULLIF({_unquote(f'd.f[list_position(h.names, {chr(39)}{n}{chr(39)})]')}, '') AS \"{n}\"" for n in _CSV_FIELDS
+) + """
+  FROM d JOIN h USING (file_name))
+"""
+
+SCAN_CSV_RAW = CSV_BOUND + "SELECT file_name, line_no, " + ", ".join(f'"{n}"' for n in _CSV_FIELDS) + " FROM bound"
+
+INGEST_ONTIME_FILES = CSV_BOUND + f"""
+SELECT file_name AS source_file, line_no, {_int('"Year"')} AS year, {_int('"Month"')} AS month,
+       {_date(_int('"Year"'), _int('"Month"'), _int('"DayofMonth"'))} AS flight_date,
+       {_int('"DayOfWeek"')} AS day_of_week, {_code('"UniqueCarrier"')} AS carrier, {_code('"FlightNum"')} AS flight_num,
+       {_code('"Origin"')} AS origin, {_code('"Dest"')} AS dest, {_int('"CRSDepTime"')} AS crs_dep_time,
+       {_num('"DepDelay"')} AS dep_delay, {_num('"ArrDelay"')} AS arr_delay, {_flag('"Cancelled"')} AS cancelled
+FROM bound WHERE n_fields >= n_header"""
+
+
+def _feed(with_cancelled: bool, year_filter: str = "") -> str:
+    text = [f"coalesce(trim(\"{n}\"), '')" for n in ("Year", "Month", "DayofMonth", "DayOfWeek", "UniqueCarrier", "FlightNum", "Origin", "Dest", "CRSDepTime")]
+    text += [f"coalesce(CASE WHEN {_num(chr(34) + n + chr(34))} IS NOT NULL THEN trim(\"{n}\") END, '')" for n in ("DepDelay", "ArrDelay")]
+    keep = "n_fields >= n_header"
+    if with_cancelled:
+        text.append("coalesce(trim(\"Cancelled\"), '')")
+    else:
+        keep += f" AND {_num(chr(34) + 'Cancelled' + chr(34))} = 0"
+    return CSV_BOUND + f"SELECT file_name AS source_file, line_no, concat_ws('|', {', '.join(text)}) AS value FROM bound WHERE {keep}{year_filter}"
+
+
+STREAM_CLEAN_FEED = _feed(False)
+STREAM_CLEAN_FEED_ALL = _feed(True)
+STREAM_CLEAN_FEED_2008 = _feed(False, " AND file_name LIKE '2008/ontime\\_2008\\_%' ESCAPE '\\'")
+PUBLISH_FEED_TO_TOPIC = "SELECT value FROM (" + STREAM_CLEAN_FEED + ")"
+
+STREAM_MICROBATCH_CONNECTIONS = _MESSAGES_DECODED + """
+, legs AS (SELECT make_timestamp(epoch_us(produced_at) - epoch_us(produced_at) % 3000000) AS batch_start, *
+           FROM records WHERE topic = 'ontime-filtered' AND cancelled = false AND arr_delay IS NOT NULL
+           AND flight_date IS NOT NULL AND crs_dep_time IS NOT NULL)
+SELECT a.batch_start, a.flight_date AS start_date, a.origin, a.dest AS via, b.dest,
+       a.flight_num AS leg1_flight_num, a.carrier AS leg1_carrier, a.arr_delay AS leg1_arr_delay,
+       b.flight_num AS leg2_flight_num, b.carrier AS leg2_carrier, b.arr_delay AS leg2_arr_delay,
+       a.arr_delay + b.arr_delay AS total_delay
+FROM legs a JOIN legs b ON a.batch_start = b.batch_start AND b.flight_date = a.flight_date + 2 AND b.origin = a.dest
+WHERE a.crs_dep_time < 1200 AND b.crs_dep_time > 1200"""
+
+
 def all_answer_sql() -> dict[str, str]:
     """Job name -> answer SQL."""
     return {
@@ -460,4 +524,11 @@ def all_answer_sql() -> dict[str, str]:
         "ingest_feed_topics": DECODE_FEED_RECORDS,
         "stream_word_count": STREAM_WORD_COUNT,
         "stream_sorted_batches": STREAM_SORTED_BATCHES,
+        "scan_csv_raw": SCAN_CSV_RAW,
+        "ingest_ontime_files": INGEST_ONTIME_FILES,
+        "stream_clean_feed": STREAM_CLEAN_FEED,
+        "stream_clean_feed_all": STREAM_CLEAN_FEED_ALL,
+        "stream_clean_feed_2008": STREAM_CLEAN_FEED_2008,
+        "publish_feed_to_topic": PUBLISH_FEED_TO_TOPIC,
+        "stream_microbatch_connections": STREAM_MICROBATCH_CONNECTIONS,
     }
