@@ -1,68 +1,22 @@
 """Exact positions and running totals over a whole sorted table, without a single-task window.
 
-A window with no ``partitionBy`` moves every row to one task. ``running_totals`` instead range-partitions
-the rows on the sort key, numbers and sums them inside each partition, and adds the totals of the earlier
-partitions. Only one row per (partition, group) travels to the offset step, so the extra work is bounded
-by the partition count plus the number of groups, whatever the data size.
+A window with no ``partitionBy`` moves every row to one task. ``running_totals`` instead deals the rows into
+ranges of the sort order, numbers and sums them inside each range, and adds the totals of the earlier ranges.
+The range of every row is stored with it in a checkpoint before it is used twice, so the result does not
+depend on how often Spark evaluates the plan. Only one row per range and group travels to the offset step.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-PID = "_pid"
-LOCAL_POS = "_lpos"
+from tarmac.session import shared_root
 
-
-def _local_name(c: str) -> str:
-    return f"_lcum_{c}"
-
-
-def _partition_cumsums(group_by: Sequence[str], sum_cols: Sequence[str]):
-    """Per-partition running count and sums; rows arrive sorted by (group, order) within the partition."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        from pyspark import TaskContext
-
-        pid = TaskContext.get().partitionId()
-        prev_key = None
-        prev_pos = 0
-        prev_sums = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            pdf = pdf.reset_index(drop=True)
-            if group_by:
-                keys = pdf[list(group_by)]
-                run_id = keys.ne(keys.shift()).any(axis=1).cumsum()
-            else:
-                run_id = pd.Series(np.ones(len(pdf), dtype=np.int64))
-            grouped = pdf.groupby(run_id, sort=False)
-            pos = grouped.cumcount().astype(np.int64) + 1
-            sums = grouped[list(sum_cols)].cumsum() if sum_cols else pd.DataFrame(index=pdf.index)
-            first_key = tuple(pdf.loc[0, list(group_by)]) if group_by else ()
-            if prev_key is not None and first_key == prev_key:
-                first_run = run_id == run_id.iloc[0]
-                pos = pos.where(~first_run, pos + prev_pos)
-                for c in sum_cols:
-                    sums[c] = sums[c].where(~first_run, sums[c] + prev_sums[c])
-            out = pdf.copy()
-            out[PID] = np.int32(pid)
-            out[LOCAL_POS] = pos.values
-            for c in sum_cols:
-                out[_local_name(c)] = sums[c].values
-            prev_key = tuple(pdf.loc[len(pdf) - 1, list(group_by)]) if group_by else ()
-            prev_pos = int(pos.iloc[-1])
-            prev_sums = {c: sums[c].iloc[-1] for c in sum_cols}
-            yield out
-
-    return run
+RANGE = "_range"
+TIE = "_tie"
 
 
 def running_totals(
@@ -81,40 +35,43 @@ def running_totals(
     deterministic position. Group keys must not be null.
     """
     spark = df.sparkSession
+    shared_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    group_cols = [F.col(g) for g in group_by]
-    ordered = df.repartitionByRange(n, *group_cols, *order_by).sortWithinPartitions(*group_cols, *order_by)
-
-    fields = list(df.schema.fields)
-    fields.append(T.StructField(PID, T.IntegerType(), False))
-    fields.append(T.StructField(LOCAL_POS, T.LongType(), False))
-    for c in sums:
-        fields.append(T.StructField(_local_name(c), df.schema[c].dataType, True))
-    local = ordered.mapInPandas(_partition_cumsums(list(group_by), list(sums)), T.StructType(fields))
-
-    # The last running value of each (partition, group) is its total, whatever the signs. This table
-    # has at most one row per partition and group, so the window below over it stays small.
-    totals = local.groupBy(PID, *group_by).agg(
-        F.max(LOCAL_POS).alias("_n"),
-        *[F.max_by(_local_name(c), LOCAL_POS).alias(f"_t_{c}") for c in sums],
+    groups = [F.col(g) for g in group_by]
+    ranged = (
+        df.withColumn(TIE, F.monotonically_increasing_id())
+        .repartitionByRange(n, *groups, *order_by, F.col(TIE))
+        .withColumn(RANGE, F.spark_partition_id())
+        .checkpoint()
+    )
+    totals = ranged.groupBy(RANGE, *group_by).agg(
+        F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(f"_t_{c}") for c in sums]
     )
-    earlier = (Window.partitionBy(*group_by) if group_by else Window).orderBy(PID).rowsBetween(
+    earlier = (Window.partitionBy(*group_by) if group_by else Window).orderBy(RANGE).rowsBetween(
         Window.unboundedPreceding, -1
     )
     offsets = totals.select(
-        PID,
+        RANGE,
         *group_by,
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off_n"),
         *[F.sum(f"_t_{c}").over(earlier).alias(f"_off_{c}") for c in sums],
     )
-    joined = local.join(offsets, [PID, *group_by], "inner")
-    out_cols = [F.col(f.name) for f in df.schema.fields]
-    if position:
-        out_cols.append((F.col(LOCAL_POS) + F.col("_off_n")).alias(position))
-    for c in sums:
-        total = F.col(_local_name(c)) + F.coalesce(F.col(f"_off_{c}"), F.lit(0).cast(df.schema[c].dataType))
-        out_cols.append(total.cast(df.schema[c].dataType).alias(prefix + c))
-    return joined.select(*out_cols)
+    within = Window.partitionBy(RANGE, *group_by).orderBy(*order_by, TIE)
+    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = ranged.select(
+        "*",
+        F.row_number().over(within).cast("long").alias("_pos"),
+        *[F.sum(c).over(so_far).alias(f"_cum_{c}") for c in sums],
+    ).join(offsets, [RANGE, *group_by])
+    total = lambda c: F.when(
+        F.col(f"_cum_{c}").isNotNull() | F.col(f"_off_{c}").isNotNull(),
+        F.coalesce(f"_cum_{c}", F.lit(0)) + F.coalesce(f"_off_{c}", F.lit(0)),
+    )
+    return numbered.select(
+        *df.columns,
+        *([(F.col("_pos") + F.col("_off_n")).alias(position)] if position else []),
+        *[total(c).cast(df.schema[c].dataType).alias(prefix + c) for c in sums],
+    )
 
 
 def rank_all(df: DataFrame, order_by: Sequence[Column], rank: str = "rank", group_by: Sequence[str] = ()) -> DataFrame:

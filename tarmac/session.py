@@ -34,20 +34,18 @@ def build_session(master: str = "local[*]", app: str = "tarmac", shuffle_partiti
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, or the session's own checkpoint folder.
 
-    On a cluster this must be set by the deployment, since every executor has to reach it. Only a
-    local-mode session without the setting gets a fresh folder of its own.
+    On a cluster one of them must be set by the deployment, since every executor has to reach it. Only a
+    local-mode session without either gets a fresh folder.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_CONF, None)
+    if context.getCheckpointDir() is None:
+        if not configured and not context.master.startswith("local"):
             raise RuntimeError(f"{CHECKPOINT_CONF} must name a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="tarmac-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tarmac-"))
+    return (configured or context.getCheckpointDir()).rstrip("/")
 
 
 def output_root(spark: SparkSession) -> str:

@@ -34,7 +34,5 @@ def spark():
         scratch = tempfile.mkdtemp(prefix="tarmac-tests-")
         os.environ.setdefault("SPARK_LOCAL_DIRS", scratch)
     session = build_session("local[4]", "tarmac-tests", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tarmac-ckpt-"))
     yield session
     session.stop()
