@@ -40,7 +40,7 @@ def signatures(text: Column, chain: int = CHAIN) -> Column:
         F.lower(whole), F.lit(rf"(?<![^\x20\x09-\x0D])(?={common}{SPACE})(?=({common}{follow * chain}))"), F.lit(1)
     )
     hashed = F.transform(spans, lambda s: F.xxhash64(F.regexp_replace(s, rf"{SPACE}+({common}(?={SPACE}){SPACE}+)*", " ")))
-    words = F.transform(F.regexp_extract_all(F.lower(whole), F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0)), F.xxhash64)
+    words = F.transform(F.regexp_extract_all(F.lower(whole), F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0)), lambda w: F.xxhash64(w))
     found = F.when(F.size(spans) >= FEW, hashed).otherwise(F.concat(hashed, words))
     return F.when(F.rlike(whole, F.lit(r"[^\x20\x09-\x0D]")), F.array_sort(F.array_distinct(found))).otherwise(F.array(F.xxhash64(whole)))
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import bpe, mixing, quality, token_counts
+from tarmac.llm import bpe, language, mixing, quality, simhash, token_counts
 from tarmac.session import shared_root
 
 
@@ -32,6 +32,21 @@ def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, sf_dir: str, folds: int = 5) -> DataFrame:
+    """The predicted language of every document. One fold of documents is held out of the training."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds)) == 0
+    docs = documents(spark, sf_dir).select("doc_id", "text", "lang", F.coalesce(held_out, F.lit(True)).alias("held_out"))
+    network = language.fit_language_network(docs.where("not held_out"))
+    found = language.predicted_language(F.col("text"), network)
+    return docs.select("doc_id", "held_out", found.alias("found")).select("doc_id", "held_out", "found.*")
+
+
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document, and the smallest doc_id among its near duplicates."""
+    found = simhash.near_duplicates(documents(spark, sf_dir), shingle=4, most_bits=4)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
 def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of every document enter the mix of sources."""
     return mixing.mix_sources(documents(spark, sf_dir))
