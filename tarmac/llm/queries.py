@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import bpe, language, mixing, quality, simhash, token_counts
+from tarmac.llm import bpe, language, mixing, personal_data, quality, simhash, token_counts
 from tarmac.session import shared_root
 
 
@@ -47,6 +47,14 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The personal data in every document: counts of the standard formats, their digest, and all spans found."""
+    found = personal_data.find_personal_data(documents(spark, sf_dir))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("standard", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(listed("standard"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
 def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of every document enter the mix of sources."""
     return mixing.mix_sources(documents(spark, sf_dir))
