@@ -209,7 +209,8 @@ def encoded(text: Column, tokenizer_path: str) -> Column:
         offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*ids, np.empty(0, np.int32)])))
 
-    return encode_texts(text)
+    # Marked as not deterministic so that Spark encodes once where several columns use the ids.
+    return encode_texts.asNondeterministic()(text)
 
 
 def decoded(token_ids: Column, tokenizer_path: str) -> Column:
