@@ -23,6 +23,8 @@ COMMON_WORDS = (
 )
 CHAIN = 2
 FEW = 8
+#: Common words in a row that a chain may skip. Java's matcher recurses once for each.
+MOST_SKIPPED = 8
 SPACE = r"[\x20\x09-\x0D]"
 
 
@@ -33,13 +35,13 @@ def signatures(text: Column, chain: int = CHAIN) -> Column:
     signature too. A text without words has one signature, the hash of the whole text.
     """
     common = "(?:" + "|".join(sorted(set(COMMON_WORDS.split()))) + ")"
-    skipped = rf"(?:{SPACE}++{common}(?={SPACE}))*+"
+    skipped = rf"(?:{SPACE}++{common}(?={SPACE})){{0,{MOST_SKIPPED}}}+"
     follow = rf"{skipped}{SPACE}++[^\x20\x09-\x0D]++"
     whole = F.coalesce(text, F.lit(""))
     spans = F.regexp_extract_all(
         F.lower(whole), F.lit(rf"(?<![^\x20\x09-\x0D])(?={common}{SPACE})(?=({common}{follow * chain}))"), F.lit(1)
     )
-    hashed = F.transform(spans, lambda s: F.xxhash64(F.regexp_replace(s, rf"{SPACE}+({common}(?={SPACE}){SPACE}+)*", " ")))
+    hashed = F.transform(spans, lambda s: F.xxhash64(F.regexp_replace(s, rf"{SPACE}+({common}(?={SPACE}){SPACE}+){{0,{MOST_SKIPPED}}}", " ")))
     words = F.transform(F.regexp_extract_all(F.lower(whole), F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0)), lambda w: F.xxhash64(w))
     found = F.when(F.size(spans) >= FEW, hashed).otherwise(F.concat(hashed, words))
     return F.when(F.rlike(whole, F.lit(r"[^\x20\x09-\x0D]")), F.array_sort(F.array_distinct(found))).otherwise(F.array(F.xxhash64(whole)))

@@ -4,7 +4,7 @@ A tokenizer with a split pattern never merges across pre-tokens, so the tokens o
 pre-tokens. Each distinct pre-token of the corpus is counted once, by the tokenizer itself. Those counts are
 joined to the pre-token frequencies of every document and summed.
 
-A few pre-tokens occur in most documents. The counts of the most widespread ones, at most ``COMMON`` of at most
+A few pre-tokens make up most of any text. The counts of the most frequent ones, at most ``COMMON`` of at most
 ``SHORT`` characters, travel to every task and are summed there; only the frequencies of the others are shuffled.
 """
 
@@ -46,18 +46,15 @@ class PreTokens:
         self.pattern = regex.compile("(" + "|".join(map(regex.escape, added)) + ")") if added else None
         self.words = Memory(lambda word: tuple(PRE_TOKEN.findall(" " + word)))
 
-    def _plain(self, text: str) -> Iterator[str]:
+    def parts(self, text: str) -> tuple[list[str], list[str]]:
+        """Pre-tokens of ``text``, and words whose own pre-tokens, in ``words``, make up the rest."""
+        if any(x in text for x in self.added):
+            parts = self.pattern.split(text)
+            return list(chain.from_iterable([part] if part in self.added else PRE_TOKEN.findall(part) for part in parts)), []
         if LOOSE_BLANK.search(text):
-            return iter(PRE_TOKEN.findall(text))
+            return PRE_TOKEN.findall(text), []
         first, *rest = text.split(" ")
-        return chain(PRE_TOKEN.findall(first), chain.from_iterable(map(self.words.__getitem__, rest)))
-
-    def count(self, text: str) -> Counter:
-        """How often each pre-token occurs in ``text``."""
-        if not any(x in text for x in self.added):
-            return Counter(self._plain(text))
-        parts = self.pattern.split(text)
-        return Counter(chain.from_iterable([part] if part in self.added else self._plain(part) for part in parts))
+        return PRE_TOKEN.findall(first), rest
 
 
 @lru_cache(maxsize=2)
@@ -66,14 +63,19 @@ def pre_tokens(path: str) -> PreTokens:
 
 
 def piece_counts(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
-    """Every distinct pre-token of the corpus: ``piece``, the number ``n_docs`` of texts with it, its ``n_tokens``."""
+    """Every distinct pre-token of the corpus: ``piece``, how often it occurs (``n``), its ``n_tokens``."""
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = pre_tokens(tokenizer_path)
         for batch in batches:
-            seen: Counter = Counter()
+            seen, words = Counter(), Counter()
             for x in batch.column(0):
-                seen.update(split.count(x.as_py() or "").keys())
+                pieces, rest = split.parts(x.as_py() or "")
+                seen.update(pieces)
+                words.update(rest)
+            for word, n in words.items():
+                for piece in split.words[word]:
+                    seen[piece] += n
             yield pa.RecordBatch.from_pydict({"piece": pa.array(seen.keys(), pa.string()), "n": pa.array(seen.values(), pa.int64())})
 
     @F.arrow_udf("int")
@@ -81,7 +83,7 @@ def piece_counts(docs: DataFrame, tokenizer_path: str, text: str = "text") -> Da
         found = library_tokenizer(tokenizer_path).encode_batch_fast(batch.to_pylist(), add_special_tokens=False)
         return pa.array([len(x) for x in found], pa.int32())
 
-    distinct = docs.select(text).mapInArrow(pieces, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n_docs"))
+    distinct = docs.select(text).mapInArrow(pieces, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
     return distinct.withColumn("n_tokens", tokens("piece"))
 
 
@@ -96,17 +98,21 @@ def count_tokens(
     spark = docs.sparkSession
     shared_root(spark)
     counted = piece_counts(docs, tokenizer_path, text).checkpoint()
-    widespread = counted.where(F.length("piece") <= SHORT).orderBy(F.desc("n_docs"), "piece").limit(COMMON)
-    common = spark.sparkContext.broadcast({row.piece: row.n_tokens for row in widespread.collect()})
+    frequent = counted.where(F.length("piece") <= SHORT).orderBy(F.desc("n"), "piece").limit(COMMON)
+    common = spark.sparkContext.broadcast({row.piece: row.n_tokens for row in frequent.collect()})
 
     @F.arrow_udf("struct<known: bigint, others: array<struct<piece: string, n: int>>>")
     def frequencies(texts: pa.Array) -> pa.Array:
         split, tokens = pre_tokens(tokenizer_path), common.value
+        known_of = Memory(lambda word: sum(tokens.get(p, 0) for p in split.words[word]))
+        others_of = Memory(lambda word: tuple(p for p in split.words[word] if p not in tokens))
         known, others = [], []
         for x in texts:
-            found = split.count(x.as_py() or "")
-            known.append(sum(tokens[p] * n for p, n in found.items() if p in tokens))
-            others.append([{"piece": p, "n": n} for p, n in found.items() if p not in tokens])
+            pieces, rest = split.parts(x.as_py() or "")
+            known.append(sum(map(known_of.__getitem__, rest)) + sum(tokens.get(p, 0) for p in pieces))
+            rare = Counter(chain.from_iterable(map(others_of.__getitem__, rest)))
+            rare.update(p for p in pieces if p not in tokens)
+            others.append([{"piece": p, "n": n} for p, n in rare.items()])
         kind = pa.list_(pa.struct([("piece", pa.string()), ("n", pa.int32())]))
         return pa.StructArray.from_arrays([pa.array(known, pa.int64()), pa.array(others, kind)], ["known", "others"])
 
