@@ -10,10 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number with optional sign, fraction and exponent. Anything else (nan, inf, NA, '-', '12..0',
-# Java suffixes such as '1d') is not a number, even where a plain cast would accept it. The integer part
-# has at most 200 digits and the exponent at most two, so every match is finite as a DOUBLE and no
-# separate infinity test is needed.
-NUMBER_PATTERN = r"^[+-]?([0-9]{1,200}(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]{1,2})?$"
+# Java suffixes such as '1d') is not a number, even where a plain cast would accept it.
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 # Each parser below reads its input once and matches one pattern once: these expressions are copied
@@ -38,7 +36,8 @@ def upper_code(c) -> Column:
 def finite_double(c) -> Column:
     """The trimmed text as a DOUBLE when it is a finite number, else null."""
     t = F.trim(_col(c))
-    return F.when(t.rlike(NUMBER_PATTERN), t.cast("double"))
+    infinite = F.lit(float("inf"))
+    return F.when(t.rlike(NUMBER_PATTERN), F.nullif(F.nullif(t.cast("double"), infinite), -infinite))
 
 
 def integer(c) -> Column:
@@ -49,8 +48,7 @@ def integer(c) -> Column:
 
 def cancelled_flag(c) -> Column:
     """True for a finite flag other than 0, false for 0, null when missing or unparsable."""
-    t = F.trim(_col(c))
-    return F.when(t.rlike(NUMBER_PATTERN), t.cast("double") != 0)
+    return finite_double(c) != 0
 
 
 def not_cancelled(c) -> Column:

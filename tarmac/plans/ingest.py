@@ -39,7 +39,7 @@ def load_flight_lines(lines: DataFrame, file_keys: list[str], table: str, quaran
     # Two passes over the input (quarantine, then flights) rather than caching it: a scan is cheap next
     # to holding the whole input in executor memory.
     bound = csv_text.bind_fields(lines, file_keys)
-    short = bound.where(csv_text.is_short(bound)).select(*file_keys, "line_no", "_n", "_header_n")
+    short = bound.where(csv_text.is_short(bound)).select(*file_keys, "line_no", "line", "_n", "_header_n")
     short.write.mode("overwrite").parquet(quarantine)
     flights = csv_text.typed_from_bound(bound.where(~csv_text.is_short(bound)), file_keys)
     write_partitioned(flights, table, ["year", "month"])

@@ -37,7 +37,7 @@ RAW_FIELDS = [
 ]
 
 # One CSV field after its separating comma: a quoted run with doubled quotes inside, or bare text.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 
 
 def csv_split(line) -> Column:
@@ -70,18 +70,23 @@ def layouts(lines: DataFrame, file_keys: Sequence[str], names: Sequence[str]) ->
 
 
 def bind_fields(lines: DataFrame, file_keys: Sequence[str], names: Sequence[str] = RAW_FIELDS) -> DataFrame:
-    """One row per non-empty data line: file keys, ``line_no``, ``_n`` (its field count), ``_header_n``,
-    and each of ``names`` as unquoted text, null when empty or missing from a short line."""
+    """One row per non-empty data line: file keys, ``line_no``, ``line``, ``_n`` (its field count),
+    ``_header_n``, and each of ``names`` as unquoted text, null when empty or missing from a short line.
+
+    A data line whose file has no header among ``lines`` can't be bound; it raises an error.
+    """
     data = _line_text(lines.where(F.col("line_no") > 1)).where(F.col("_text") != "")
-    data = data.select(*file_keys, "line_no", csv_split("_text").alias("_f"))
-    bound = data.join(layouts(lines, file_keys, names), list(file_keys), "inner")
+    data = data.select(*file_keys, "line_no", "line", csv_split("_text").alias("_f"))
+    bound = data.join(layouts(lines, file_keys, names), list(file_keys), "left")
+    headless = F.raise_error(F.concat(F.lit("no header line for file "), F.concat_ws(" ", *file_keys)))
+    line_no = F.when(F.col("_header_n").isNull(), headless.cast("bigint")).otherwise(F.col("line_no")).alias("line_no")
 
     def field(n: str) -> Column:
         raw = F.get(F.col("_f"), F.col(f"_at_{n}") - 1)
         text = csv_unquote(raw)
         return F.when(text != "", text).alias(n)
 
-    return bound.select(*file_keys, "line_no", F.size("_f").alias("_n"), "_header_n", *[field(n) for n in names])
+    return bound.select(*file_keys, line_no, "line", F.size("_f").alias("_n"), "_header_n", *[field(n) for n in names])
 
 
 def scan_raw(lines: DataFrame, file_key: str = "file_name") -> DataFrame:
@@ -106,6 +111,11 @@ def typed_from_bound(bound: DataFrame, file_keys: Sequence[str]) -> DataFrame:
     )
 
 
+def landed_name(path: str) -> Column:
+    """A file's name below its landing folder: the year's folder, if there is one, and the file."""
+    return F.regexp_extract(path, r"(?:[0-9]{4}/)?[^/]+$", 0)
+
+
 def read_csv_files(spark: SparkSession, location: str, year: int | None = None) -> DataFrame:
     """Numbered lines ``(source_file, line_no, line)`` of every CSV file under ``location``.
 
@@ -122,5 +132,5 @@ def read_csv_files(spark: SparkSession, location: str, year: int | None = None)
     )
     text = F.decode(F.col("content"), "UTF-8")
     return files.select(
-        F.col("path").alias("source_file"), F.posexplode(F.split(text, "\n", -1)).alias("pos", "line")
+        landed_name("path").alias("source_file"), F.posexplode(F.split(text, "\n", -1)).alias("pos", "line")
     ).select("source_file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")

@@ -79,12 +79,15 @@ def read_messages(spark: SparkSession, path: str) -> DataFrame:
 
 
 def kafka_options(brokers: str, topics: list[str], starting: str = "earliest") -> dict[str, str]:
-    """Reader options for every partition of ``topics`` from the earliest (or given) offsets."""
+    """Reader options for every partition of ``topics`` from the earliest (or given) offsets.
+
+    Offsets that the brokers no longer hold stop the stream instead of being skipped.
+    """
     return {
         "kafka.bootstrap.servers": brokers,
         "subscribe": ",".join(topics),
         "startingOffsets": starting,
-        "failOnDataLoss": "false",
+        "failOnDataLoss": "true",
     }
 
 

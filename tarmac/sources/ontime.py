@@ -117,11 +117,9 @@ def read_ontime(spark: SparkSession, path: str) -> DataFrame:
 def in_year_files(raw: DataFrame, year: int, file_col: str = "source_file") -> DataFrame:
     """Rows reported in files of ``year``, chosen by the file name (``YYYY/ontime_YYYY_MM_NNN.csv``).
 
-    The prefix test is pushed to the Parquet scan, so row groups of other years are skipped; the name
-    test keeps the choice exact.
+    Any folders before the file name are allowed, so relative names, bare names and full paths all match.
     """
-    c = F.col(file_col)
-    return raw.where(c.startswith(f"{year}/") & c.rlike(rf"(^|/)ontime_{year}_[0-9]+"))
+    return raw.where(F.col(file_col).rlike(rf"(^|/)ontime_{year}_[0-9]+"))
 
 
 def clean_flights(raw: DataFrame) -> DataFrame:

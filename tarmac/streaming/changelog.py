@@ -10,7 +10,7 @@ are partition folders, so the version filter prunes whole folders.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,14 +31,17 @@ class ChangeLog:
         root = jvm.org.apache.hadoop.fs.Path(self.path)
         return root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
-    def _versions(self, spark: SparkSession, folder: str) -> list[int]:
+    def _finished(self, spark: SparkSession, folder: str, after: int = -1) -> Iterator[int]:
+        """Versions above ``after`` whose write has finished, newest first. Each is looked at only when asked for."""
         fs, jvm = self._fs(spark)
         where = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{folder}")
-        if not fs.exists(where):
-            return []
-        names = [s.getPath().getName() for s in fs.listStatus(where) if s.isDirectory()]
-        done = [n for n in names if n.startswith(f"{VERSION}=") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.path}/{folder}/{n}/_SUCCESS"))]
-        return sorted(int(n.split("=", 1)[1]) for n in done)
+        names = [s.getPath().getName() for s in fs.listStatus(where)] if fs.exists(where) else []
+        versions = sorted((int(n.split("=", 1)[1]) for n in names if n.startswith(f"{VERSION}=")), reverse=True)
+        for version in versions:
+            if version <= after:
+                break
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.path}/{folder}/{VERSION}={version}/_SUCCESS")):
+                yield version
 
     def append(self, changes: DataFrame, batch_id: int) -> None:
         """Records the changed rows of micro-batch ``batch_id``."""
@@ -50,15 +53,15 @@ class ChangeLog:
     def _log(self, like: DataFrame) -> DataFrame | None:
         spark = like.sparkSession
         schema = T.StructType([*like.schema.fields, T.StructField(VERSION, T.LongType())])
-        snapshots = self._versions(spark, "snapshots")
-        base_version = snapshots[-1] if snapshots else -1
+        base_version = next(self._finished(spark, "snapshots"), -1)
         parts = []
-        if snapshots:
+        if base_version >= 0:
             base = spark.read.schema(like.schema).parquet(f"{self.path}/snapshots/{VERSION}={base_version}")
             parts.append(base.withColumn(VERSION, F.lit(base_version).cast("bigint")))
-        if self._versions(spark, "changes"):
-            changes = spark.read.schema(schema).parquet(f"{self.path}/changes")
-            parts.append(changes.where(F.col(VERSION) > base_version).select(*like.columns, VERSION))
+        finished = [f"{self.path}/changes/{VERSION}={v}" for v in self._finished(spark, "changes", base_version)]
+        if finished:
+            changes = spark.read.schema(schema).option("basePath", f"{self.path}/changes").parquet(*finished)
+            parts.append(changes.select(*like.columns, VERSION))
         if not parts:
             return None
         log = parts[0]

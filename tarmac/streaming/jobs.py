@@ -320,32 +320,25 @@ def read_itineraries(spark, out: str) -> DataFrame:
 
 
 def start_word_count(
-    messages: DataFrame, out: str, checkpoint: str, seconds: int = 2, trigger: dict | None = None, compact_every: int = 20
+    messages: DataFrame, out: str, checkpoint: str, seconds: int = 2, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Token counts per ``seconds``-long interval of ``produced_at``, kept in the table at ``out``.
+    """Token counts per ``seconds``-long interval of ``produced_at``, kept at ``out``.
 
-    The counts are an event-time windowed aggregate with a one-hour watermark, so a message stamped late
-    still lands in its own interval and a closed interval's state is dropped.
+    Every micro-batch appends its own counts, whatever intervals its messages belong to; ``read_word_counts``
+    adds them up. So messages may arrive in any order and however late, and the stream holds no state.
     """
-    words = (
-        messages.where(F.col("value").isNotNull())
-        .withWatermark("produced_at", "1 hour")
-        .select(F.window("produced_at", f"{seconds} seconds").alias("w"), F.explode(F.split("value", " ", -1)).alias("word"))
-    )
-    counts = words.groupBy("w", "word").agg(F.count(F.lit(1)).alias("n"))
-
-    log = ChangeLog(out, ["batch_start", "word"], compact_every=compact_every)
+    from tarmac.streaming.batches import word_counts
 
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        log.append(changed.select(F.col("w.start").alias("batch_start"), "word", "n"), batch_id)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        word_counts(batch, seconds).write.mode("overwrite").parquet(batch_folder(out, batch_id))
 
-    return _start(counts, handle, checkpoint, trigger, mode="update")
+    return _start(messages, handle, checkpoint, trigger)
 
 
 def read_word_counts(spark, out: str) -> DataFrame:
-    """The counts a ``start_word_count`` stream maintains at ``out``."""
-    like = spark.createDataFrame([], "batch_start TIMESTAMP, word STRING, n BIGINT")
-    return ChangeLog(out, ["batch_start", "word"]).read(like)
+    """The counts that a ``start_word_count`` stream has written to ``out``, per interval and word."""
+    parts = spark.read.schema("batch_start TIMESTAMP, word STRING, n BIGINT").option("recursiveFileLookup", "true").parquet(out)
+    return parts.groupBy("batch_start", "word").agg(F.sum("n").alias("n"))
 
 
 def start_microbatch_connections(messages: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -353,7 +346,7 @@ def start_microbatch_connections(messages: DataFrame, out: str, checkpoint: str,
     from tarmac.streaming.batches import connections_within
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        legs = batch.withColumn("batch_start", F.lit(batch_id).cast("bigint"))
+        legs = decode_records(batch.where(F.col("topic") == FILTERED_TOPIC)).withColumn("batch_start", F.lit(batch_id).cast("bigint"))
         connections_within(legs, "batch_start").write.mode("overwrite").parquet(batch_folder(out, batch_id))
 
     return _start(messages, handle, checkpoint, trigger)

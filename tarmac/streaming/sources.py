@@ -4,20 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarmac.sources.csv_text import landed_name
 from tarmac.sources.feed import kafka_messages
 
+BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """The saved table ``data_dir/name.parquet`` read as a file stream.
 
-    The schema comes from the file footer; the stream picks up that file (and only that file) in the
-    folder, so a replay of a saved table runs through exactly the same streaming plan as live data.
+    The table may be one file or a folder of part files. A replay runs through exactly the same streaming
+    plan as live data.
     """
     schema = spark.read.parquet(f"{data_dir}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(data_dir)
+    # Spark takes a plain stream path for a folder; a pattern may also match a single file.
+    return reader.parquet(f"{data_dir}/{name}.parque[t]")
 
 
 def landed_files(spark: SparkSession, landing: str, schema, pattern: str = "*.parquet", max_files: int = 1) -> DataFrame:
@@ -40,14 +44,15 @@ def landed_csv_files(spark: SparkSession, landing: str, pattern: str = "*.csv",
     from pyspark.sql import functions as F
 
     files = (
-        spark.readStream.format("binaryFile")
+        spark.readStream.format("binaryFile").schema(BINARY_FILE)
+        .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", pattern)
         .option("maxFilesPerTrigger", max_files)
         .load(landing)
     )
     text = F.decode(F.col("content"), "UTF-8")
     return files.select(
-        F.regexp_replace(F.col("path"), r"^.*/", "").alias("source_file"),
+        landed_name("path").alias("source_file"),
         F.posexplode(F.split(text, "\n", -1)).alias("pos", "line"),
     ).select("source_file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
 
