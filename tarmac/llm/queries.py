@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import bpe, language, mixing, personal_data, quality, simhash, token_counts
+from tarmac.llm import bpe, language, mixing, personal_data, quality, repeats, simhash, token_counts
 from tarmac.session import shared_root
 
 
@@ -55,6 +55,16 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(listed("standard"), 256).alias("base_sha256"), listed("spans").alias("spans"))
 
 
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What stays of every document once passages that occur earlier are removed, as sizes and a digest."""
+    done = repeats.without_repeats(documents(spark, sf_dir))
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return done.select(
+        "doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of every document enter the mix of sources."""
     return mixing.mix_sources(documents(spark, sf_dir))
