@@ -118,8 +118,10 @@ def in_year_files(raw: DataFrame, year: int, file_col: str = "source_file") -> D
     """Rows reported in files of ``year``, chosen by the file name (``YYYY/ontime_YYYY_MM_NNN.csv``).
 
     Any folders before the file name are allowed, so relative names, bare names and full paths all match.
+    The plain text test is pushed to the scan; the pattern keeps the choice exact.
     """
-    return raw.where(F.col(file_col).rlike(rf"(^|/)ontime_{year}_[0-9]+"))
+    name = F.col(file_col)
+    return raw.where(name.contains(f"ontime_{year}_") & name.rlike(rf"(^|/)ontime_{year}_[0-9]+"))
 
 
 def clean_flights(raw: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ def test_scan_reads_only_needed_columns(spark, data_root):
 
 def test_year_files_filter_reaches_the_scan(spark, data_root):
     plan = explain(clean_flights(in_year_files(raw(spark, data_root), 2008)))
-    assert "StringStartsWith(source_file,2008/)" in plan
+    assert "StringContains(source_file,ontime_2008_)" in plan
 
 
 def test_aggregates_combine_before_the_shuffle(spark, data_root):
