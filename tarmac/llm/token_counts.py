@@ -11,7 +11,7 @@ A few pre-tokens make up most of any text. The counts of the most frequent ones,
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tarmac.llm.bpe import LOOSE_BLANK, PRE_TOKEN, Memory
+from tarmac.llm.bpe import LOOSE_BLANK, PRE_TOKEN
 from tarmac.session import shared_root
 
 COMMON = 100_000
@@ -41,20 +41,30 @@ class PreTokens:
     """Splits texts as a byte-level tokenizer does; strings of its added tokens are pieces of their own."""
 
     def __init__(self, tokenizer: Tokenizer):
-        added = sorted((t.content for t in tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
-        self.added = added
-        self.pattern = regex.compile("(" + "|".join(map(regex.escape, added)) + ")") if added else None
-        self.words = Memory(lambda word: tuple(PRE_TOKEN.findall(" " + word)))
+        self.added = sorted((t.content for t in tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.pattern = regex.compile("(" + "|".join(map(regex.escape, self.added)) + ")") if self.added else None
 
-    def parts(self, text: str) -> tuple[list[str], list[str]]:
-        """Pre-tokens of ``text``, and words whose own pre-tokens, in ``words``, make up the rest."""
+    def split(self, text: str) -> list[str]:
+        """The pre-tokens of ``text`` in order."""
         if any(x in text for x in self.added):
             parts = self.pattern.split(text)
-            return list(chain.from_iterable([part] if part in self.added else PRE_TOKEN.findall(part) for part in parts)), []
-        if LOOSE_BLANK.search(text):
-            return PRE_TOKEN.findall(text), []
-        first, *rest = text.split(" ")
-        return PRE_TOKEN.findall(first), rest
+            return list(chain.from_iterable([part] if part in self.added else PRE_TOKEN.findall(part) for part in parts))
+        return PRE_TOKEN.findall(text)
+
+    def count(self, texts: Iterable[str]) -> Counter:
+        """How often each pre-token occurs in ``texts``. Words between single blanks are split once each."""
+        pieces, words = Counter(), Counter()
+        for text in texts:
+            if LOOSE_BLANK.search(text) or any(x in text for x in self.added):
+                pieces.update(self.split(text))
+            else:
+                first, *rest = text.split(" ")
+                pieces.update(PRE_TOKEN.findall(first))
+                words.update(rest)
+        for word, n in words.items():
+            for piece in PRE_TOKEN.findall(" " + word):
+                pieces[piece] += n
+        return pieces
 
 
 @lru_cache(maxsize=2)
@@ -68,14 +78,7 @@ def piece_counts(docs: DataFrame, tokenizer_path: str, text: str = "text") -> Da
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = pre_tokens(tokenizer_path)
         for batch in batches:
-            seen, words = Counter(), Counter()
-            for x in batch.column(0):
-                pieces, rest = split.parts(x.as_py() or "")
-                seen.update(pieces)
-                words.update(rest)
-            for word, n in words.items():
-                for piece in split.words[word]:
-                    seen[piece] += n
+            seen = split.count(x.as_py() or "" for x in batch.column(0))
             yield pa.RecordBatch.from_pydict({"piece": pa.array(seen.keys(), pa.string()), "n": pa.array(seen.values(), pa.int64())})
 
     @F.arrow_udf("int")
@@ -104,14 +107,12 @@ def count_tokens(
     @F.arrow_udf("struct<known: bigint, others: array<struct<piece: string, n: int>>>")
     def frequencies(texts: pa.Array) -> pa.Array:
         split, tokens = pre_tokens(tokenizer_path), common.value
-        known_of = Memory(lambda word: sum(tokens.get(p, 0) for p in split.words[word]))
-        others_of = Memory(lambda word: tuple(p for p in split.words[word] if p not in tokens))
         known, others = [], []
         for x in texts:
-            pieces, rest = split.parts(x.as_py() or "")
-            known.append(sum(map(known_of.__getitem__, rest)) + sum(tokens.get(p, 0) for p in pieces))
-            rare = Counter(chain.from_iterable(map(others_of.__getitem__, rest)))
-            rare.update(p for p in pieces if p not in tokens)
+            pieces = split.split(x.as_py() or "")
+            found = list(map(tokens.get, pieces))
+            known.append(sum(filter(None, found)))
+            rare = Counter(p for p, n in zip(pieces, found) if n is None) if None in found else {}
             others.append([{"piece": p, "n": n} for p, n in rare.items()])
         kind = pa.list_(pa.struct([("piece", pa.string()), ("n", pa.int32())]))
         return pa.StructArray.from_arrays([pa.array(known, pa.int64()), pa.array(others, kind)], ["known", "others"])
