@@ -90,6 +90,22 @@ def piece_counts(docs: DataFrame, tokenizer_path: str, text: str = "text") -> Da
     return distinct.withColumn("n_tokens", tokens("piece"))
 
 
+def frequent_pieces(counted: DataFrame) -> DataFrame:
+    """The most frequent of the pieces of at most ``SHORT`` characters: all above one frequency, at most ``COMMON``.
+
+    The frequency is found from the number of pieces in each eighth of a power of two, a few hundred rows at most.
+    """
+    level = F.floor(8 * F.log2("n"))
+    short = counted.where(F.length("piece") <= SHORT)
+    total, lowest = 0, None
+    for row in short.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        total += row["count"]
+        if total > COMMON:
+            break
+        lowest = row["level"]
+    return short.where(level >= lowest) if lowest is not None else short.limit(0)
+
+
 def count_tokens(
     docs: DataFrame, tokenizer_path: str, keep: Sequence[str] = ("doc_id",), text: str = "text"
 ) -> DataFrame:
@@ -101,8 +117,7 @@ def count_tokens(
     spark = docs.sparkSession
     shared_root(spark)
     counted = piece_counts(docs, tokenizer_path, text).checkpoint()
-    frequent = counted.where(F.length("piece") <= SHORT).orderBy(F.desc("n"), "piece").limit(COMMON)
-    common = spark.sparkContext.broadcast({row.piece: row.n_tokens for row in frequent.collect()})
+    common = spark.sparkContext.broadcast({row.piece: row.n_tokens for row in frequent_pieces(counted).collect()})
 
     @F.arrow_udf("struct<known: bigint, others: array<struct<piece: string, n: int>>>")
     def frequencies(texts: pa.Array) -> pa.Array:
@@ -121,11 +136,14 @@ def count_tokens(
     rows = docs.select(F.monotonically_increasing_id().alias("_row"), *kept, frequencies(text).alias("_f"))
     # The sum over common pre-tokens travels as a piece of its own that needs no partner, dealt out by row.
     own = F.struct(F.concat(F.lit("\0"), F.col("_row").cast("string")).alias("piece"), F.lit(None).cast("int").alias("n"))
-    pieces = rows.select("_row", *[f"_keep{i}" for i in range(len(keep))], F.col("_f.known").alias("_known"), F.inline(F.array_append("_f.others", own)))
+    # Only that piece carries the kept columns.
+    pieces = rows.select("*", F.inline(F.array_append("_f.others", own)))
+    once = {f"_keep{i}": F.col(f"_keep{i}") for i in range(len(keep))} | {"_known": F.col("_f.known")}
+    pieces = pieces.select("_row", "piece", "n", *[F.when(F.col("n").isNull(), x).alias(c) for c, x in once.items()])
     joined = pieces.join(counted.select("piece", "n_tokens"), "piece", "left")
-    total = F.sum(F.when(F.col("n").isNull(), F.col("_known")).otherwise(F.col("n") * F.col("n_tokens")))
+    total = F.sum(F.coalesce("_known", F.col("n") * F.col("n_tokens")))
     return (
         joined.groupBy("_row")
-        .agg(*[F.first(f"_keep{i}").alias(c) for i, c in enumerate(keep)], total.alias("n_tokens"))
+        .agg(*[F.first(f"_keep{i}", ignorenulls=True).alias(c) for i, c in enumerate(keep)], total.alias("n_tokens"))
         .drop("_row")
     )
