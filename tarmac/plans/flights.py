@@ -184,31 +184,37 @@ def itinerary_store_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- lookups on stored tables
+#
+# ``saved`` is a table that an earlier job stored, such as ``latest_location(spark, "origin_carrier_leaderboard")``.
+# Without it the table is built from the flights first.
 
 
-def lookup_origin_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_origin_carriers(spark: SparkSession, data_dir: str, saved: str | None = None) -> DataFrame:
     """Stored carrier leaderboard rows of the requested origins, reading only their buckets."""
     board = delays.top_carriers_by_origin(_flights(spark, data_dir))
-    path = fresh_location(spark, "origin_carrier_leaderboard")
-    store_origin_carriers(board, path)
+    path = saved or fresh_location(spark, "origin_carrier_leaderboard")
+    if not saved:
+        store_origin_carriers(board, path)
     wanted = req.requested_origins(_watch_requests(spark, data_dir))
     return lookup_keyed(board, path, wanted, ["origin"], ["origin"])
 
 
-def lookup_origin_dests(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_origin_dests(spark: SparkSession, data_dir: str, saved: str | None = None) -> DataFrame:
     """Stored destination leaderboard rows of the requested origins, reading only their buckets."""
     board = delays.top_dests_by_origin(_flights(spark, data_dir))
-    path = fresh_location(spark, "origin_dest_leaderboard")
-    write_keyed(board, path, ["origin"], ["rank"])
+    path = saved or fresh_location(spark, "origin_dest_leaderboard")
+    if not saved:
+        write_keyed(board, path, ["origin"], ["rank"])
     wanted = req.requested_origins(_watch_requests(spark, data_dir))
     return lookup_keyed(board, path, wanted, ["origin"], ["origin"])
 
 
-def lookup_route_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_route_means(spark: SparkSession, data_dir: str, saved: str | None = None) -> DataFrame:
     """Stored route means of the requested directed routes, reading only their buckets."""
     means = delays.route_mean_delay(_flights(spark, data_dir))
-    path = fresh_location(spark, "route_mean_arrival_delay")
-    write_keyed(means, path, ["origin"], ["dest"])
+    path = saved or fresh_location(spark, "route_mean_arrival_delay")
+    if not saved:
+        write_keyed(means, path, ["origin"], ["dest"])
     wanted = req.requested_routes(_watch_requests(spark, data_dir))
     return lookup_keyed(means, path, wanted, ["origin", "dest"], ["origin"])
 
@@ -233,11 +239,12 @@ def unpack_legs(trips: DataFrame) -> DataFrame:
     )
 
 
-def lookup_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_itineraries(spark: SparkSession, data_dir: str, saved: str | None = None) -> DataFrame:
     """Stored best 2008 trips for the requested (X-Y-Z, start date), one row per leg."""
     trips = itineraries.best_itineraries(_flights(spark, data_dir, 2008))
-    path = fresh_location(spark, "best_itineraries_2008")
-    store_itineraries(trips, path)
+    path = saved or fresh_location(spark, "best_itineraries_2008")
+    if not saved:
+        store_itineraries(trips, path)
     wanted = req.requested_trips(_watch_requests(spark, data_dir))
     found = lookup_keyed(trips, path, wanted, ["start_date", "origin", "via", "dest"], ["start_date"], MONTHLY)
     return unpack_legs(found)
@@ -261,7 +268,7 @@ def stale_leaderboard_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def prune_stale_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored 2007 leaderboard without its stale members, saved to a new location."""
     old, new = _carrier_boards(spark, data_dir)
-    stored = store_origin_carriers(old, fresh_location(spark, "origin_carrier_leaderboard"))
+    stored = store_origin_carriers(old, fresh_location(spark, "origin_carrier_leaderboard_2007"))
     stale = tables.stale_members(stored, new, ["origin"], ["carrier"])
     pruned = tables.delete_keys(stored, stale, ["origin", "carrier"])
     return store_origin_carriers(pruned, fresh_location(spark, "prune_stale_members"))
@@ -294,6 +301,6 @@ def upsert_route_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored 2007 route means upserted with the 2008 means, written to a new location."""
     old = delays.route_mean_delay(_flights(spark, data_dir, 2007))
     changes = delays.route_mean_delay(_flights(spark, data_dir, 2008))
-    stored = write_keyed(old, fresh_location(spark, "route_mean_arrival_delay"), ["origin"], ["dest"])
+    stored = write_keyed(old, fresh_location(spark, "route_mean_arrival_delay_2007"), ["origin"], ["dest"])
     merged = tables.upsert(stored, changes, ["origin", "dest"])
     return write_keyed(merged, fresh_location(spark, "upsert_route_means"), ["origin"], ["dest"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -58,5 +59,21 @@ def output_root(spark: SparkSession) -> str:
 
 
 def fresh_location(spark: SparkSession, name: str) -> str:
-    """A new, unused folder for one run of job ``name``."""
-    return f"{output_root(spark)}/{name}/{uuid.uuid4().hex}"
+    """A new, unused folder for one run of job ``name``. Later runs have later names."""
+    return f"{output_root(spark)}/{name}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_location(spark: SparkSession, name: str) -> str:
+    """The table that the latest finished run of job ``name`` saved.
+
+    A rerun saves to a folder of its own and replaces the earlier result once it has finished, so readers
+    never see half a table. Raises ``FileNotFoundError`` if no run has finished.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    root = path(f"{output_root(spark)}/{name}")
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    runs = sorted((x.getPath().toString() for x in files.listStatus(root)), reverse=True) if files.exists(root) else []
+    for run in runs:
+        if files.exists(path(f"{run}/_SUCCESS")):
+            return run
+    raise FileNotFoundError(f"no finished run of {name} under {root}")

@@ -34,10 +34,6 @@ def bucket_of(cols: Sequence[str], buckets: int | str = KEY_BUCKETS) -> Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("bigint")
 
 
-def _partitions(buckets: int | str) -> int | None:
-    return buckets if isinstance(buckets, int) else None
-
-
 def write_text_ranking(df: DataFrame, path: str, order_by: Sequence[Column | str]) -> DataFrame:
     """Saves a ranking as CSV text with a header, in rank order across the part files, and returns the
     saved rows read back with the same schema."""
@@ -52,10 +48,9 @@ def _with_bucket(df: DataFrame, bucket_by: Sequence[str], buckets: int | str) ->
 def _write_buckets(
     rows: DataFrame, path: str, bucket_by: Sequence[str], sort_by: Sequence[str], buckets: int | str, dynamic: bool
 ) -> None:
-    n = _partitions(buckets)
-    if n:
-        # One writer task per hash bucket: one file per bucket folder.
-        shuffled = rows.repartition(n, F.col(BUCKET))
+    if isinstance(buckets, int):
+        # One writer per bucket while buckets are small; adaptive execution gives a large one more writers.
+        shuffled = rows.hint("rebalance", F.col(BUCKET))
     else:
         # A busy month or hour is spread over several writer tasks by key, each adding its own file.
         shuffled = rows.repartition(F.col(BUCKET), *[F.col(c) for c in bucket_by])

@@ -40,8 +40,6 @@ def _members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for path, content in zip(pdf["path"], pdf["content"]):
             with zipfile.ZipFile(io.BytesIO(content)) as zf:
                 for info in zf.infolist():
-                    if info.is_dir():
-                        continue
                     csv = _is_csv(info.filename)
                     n = _count_lines(zf.read(info)) if csv else None
                     out.append((path, info.filename, info.file_size, csv, n))
@@ -74,7 +72,7 @@ def _lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def archive_members(archives: DataFrame) -> DataFrame:
-    """One row per member of every archive: name, uncompressed size, whether it is CSV data and, for
+    """One row per member of every archive, folders included: name, uncompressed size, whether it is CSV data and, for
     CSV members, its number of lines."""
     return archives.select("path", "content").mapInPandas(_members, MEMBER_SCHEMA)
 

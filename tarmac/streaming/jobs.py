@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tarmac.functions.parse import finite_double, not_cancelled
 from tarmac.operators.delays import flown
 from tarmac.operators.itineraries import NOON, join_best_legs, usable_legs
+from tarmac.operators.joins import broadcast_if_small
 from tarmac.operators.ranking import top_k, top_k_per_group
 from tarmac.sources import csv_text
 from tarmac.sources.feed import ALL_TOPIC, FILTERED_TOPIC, decode_records, quarantined
@@ -163,11 +164,22 @@ def start_top_carriers(messages: DataFrame, out: str, checkpoint: str, k: int =
     return _start(carrier_delay_sums(messages), handle, checkpoint, trigger, mode="complete")
 
 
-def member_delay_sums(messages: DataFrame, group: str, member: str, measure: str) -> DataFrame:
-    """Running sum and count of ``measure`` per (group, member) over not-cancelled records."""
+def watched(rows: DataFrame, watchlist: DataFrame | None, *keys: str) -> DataFrame:
+    """The rows whose ``keys`` are on the watchlist; all rows without one."""
+    if watchlist is None:
+        return rows
+    return rows.join(broadcast_if_small(watchlist.select(*keys).distinct()), list(keys), "left_semi")
+
+
+def member_delay_sums(
+    messages: DataFrame, group: str, member: str, measure: str, watchlist: DataFrame | None = None
+) -> DataFrame:
+    """Running sum and count of ``measure`` per (group, member) over not-cancelled records.
+
+    With a watchlist only its groups are kept, before anything is summed or stored."""
     records = flown(decode_records(messages.where(F.col("topic") == FILTERED_TOPIC), keep=()))
     usable = records.where(F.col(measure).isNotNull() & F.col(group).isNotNull() & F.col(member).isNotNull())
-    return usable.groupBy(group, member).agg(F.sum(measure).alias("total_delay"), F.count(F.lit(1)).alias("n_flights"))
+    return watched(usable, watchlist, group).groupBy(group, member).agg(F.sum(measure).alias("total_delay"), F.count(F.lit(1)).alias("n_flights"))
 
 
 BOARD_SCHEMA = "origin STRING, {member} STRING, mean_delay DOUBLE, rank BIGINT"
@@ -182,8 +194,10 @@ def start_leaderboard(
     k: int = 10,
     trigger: dict | None = None,
     compact_every: int = 20,
+    watchlist: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Keep a per-origin top ``k`` of ``member`` by mean departure delay at ``out/board``.
+    """Keep a per-origin top ``k`` of ``member`` by mean departure delay at ``out/board``, for all origins or
+    those in the ``origin`` column of ``watchlist``.
 
     State holds every member's sum and count. Each batch receives the members whose sums changed and
     appends them to the member-stats log, re-ranks only the origins it touched from their full member
@@ -201,7 +215,7 @@ def start_leaderboard(
         board = top_k_per_group(means, ["origin"], [F.col("mean_delay").asc(), F.col(member).asc()], k)
         board_log.append(board.select("origin", member, "mean_delay", "rank"), batch_id)
 
-    sums = member_delay_sums(messages, "origin", member, "dep_delay")
+    sums = member_delay_sums(messages, "origin", member, "dep_delay", watchlist)
     return _start(sums, handle, checkpoint, trigger, mode="update")
 
 
@@ -215,11 +229,7 @@ def route_delay_sums(messages: DataFrame, watchlist: DataFrame | None = None) ->
     """Running sum and count of arrival delay per directed route; a watchlist is applied first."""
     records = flown(decode_records(messages.where(F.col("topic") == FILTERED_TOPIC), keep=()))
     usable = records.where(F.col("arr_delay").isNotNull() & F.col("origin").isNotNull() & F.col("dest").isNotNull())
-    if watchlist is not None:
-        from tarmac.operators.joins import broadcast_if_small
-
-        usable = usable.join(broadcast_if_small(watchlist.select("origin", "dest").distinct()), ["origin", "dest"], "left_semi")
-    return usable.groupBy("origin", "dest").agg(F.sum("arr_delay").alias("total_delay"), F.count(F.lit(1)).alias("n_flights"))
+    return watched(usable, watchlist, "origin", "dest").groupBy("origin", "dest").agg(F.sum("arr_delay").alias("total_delay"), F.count(F.lit(1)).alias("n_flights"))
 
 
 ROUTE_MEANS_SCHEMA = "origin STRING, dest STRING, n_flights BIGINT, mean_delay DOUBLE"
@@ -249,10 +259,16 @@ def read_route_means(spark, out: str) -> DataFrame:
     return ChangeLog(out, ["origin", "dest"]).read(spark.createDataFrame([], ROUTE_MEANS_SCHEMA))
 
 
-def best_leg_state(messages: DataFrame) -> DataFrame:
-    """Running best leg per (flight_date, origin, dest, half) from the not-cancelled topic."""
+def best_leg_state(messages: DataFrame, watchlist: DataFrame | None = None) -> DataFrame:
+    """Running best leg per (flight_date, origin, dest, half) from the not-cancelled topic.
+
+    With a watchlist of trips (``origin``, ``via``, ``dest``) only legs on their routes are kept."""
     records = decode_records(messages.where(F.col("topic") == FILTERED_TOPIC), keep=())
     legs = usable_legs(records).withColumn("half", F.when(F.col("crs_dep_time") < NOON, "am").otherwise("pm"))
+    if watchlist is not None:
+        first = watchlist.select("origin", F.col("via").alias("dest"), F.lit("am").alias("half"))
+        second = watchlist.select(F.col("via").alias("origin"), "dest", F.lit("pm").alias("half"))
+        legs = watched(legs, first.unionByName(second), "origin", "dest", "half")
     best = F.min(F.struct("arr_delay", "crs_dep_time", "carrier", "flight_num")).alias("b")
     return legs.groupBy("flight_date", "origin", "dest", "half").agg(best, F.count(F.lit(1)).alias("n_legs"))
 
@@ -271,10 +287,18 @@ TRIP_KEY = ["start_date", "origin", "via", "dest"]
 
 
 def start_best_itineraries(
-    messages: DataFrame, out: str, checkpoint: str, trigger: dict | None = None, compact_every: int = 20
+    messages: DataFrame,
+    out: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    compact_every: int = 20,
+    watchlist: DataFrame | None = None,
 ) -> StreamingQuery:
     """Keep the best trip per (start_date, X, Y, Z) at ``out/trips`` as legs stream in.
 
+    A watchlist of trips has the columns ``origin``, ``via`` and ``dest``, and ``start_date`` if only given
+    days are wanted.
+
     State is the best leg per route, day and half-day. Each batch appends its improved legs to
     ``out/legs``, then recomputes the trips through every (start date, hub) an improved leg touches,
     joining against all stored legs of the days involved, so legs that arrived in different batches
@@ -282,6 +306,7 @@ def start_best_itineraries(
     """
     legs_log = ChangeLog(f"{out}/legs", LEG_KEY, compact_every=compact_every)
     trips_log = ChangeLog(f"{out}/trips", TRIP_KEY, compact_every=compact_every)
+    trip_keys = [c for c in TRIP_KEY if watchlist is not None and c in watchlist.columns]
     leg_cols = ["flight_date", "origin", "dest", "half", "carrier", "flight_num", "crs_dep_time", "arr_delay", "n_legs"]
 
     def handle(changed: DataFrame, batch_id: int) -> None:
@@ -306,9 +331,9 @@ def start_best_itineraries(
             hubs.select(F.date_add("start_date", 2).alias("flight_date"), F.col("via").alias("origin")), ["flight_date", "origin"], "left_semi"
         )
         trips = join_best_legs(am.where(F.col("half") == "am").unionByName(pm.where(F.col("half") == "pm")))
-        trips_log.append(trips, batch_id)
+        trips_log.append(watched(trips, watchlist, *trip_keys), batch_id)
 
-    return _start(best_leg_state(messages), handle, checkpoint, trigger, mode="update")
+    return _start(best_leg_state(messages, watchlist), handle, checkpoint, trigger, mode="update")
 
 
 def read_itineraries(spark, out: str) -> DataFrame:

@@ -142,3 +142,27 @@ def test_sorted_micro_batches(spark, data_root):
         assert values == sorted(values)
     messages = spark.read.parquet(f"{data_dir}/feed_messages.parquet").where(F.col("value").isNotNull())
     assert sum(len(v) for v in by_batch.values()) == messages.count()
+
+
+def test_watched_streams_equal_the_full_result_filtered(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    root = tempfile.mkdtemp(prefix="watched-")
+    _split_feed(spark, data_dir, f"{root}/landing", parts=2)
+    schema = spark.read.parquet(f"{root}/landing/part0.parquet").schema
+    messages = spark.read.parquet(f"{data_dir}/feed_messages.parquet")
+    flights = decode_records(messages.where(F.col("topic") == "ontime-filtered"), keep=())
+    boards, trips = delays.top_carriers_by_origin(flights), itineraries.best_itineraries(flights)
+    origins = spark.createDataFrame(boards.select("origin").distinct().orderBy("origin").limit(5).collect())
+    wanted = spark.createDataFrame(trips.select("start_date", "origin", "via", "dest").orderBy("start_date", "origin", "via", "dest").limit(7).collect())
+
+    stream = lambda: landed_files(spark, f"{root}/landing", schema)
+    jobs.run_to_end(jobs.start_leaderboard(stream(), "carrier", f"{root}/board", f"{root}/board-ck", trigger=REPLAY, watchlist=origins))
+    board = jobs.read_board(spark, f"{root}/board", "carrier")
+    assert sorted(board.collect()) == sorted(boards.join(origins, "origin", "left_semi").select(*board.columns).collect()) != []
+
+    for name, keys in (("trips", ["origin", "via", "dest"]), ("days", wanted.columns)):
+        watchlist = wanted.select(*keys).distinct()
+        jobs.run_to_end(jobs.start_best_itineraries(stream(), f"{root}/{name}", f"{root}/{name}-ck", trigger=REPLAY, watchlist=watchlist))
+        found = jobs.read_itineraries(spark, f"{root}/{name}").select(*itineraries.ITINERARY_COLUMNS)
+        want = trips.join(watchlist, keys, "left_semi").select(*itineraries.ITINERARY_COLUMNS)
+        assert sorted(found.collect()) == sorted(want.collect()) != []
