@@ -7,8 +7,9 @@ neighbouring strings mostly share one, so a text falls into chunks of about 40 s
 
 1. Anchors are counted. Those that occur once can't belong to a repeated string. The others are marked in a bitmap of
    fixed size; it may let some single ones pass, which costs time but changes no result.
-2. The chunks under marked anchors are shuffled by anchor, equal ones of a batch as one row, and compared string by
-   string. Each distinct chunk is returned with its first place and the strings that are new there.
+2. The chunks under marked anchors are shuffled by anchor, equal ones of a batch as one row. Each task builds a run-length
+   index of its chunks, reads their matching statistics along them and marks matches of ``LENGTH`` bytes or more. Each
+   distinct chunk is returned with its first place and the strings that are new there.
 3. All places of those chunks are joined to them and turned into spans of bytes to remove, which are joined to the texts.
 """
 
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from tarmac.llm.run_length_index import RunLengthIndex
 from tarmac.session import shared_root
 
 LENGTH, GRAM = 100, 16
@@ -30,7 +32,8 @@ LENGTH, GRAM = 100, 16
 BITMAP_BITS = 28
 #: Positions are kept in the low bits of a hash, so longer texts are read in stretches.
 PLACE_BITS = 24
-BYTES_AT_ONCE = 2_000_000
+#: Chunks of whole anchors are indexed together up to this size.
+BYTES_AT_ONCE = 500_000
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
 
@@ -43,15 +46,6 @@ def gram_hashes(data: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(32))
 
 
-def string_hashes(grams: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the ``LENGTH`` bytes from each place on, from the hashes of the grams that cover them."""
-    n = len(grams) - (LENGTH - GRAM)
-    total = np.zeros(n, np.uint64)
-    for at in [*range(0, LENGTH - GRAM, GRAM), LENGTH - GRAM]:
-        total = (total ^ (total >> np.uint64(31))) * MIX[0] + grams[at : at + n]
-    return total
-
-
 def chunks(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The strings of a text by anchor: per chunk the hash at its anchor, its first string and their number."""
     keys, starts, counts = [], [], []
@@ -84,19 +78,23 @@ def _texts(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes, np.ndarray]]:
 
 def compare_chunks(contents: list[bytes], docs: np.ndarray, starts: np.ndarray) -> list[list[int]]:
     """Per chunk at (doc, start) the places of its strings that occur in no chunk at an earlier place."""
-    lengths = np.array([len(c) for c in contents])
-    ends = np.cumsum(lengths)
-    hashes = string_hashes(gram_hashes(np.frombuffer(b"".join(contents), np.uint8)))
-    counts = lengths - LENGTH + 1
-    owner = np.repeat(np.arange(len(contents)), counts)
-    inside = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    value, place = hashes[(ends - lengths)[owner] + inside], starts[owner] + inside
-    order = np.lexsort((place, docs[owner], value))
-    leads = np.r_[True, value[order][1:] != value[order][:-1]]
-    first = order[np.maximum.accumulate(np.where(leads, np.arange(len(order)), 0))]
-    new = np.empty(len(order), bool)
-    new[order] = (docs[owner][first] == docs[owner][order]) & (place[first] == place[order])
-    return [np.flatnonzero(x).tolist() for x in np.split(new, np.cumsum(counts)[:-1])]
+    neighbour, length = RunLengthIndex.build(contents).matching_statistics()
+    # Equal strings lead to one of them, the first in suffix order.
+    lead = np.where(length >= LENGTH, neighbour, np.arange(len(length)))
+    while not np.array_equal(further := lead[lead], lead):
+        lead = further
+    matched = np.flatnonzero(length >= LENGTH)
+    shared = np.unique(np.r_[matched, lead[matched]])
+    sizes = np.array([len(c) for c in contents])
+    begins = np.cumsum(sizes) - sizes
+    owner = np.searchsorted(begins, shared, "right") - 1
+    doc, place, group = docs[owner], starts[owner] + shared - begins[owner], lead[shared]
+    order = np.lexsort((place, doc, group))
+    opens = np.r_[True, group[order][1:] != group[order][:-1]][: len(order)]
+    first = order[np.maximum.accumulate(np.where(opens, np.arange(len(order)), 0))]
+    new = np.ones(len(length), bool)
+    new[shared[order]] = (doc[first] == doc[order]) & (place[first] == place[order])
+    return [np.flatnonzero(new[b : b + n - LENGTH + 1]).tolist() for b, n in zip(begins.tolist(), sizes.tolist(), strict=True)]
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 from tarmac.llm import bpe, chat, fingerprints, language, mixing, personal_data, quality, repeats, simhash, token_counts
 from tarmac.llm.components import connected_components
+from tarmac.llm.run_length_index import RunLengthIndex
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 PROSE = "the quick brown fox and a lazy dog walk to the river while it rains on them "
@@ -125,6 +126,16 @@ def test_contexts_of_known_numbers_reveal_unknown_ones(spark):
     assert masked[1] == "please call me at [PHONE] now" and masked[2] == rows[-1][1] and masked[1000] == "please call me at [PHONE] today"
 
 
+def test_matching_statistics_equal_sorted_suffixes():
+    for seed in range(100):
+        strings = [s.encode() for s in _noise(seed, ["a", "b", "\0", "é", "abab", "aaaaaaaaa"], 8, 20) if s]
+        ends = np.cumsum([len(s) for s in strings]).tolist()
+        suffixes = sorted((s[i:], end - len(s) + i) for s, end in zip(strings, ends, strict=True) for i in range(len(s)))
+        neighbour, length = RunLengthIndex.build(strings).matching_statistics()
+        for (before, other), (suffix, place) in zip(suffixes, suffixes[1:], strict=False):
+            assert (neighbour[place], length[place]) == (other, len(os.path.commonprefix([before, suffix])))
+
+
 def test_repeats_equal_a_search_over_all_strings(spark):
     words = ["lorem ", "ipsum ", "é", "sit amet ", "x" * 40]
     passages = _noise(5, words, 8)
