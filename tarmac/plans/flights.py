@@ -174,13 +174,10 @@ def itinerary_items(trips: DataFrame) -> DataFrame:
 
 def itinerary_store_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best 2008 itineraries rendered as items and bulk-written to an item store from the executors."""
-    from tarmac.sinks.store import FolderItemWriter, write_items
+    from tarmac.sinks.store import save_items
 
     trips = itineraries.best_itineraries(_flights(spark, data_dir, 2008))
-    items = itinerary_items(trips)
-    location = fresh_location(spark, "itinerary_store_items")
-    write_items(items, FolderItemWriter(location), key=["xyz", "start_date"])
-    return FolderItemWriter.read(spark, location, items.schema)
+    return save_items(itinerary_items(trips), fresh_location(spark, "itinerary_store_items"))
 
 
 # ---------------------------------------------------------------- lookups on stored tables

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import contextlib
+import uuid
+from decimal import Decimal
+
 import pytest
 
 from tarmac.plans import flights, ingest
 from tarmac.session import latest_location
 from tarmac.sinks.files import read_keyed
+from tarmac.sinks.store import save_items, write_items
 
 
 @pytest.fixture
@@ -45,3 +50,34 @@ def test_a_second_ingest_into_the_same_place_repeats_no_flight(spark, data_root,
     archives = spark.read.parquet(f"{data_root}/sf0.001/archives.parquet")
     first = sorted(map(repr, ingest.ingest_archives(archives, str(tmp_path)).collect()))
     assert sorted(map(repr, ingest.ingest_archives(archives, str(tmp_path)).collect())) == first != []
+
+
+@pytest.fixture
+def priced(spark):
+    """Made-up items with exact decimals and a null."""
+    rows = [(f"k{i}", Decimal(i) / 100 if i else None) for i in range(103)]
+    return spark.createDataFrame(rows, "name string, price decimal(12,2)")
+
+
+def test_a_repeated_save_leaves_the_same_items(priced, tmp_path):
+    for partitions in (7, 2):
+        saved = save_items(priced.repartition(partitions), str(tmp_path / "items"))
+        assert sorted(saved.collect(), key=str) == sorted(priced.collect(), key=str)
+
+
+def test_items_reach_a_store_in_batches(priced, tmp_path):
+    folder = str(tmp_path)
+
+    class BatchFiles:
+        @contextlib.contextmanager
+        def open(self):
+            yield self
+
+        def put_batch(self, batch):
+            with open(f"{folder}/{uuid.uuid4()}", "w") as file:
+                file.writelines(f"{key} {doc}\n" for key, doc in batch)
+
+    assert write_items(priced.repartition(3), BatchFiles(), key=["name"], batch_size=10) == 103
+    batches = [path.read_text().splitlines() for path in tmp_path.iterdir()]
+    assert max(map(len, batches)) == 10
+    assert '["k7"] {"name":"k7","price":0.07}' in sum(batches, []) and len(sum(batches, [])) == 103
