@@ -2,6 +2,7 @@
 
 Common words are spread evenly through running text and seldom occur in lists, menus and other boilerplate. Each
 one is an anchor; the chain of the next content words after it, other common words skipped, is a signature. The
+single words of a text are signatures too, so texts with few or no chains can be compared like any others. The
 distinct signatures of a text form its fingerprint, which survives edits elsewhere in the text. Two fingerprints
 are as alike as their sets overlap (Jaccard). Sets whose sizes lie too far apart can't overlap much, so they are
 told apart by their size class alone.
@@ -22,7 +23,6 @@ COMMON_WORDS = (
     "el los las y en que por con una del se no"
 )
 CHAIN = 2
-FEW = 8
 #: Common words in a row that a chain may skip. Java's matcher recurses once for each.
 MOST_SKIPPED = 8
 SPACE = r"[\x20\x09-\x0D]"
@@ -31,8 +31,8 @@ SPACE = r"[\x20\x09-\x0D]"
 def signatures(text: Column, chain: int = CHAIN) -> Column:
     """The sorted distinct signatures of a text as ``array<bigint>``; null counts as an empty text.
 
-    Texts with fewer than ``FEW`` chains are too short or too unlike prose for them; there every word is a
-    signature too. A text without words has one signature, the hash of the whole text.
+    Every chain and every word is a signature, however many of them a text has. A text without words has one
+    signature, the hash of the whole text.
     """
     common = "(?:" + "|".join(sorted(set(COMMON_WORDS.split()))) + ")"
     skipped = rf"(?:{SPACE}++{common}(?={SPACE})){{0,{MOST_SKIPPED}}}+"
@@ -43,8 +43,7 @@ def signatures(text: Column, chain: int = CHAIN) -> Column:
     )
     hashed = F.transform(spans, lambda s: F.xxhash64(F.regexp_replace(s, rf"{SPACE}+({common}(?={SPACE}){SPACE}+){{0,{MOST_SKIPPED}}}", " ")))
     words = F.transform(F.regexp_extract_all(F.lower(whole), F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0)), lambda w: F.xxhash64(w))
-    found = F.when(F.size(spans) >= FEW, hashed).otherwise(F.concat(hashed, words))
-    return F.when(F.rlike(whole, F.lit(r"[^\x20\x09-\x0D]")), F.array_sort(F.array_distinct(found))).otherwise(F.array(F.xxhash64(whole)))
+    return F.when(F.rlike(whole, F.lit(r"[^\x20\x09-\x0D]")), F.array_sort(F.array_distinct(F.concat(hashed, words)))).otherwise(F.array(F.xxhash64(whole)))
 
 
 def as_text(signature_set: Column) -> Column:

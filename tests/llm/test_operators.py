@@ -179,6 +179,13 @@ def test_fingerprints_survive_edits(spark):
     assert same == 1.0 and near > 0.7 and far < near
 
 
+def test_near_copies_with_seven_and_eight_chains_are_alike(spark):
+    parts = [f"the stone{i} bridge{i}" for i in range(8)]
+    row = spark.createDataFrame([(" ".join(parts), " ".join(parts[:-1]))], "a string, b string")
+    near = row.select(fingerprints.likeness(*[fingerprints.signatures(F.col(c)) for c in "ab"])).first()[0]
+    assert near == pytest.approx(22 / 25)
+
+
 def test_control_strings_in_chats_can_be_read_back(spark):
     texts = _noise(7, ["<", "|", "<|", "\\", "[INST]", "[/INST]", "</s>", "<s>", "<<SYS>>", "<|im_end|>", "a", "\n"], 300, 8)
     rows = spark.createDataFrame([(t,) for t in texts], "t string")
