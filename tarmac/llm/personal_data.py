@@ -1,8 +1,8 @@
 """Personal data in whole texts: fixed formats first, then identifiers in the contexts where those occur.
 
 E-mail addresses, IP addresses, card and phone numbers in standard formats are found by their form. They are the
-seeds of a bootstrap. The two words before an identifier are a lexical pattern. Spark scores the graph of patterns
-and identifiers in rounds: a pattern earns confidence in a kind from the identifiers of that kind that it precedes
+seeds of a bootstrap. The two words before an identifier are a lexical pattern, and so is the last of them alone, as
+labels like "Phone:" follow ever new words. Spark scores the graph of patterns and identifiers in rounds: a pattern earns confidence in a kind from the identifiers of that kind that it precedes
 anywhere in the corpus, and passes it on to the others it precedes. Numbers and handles in no standard format that
 follow a confident pattern are reported too, as the pattern's kind.
 """
@@ -107,9 +107,15 @@ def mentions_of(text: Column) -> Column:
     return scan(text)
 
 
+def with_patterns(seen: DataFrame) -> DataFrame:
+    """Each mention once with its whole ``context`` and once with the last word of it; without one, not at all."""
+    both = F.array_distinct(F.array("context", F.substring_index("context", " ", -1)))
+    return seen.where("context <> ''").withColumn("context", F.explode(both))
+
+
 def confident_patterns(seen: DataFrame) -> DataFrame:
     """Patterns that announce one kind of identifier: ``context`` and ``kind``, from the mentions ``seen``."""
-    pairs = seen.where("context <> ''").groupBy("context", "value").agg(F.min("kind").alias("known")).checkpoint()
+    pairs = with_patterns(seen).groupBy("context", "value").agg(F.min("kind").alias("known")).checkpoint()
     trusted = pairs.where("known is not null").select("value", F.col("known").alias("kind"), F.lit(1.0).alias("trust")).distinct()
     seeds = trusted
     for _ in range(ROUNDS):
@@ -138,7 +144,9 @@ def find_personal_data(docs: DataFrame, keep: Sequence[str] = ("doc_id",), text:
     scanned = docs.select(F.monotonically_increasing_id().alias("_row"), *kept, mentions_of(F.col(text)).alias("_m")).checkpoint()
     seen = scanned.select("_row", F.inline("_m"))
     unknown = seen.where("kind is null").drop("kind")
-    added = unknown.join(confident_patterns(seen), "context").groupBy("_row").agg(F.collect_list(F.struct("kind", "start", "end")).alias("_added"))
+    # Where both patterns of a mention are confident, the longer one names the kind.
+    announced = with_patterns(unknown).join(confident_patterns(seen), "context").groupBy("_row", "start", "end").agg(F.max_by("kind", F.length("context")).alias("kind"))
+    added = announced.groupBy("_row").agg(F.collect_list(F.struct("kind", "start", "end")).alias("_added"))
     standard = F.transform(F.filter("_m", lambda m: m.kind.isNotNull()), lambda m: F.struct(m["kind"].alias("kind"), m["start"].alias("start"), m["end"].alias("end")))
     place = F.lit(list(KINDS))
     all_spans = F.concat("standard", F.coalesce("_added", F.expr(f"cast(array() as {SPANS})")))

@@ -126,6 +126,13 @@ def test_contexts_of_known_numbers_reveal_unknown_ones(spark):
     assert masked[1] == "please call me at [PHONE] now" and masked[2] == rows[-1][1] and masked[1000] == "please call me at [PHONE] today"
 
 
+def test_a_label_after_differing_names_reveals_unknown_numbers(spark):
+    names = ["Smith", "Jones", "Miller", "Brown", "Clark", "Lewis"]
+    rows = [(i, f"{name} Phone: +1 555 123 100{i}") for i, name in enumerate(names)] + [(9, "Walker Phone: 555 123 9999\nYoung Parts: 555 123 8888")]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id = 9").first()
+    assert found.standard == [] and [tuple(s) for s in found.spans] == [("phone", 14, 26)]
+
+
 def test_matching_statistics_equal_sorted_suffixes():
     for seed in range(100):
         strings = [s.encode() for s in _noise(seed, ["a", "b", "\0", "é", "abab", "aaaaaaaaa"], 8, 20) if s]
