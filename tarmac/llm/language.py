@@ -145,14 +145,18 @@ def fit_language_network(docs: DataFrame, text: str = "text", language: str = "l
     """Trains on labelled texts of ``docs``: at most ``PER_LANGUAGE`` per language and ``IN_ALL`` in all.
 
     They are chosen by a hash of the text, and ``SNIPPET`` characters are used from a place that the hash picks.
+    Copies of a text count once per language, so they can't take the places of other texts.
     Rows without a language or a letter teach nothing.
     """
     chance = F.xxhash64(text)
     start = F.pmod(chance, F.greatest(F.length(text) - SNIPPET, F.lit(1))).cast("int") + 1
     rows = docs.where(F.col(language).isNotNull() & F.rlike(text, F.lit(r"\p{L}"))).select(
         F.col(language).alias("language"), F.substr(text, start, F.lit(SNIPPET)).alias("piece"), chance.alias("chance"))
-    place = F.row_number().over(Window.partitionBy("language").orderBy("chance", "piece"))
-    sample = rows.withColumn("place", place).where(F.col("place") <= PER_LANGUAGE).orderBy("place", "language").limit(IN_ALL).collect()
+    place = F.row_number().over(Window.partitionBy("language").orderBy("chance"))
+    distinct = rows.select("language", "chance").distinct().withColumn("place", place)
+    chosen = distinct.where(F.col("place") <= PER_LANGUAGE).orderBy("place", "language").limit(IN_ALL)
+    pieces = rows.join(F.broadcast(chosen), ["language", "chance"]).groupBy("place", "language").agg(F.min("piece").alias("piece"))
+    sample = pieces.orderBy("place", "language").collect()
     return train([r.piece for r in sample], [r.language for r in sample])
 
 

@@ -88,6 +88,14 @@ def test_language_on_held_out_texts(spark, data_root):
     assert network.predict("12 !?") == ("und", 0.0)
 
 
+def test_copies_take_one_place_in_the_language_sample(spark, monkeypatch):
+    monkeypatch.setattr(language, "PER_LANGUAGE", 20)
+    monkeypatch.setattr(language, "train", lambda texts, languages: texts)
+    rows = [(f"text {i} of many", "en") for i in range(30)] * 40
+    sample = language.fit_language_network(spark.createDataFrame(rows, "text string, lang string"))
+    assert len(sample) == len(set(sample)) == 20
+
+
 def test_all_fingerprints_within_four_bits_are_linked(spark, monkeypatch):
     monkeypatch.setattr(simhash, "CROWDED", 50)
     chosen = random.Random(3)
