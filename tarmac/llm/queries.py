@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import bpe, language, mixing, personal_data, quality, repeats, simhash, token_counts
+from tarmac.llm import alignment, bpe, language, lines, mixing, personal_data, quality, repeats, search, simhash, token_counts
 from tarmac.session import shared_root
 
 
@@ -20,6 +20,11 @@ def byte_bpe_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def pieces_path() -> str:
+    """The sentencepiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encodes and decodes every text; returns digests of the ids and of the decoded text."""
     docs = documents(spark, sf_dir).select("doc_id", "text")
@@ -87,3 +92,19 @@ def judged_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & quality.passes(rules)).alias("kept"),
     )
+
+
+def benchmark_hits(spark: SparkSession, sf_dir: str, k: int = 20) -> DataFrame:
+    """The documents that match each benchmark item best."""
+    return search.search(documents(spark, sf_dir), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), k)
+
+
+def documents_without_shared_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What stays of every document once lines that an earlier document has are dropped, as counts and a digest."""
+    done = lines.without_shared_lines(documents(spark, sf_dir))
+    return done.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def tokenizer_correspondence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of the byte-level vocabulary and of the sentencepiece model correspond in every document."""
+    return alignment.align_tokenizers(documents(spark, sf_dir), byte_bpe_path(), pieces_path())
