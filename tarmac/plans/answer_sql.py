@@ -472,6 +472,60 @@ SELECT a.batch_start, a.flight_date AS start_date, a.origin, a.dest AS via, b.de
 FROM legs a JOIN legs b ON a.batch_start = b.batch_start AND b.flight_date = a.flight_date + 2 AND b.origin = a.dest
 WHERE a.crs_dep_time < 1200 AND b.crs_dep_time > 1200"""
 
+ROUTE_RELIABILITY_REPORT = f"""
+WITH f AS (SELECT {_code('origin')} AS origin, {_code('dest')} AS dest, {_flag('cancelled')} AS cancelled,
+                  {_flag('diverted')} AS diverted, {_num('arr_delay')} AS arr_delay FROM ontime),
+c AS (SELECT *, CASE WHEN NOT cancelled THEN arr_delay END AS delay FROM f
+      WHERE cancelled IS NOT NULL AND origin IS NOT NULL AND dest IS NOT NULL)
+SELECT origin, dest, count(*) AS n_flights, count(*) FILTER (WHERE cancelled) AS n_cancelled,
+       count(*) FILTER (WHERE NOT cancelled AND diverted) AS n_diverted,
+       count(*) FILTER (WHERE delay < 15) / count(*) AS on_time_share,
+       quantile_disc(delay, 0.5) AS median_delay, quantile_disc(delay, 0.9) AS p90_delay
+FROM c GROUP BY origin, dest"""
+
+ROUTE_DELAY_TREND = FLIGHTS + """
+, m AS (SELECT origin, dest, date_trunc('month', flight_date) AS first_day, count(*) AS n_flights,
+               sum(arr_delay) / count(*) AS mean_delay
+        FROM flights WHERE cancelled = false AND arr_delay IS NOT NULL AND flight_date IS NOT NULL
+             AND origin IS NOT NULL AND dest IS NOT NULL GROUP BY ALL)
+SELECT m.origin, m.dest, CAST(year(m.first_day) AS INTEGER) AS year, CAST(month(m.first_day) AS INTEGER) AS month,
+       m.n_flights, m.mean_delay, m.mean_delay - b.mean_delay AS change
+FROM m LEFT JOIN m b ON b.origin = m.origin AND b.dest = m.dest AND b.first_day = m.first_day - INTERVAL 1 MONTH"""
+
+CARRIER_CANCELLATION_RATES = FLIGHTS + """
+, r AS (SELECT CAST(year(flight_date) AS INTEGER) AS year, CAST(month(flight_date) AS INTEGER) AS month, carrier,
+               count(*) AS n_flights, count(*) FILTER (WHERE cancelled) AS n_cancelled
+        FROM flights WHERE cancelled IS NOT NULL AND flight_date IS NOT NULL AND carrier IS NOT NULL GROUP BY ALL)
+SELECT *, n_cancelled / n_flights AS cancelled_share,
+       row_number() OVER (PARTITION BY year, month ORDER BY n_cancelled / n_flights, carrier) AS rank
+FROM r"""
+
+CARRIER_DELAY_VS_RIVALS = FLIGHTS + """
+, c AS (SELECT origin, dest, carrier, arr_delay FROM flights WHERE cancelled = false AND arr_delay IS NOT NULL
+        AND origin IS NOT NULL AND dest IS NOT NULL AND carrier IS NOT NULL),
+rivals AS (SELECT a.origin, a.dest, a.carrier, avg(b.arr_delay) AS others
+           FROM (SELECT DISTINCT origin, dest, carrier FROM c) a
+           JOIN c b ON b.origin = a.origin AND b.dest = a.dest AND b.carrier <> a.carrier GROUP BY ALL),
+g AS (SELECT carrier, count(DISTINCT (origin, dest)) AS n_routes, count(*) AS n_flights, avg(arr_delay) AS mean_delay,
+             avg(arr_delay - others) AS mean_gap FROM c JOIN rivals USING (origin, dest, carrier) GROUP BY carrier)
+SELECT *, row_number() OVER (ORDER BY mean_gap, carrier) AS rank FROM g"""
+
+_REQUEST_DATE = "CASE WHEN regexp_full_match(trim(start_date), '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(trim(start_date) AS DATE) END"
+
+ANSWER_WATCH_REQUESTS = f"""
+WITH r AS (SELECT request_id, kind, upper(trim(origin)) AS o, upper(trim(via)) AS v, upper(trim(dest)) AS d,
+                  {_REQUEST_DATE} AS day FROM watch_requests),
+a AS (SELECT r.request_id, r.kind, c.carrier AS best_carrier, b.dest AS best_dest,
+             coalesce(m.mean_delay, t.total_delay) AS delay
+      FROM r LEFT JOIN ({ORIGIN_CARRIER_LEADERBOARD}) c ON r.kind = 'origin' AND c.origin = r.o AND c.rank = 1
+      LEFT JOIN ({ORIGIN_DEST_LEADERBOARD}) b ON r.kind = 'origin' AND b.origin = r.o AND b.rank = 1
+      LEFT JOIN ({ROUTE_MEAN_ARRIVAL_DELAY}) m ON r.kind = 'route' AND m.origin = r.o AND m.dest = r.d
+      LEFT JOIN ({BEST_ITINERARIES_2008}) t
+        ON r.kind = 'trip' AND t.start_date = r.day AND t.origin = r.o AND t.via = r.v AND t.dest = r.d)
+SELECT request_id, kind, (best_carrier IS NOT NULL OR best_dest IS NOT NULL OR delay IS NOT NULL) AS answered,
+       best_carrier, best_dest, delay
+FROM a"""
+
 
 def all_answer_sql() -> dict[str, str]:
     """Job name -> answer SQL."""
@@ -531,4 +585,9 @@ def all_answer_sql() -> dict[str, str]:
         "stream_clean_feed_2008": STREAM_CLEAN_FEED_2008,
         "publish_feed_to_topic": PUBLISH_FEED_TO_TOPIC,
         "stream_microbatch_connections": STREAM_MICROBATCH_CONNECTIONS,
+        "route_reliability_report": ROUTE_RELIABILITY_REPORT,
+        "route_delay_trend": ROUTE_DELAY_TREND,
+        "carrier_cancellation_rates": CARRIER_CANCELLATION_RATES,
+        "carrier_delay_vs_rivals": CARRIER_DELAY_VS_RIVALS,
+        "answer_watch_requests": ANSWER_WATCH_REQUESTS,
     }

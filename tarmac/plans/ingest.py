@@ -53,10 +53,14 @@ def scan_csv_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_text.scan_raw(_lines(spark, data_dir), "file_name")
 
 
-def ingest_ontime_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw CSV text to a typed flight table partitioned by year and month; short lines quarantined."""
+def ingest_ontime_files(spark: SparkSession, data_dir: str, into: str | None = None) -> DataFrame:
+    """Raw CSV text to a typed flight table partitioned by year and month; short lines quarantined.
+
+    Each run saves to a folder of its own. With ``into`` the flights go to ``into/flights``, where a rerun replaces
+    the months it has flights of and keeps the others.
+    """
     lines = _lines(spark, data_dir).withColumnRenamed("file_name", "source_file")
-    root = fresh_location(spark, "ingest_ontime_files")
+    root = into or fresh_location(spark, "ingest_ontime_files")
     return load_flight_lines(lines, ["source_file"], f"{root}/flights", f"{root}/quarantine", INGEST_SCHEMA)
 
 

@@ -63,8 +63,8 @@ def fresh_location(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def latest_location(spark: SparkSession, name: str) -> str:
-    """The table that the latest finished run of job ``name`` saved.
+def latest_location(spark: SparkSession, name: str, table: str = "") -> str:
+    """The table that the latest finished run of job ``name`` saved; ``table`` names one of several, such as ``flights``.
 
     A rerun saves to a folder of its own and replaces the earlier result once it has finished, so readers
     never see half a table. Raises ``FileNotFoundError`` if no run has finished.
@@ -74,6 +74,7 @@ def latest_location(spark: SparkSession, name: str) -> str:
     files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     runs = sorted((x.getPath().toString() for x in files.listStatus(root)), reverse=True) if files.exists(root) else []
     for run in runs:
-        if files.exists(path(f"{run}/_SUCCESS")):
-            return run
+        saved = f"{run}/{table}".rstrip("/")
+        if files.exists(path(f"{saved}/_SUCCESS")):
+            return saved
     raise FileNotFoundError(f"no finished run of {name} under {root}")

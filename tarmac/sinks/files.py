@@ -1,10 +1,10 @@
 """File sinks: text rankings, keyed tables laid out for lookups, partitioned flight tables.
 
-Keyed tables are bucketed: a ``bucket`` folder holds every key whose hash falls in it (or, for tables
-keyed by time, every key of one calendar month or hour), sorted by key inside the files. A lookup
-computes the bucket of each wanted key and joins on it, so dynamic partition pruning reads only the
-buckets of the requested keys and Parquet statistics narrow the row groups further. A fixed bucket count keeps the number of files independent of the number of keys
-(one folder per key would create thousands of tiny files for routes or days).
+Keyed tables are bucketed: a folder holds every key whose hash falls in it, or for tables keyed by date every key
+of one calendar month, sorted by key inside the files. The number of hash buckets follows the number of keys, a few
+keys each, up to ``MOST_BUCKETS``; it is part of the folder names, so a later job needs no other description of
+the table. A lookup joins on the bucket of each wanted key, so dynamic partition pruning reads only those folders
+and Parquet statistics narrow the row groups further. A merge rewrites only the folders that its keys fall in.
 """
 
 from __future__ import annotations
@@ -13,25 +13,28 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-BUCKET = "bucket"
-KEY_BUCKETS = 16
-# Bucket specs for tables keyed by time: the calendar month of a date, or the hour of a timestamp. A
-# live stream touches recent periods only, so a merge rewrites a few recent buckets, not the table.
-MONTHLY = "month"
-HOURLY = "hour"
+from tarmac.session import shared_root
 
+HASHED = "bucket_of_"
+KEYS_PER_BUCKET = 4
+#: Beyond this many folders, listing them costs more than reading larger ones.
+MOST_BUCKETS = 4096
+#: The folders of tables keyed by date. A live stream touches recent months only.
+MONTHLY = "month_bucket"
 
-def bucket_of(cols: Sequence[str], buckets: int | str = KEY_BUCKETS) -> Column:
-    """The bucket of a key: a stable hash of the key columns modulo ``buckets``, or the month or hour
-    of the first key column for ``MONTHLY`` or ``HOURLY``."""
-    first = F.col(cols[0])
-    if buckets == MONTHLY:
-        return (F.year(first) * 100 + F.month(first)).cast("bigint")
-    if buckets == HOURLY:
-        return F.floor(F.unix_seconds(first) / 3600).cast("bigint")
-    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("bigint")
+
+def bucket_of(cols: Sequence[str], layout: str) -> Column:
+    """The folder of a key: the calendar month of its date for ``MONTHLY``, else a stable hash of its columns."""
+    if layout == MONTHLY:
+        return (F.year(cols[0]) * 100 + F.month(cols[0])).cast("int")
+    return F.pmod(F.xxhash64(*cols), F.lit(int(layout.removeprefix(HASHED)))).cast("int")
+
+
+def layout_for(rows: DataFrame, bucket_by: Sequence[str]) -> str:
+    """Hash buckets for the keys in ``rows``, by their number."""
+    keys = rows.select(*bucket_by).distinct().count()
+    return f"{HASHED}{max(1, min(MOST_BUCKETS, -(-keys // KEYS_PER_BUCKET)))}"
 
 
 def write_text_ranking(df: DataFrame, path: str, order_by: Sequence[Column | str]) -> DataFrame:
@@ -41,66 +44,54 @@ def write_text_ranking(df: DataFrame, path: str, order_by: Sequence[Column | str
     return df.sparkSession.read.schema(df.schema).option("header", True).csv(path)
 
 
-def _with_bucket(df: DataFrame, bucket_by: Sequence[str], buckets: int | str) -> DataFrame:
-    return df.withColumn(BUCKET, bucket_of(bucket_by, buckets))
-
-
-def _write_buckets(
-    rows: DataFrame, path: str, bucket_by: Sequence[str], sort_by: Sequence[str], buckets: int | str, dynamic: bool
-) -> None:
-    if isinstance(buckets, int):
-        # One writer per bucket while buckets are small; adaptive execution gives a large one more writers.
-        shuffled = rows.hint("rebalance", F.col(BUCKET))
-    else:
-        # A busy month or hour is spread over several writer tasks by key, each adding its own file.
-        shuffled = rows.repartition(F.col(BUCKET), *[F.col(c) for c in bucket_by])
-    writer = (
-        shuffled
-        .sortWithinPartitions(BUCKET, *bucket_by, *sort_by)
-        .write.mode("overwrite")
-        .partitionBy(BUCKET)
-    )
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+def _write_buckets(rows: DataFrame, path: str, layout: str, bucket_by: Sequence[str], sort_by: Sequence[str], mode: str) -> None:
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A hash bucket has one writer; a busy month is spread over several, each adding its own file.
+    together = [layout] if layout != MONTHLY else [layout, *bucket_by]
+    spread = rows.withColumn(layout, bucket_of(bucket_by, layout)).repartition(tasks, *together)
+    writer = spread.sortWithinPartitions(layout, *bucket_by, *sort_by).write.mode("overwrite").partitionBy(layout)
+    writer.option("partitionOverwriteMode", mode).parquet(path)
 
 
 def write_keyed(
-    df: DataFrame, path: str, bucket_by: Sequence[str], sort_by: Sequence[str] = (), buckets: int | str = KEY_BUCKETS
+    df: DataFrame, path: str, bucket_by: Sequence[str], sort_by: Sequence[str] = (), layout: str | None = None
 ) -> DataFrame:
     """Saves a result unique by key, bucketed by ``bucket_by`` and sorted by key then ``sort_by``.
 
-    A rerun replaces the table whole. Returns the saved table read back with the schema of ``df``.
+    Without a ``layout`` the number of keys decides it. A rerun replaces the table whole. Returns the saved table
+    read back with the schema of ``df``.
     """
-    _write_buckets(_with_bucket(df, bucket_by, buckets), path, bucket_by, sort_by, buckets, dynamic=False)
+    rows = df
+    if layout is None:
+        shared_root(df.sparkSession)
+        rows = df.checkpoint()
+        layout = layout_for(rows, bucket_by)
+    _write_buckets(rows, path, layout, bucket_by, sort_by, "static")
     return read_keyed(df, path)
 
 
-def _stored(like: DataFrame, path: str) -> DataFrame:
-    schema = T.StructType([*like.schema.fields, T.StructField(BUCKET, T.LongType())])
-    return like.sparkSession.read.schema(schema).parquet(path)
+def _stored(like: DataFrame, path: str) -> tuple[DataFrame, str | None]:
+    """A saved table with its bucket column, and that column's name; None for a table without rows."""
+    stored = like.sparkSession.read.schema(like.schema).parquet(path)
+    return stored, next((c for c in stored.columns if c not in like.columns), None)
 
 
 def read_keyed(like: DataFrame, path: str) -> DataFrame:
     """A saved keyed table with the column order and types of ``like``."""
-    return _stored(like, path).select(*like.columns)
+    return _stored(like, path)[0].select(*like.columns)
 
 
-def lookup_keyed(
-    like: DataFrame,
-    path: str,
-    wanted: DataFrame,
-    keys: Sequence[str],
-    bucket_by: Sequence[str],
-    buckets: int | str = KEY_BUCKETS,
-) -> DataFrame:
+def lookup_keyed(like: DataFrame, path: str, wanted: DataFrame, keys: Sequence[str], bucket_by: Sequence[str]) -> DataFrame:
     """Stored rows whose ``keys`` are in ``wanted``; a key that is not stored gives no row.
 
-    ``bucket_by`` must be a prefix of the key the table was bucketed by. The join on the bucket column
-    lets dynamic partition pruning skip every bucket no request falls in.
+    ``bucket_by`` must be the key the table was bucketed by. The join on the bucket column lets dynamic partition
+    pruning skip every bucket no request falls in.
     """
-    requests = _with_bucket(wanted.select(*keys).distinct(), bucket_by, buckets)
-    return _stored(like, path).join(requests, [BUCKET, *keys], "left_semi").select(*like.columns)
+    stored, layout = _stored(like, path)
+    if layout is None:
+        return stored
+    requests = wanted.select(*keys).distinct().withColumn(layout, bucket_of(bucket_by, layout))
+    return stored.join(requests, [layout, *keys], "left_semi").select(*like.columns)
 
 
 def merge_keyed(
@@ -110,7 +101,6 @@ def merge_keyed(
     bucket_by: Sequence[str],
     sort_by: Sequence[str] = (),
     replace_groups: bool = False,
-    buckets: int | str = KEY_BUCKETS,
 ) -> None:
     """Merges ``changes`` into the keyed table at ``path``, rewriting only the buckets they touch.
 
@@ -120,20 +110,17 @@ def merge_keyed(
     shared checkpoint folder, which cuts the lineage to the files about to be replaced. A replay of the
     same changes leaves the same table.
     """
-    spark = changes.sparkSession
-    new = _with_bucket(changes, bucket_by, buckets)
-    if _exists(spark, path):
-        touched = new.select(BUCKET).distinct()
-        old = _stored(changes, path).join(touched, [BUCKET], "left_semi")
-        drop_by = list(bucket_by) if replace_groups else list(keys)
-        kept = old.join(new.select(*drop_by).distinct(), drop_by, "left_anti")
-        from tarmac.session import shared_root
-
-        shared_root(spark)
-        merged = kept.unionByName(new.select(*kept.columns)).checkpoint(eager=True)
-    else:
-        merged = new
-    _write_buckets(merged, path, bucket_by, sort_by, buckets, dynamic=True)
+    shared_root(changes.sparkSession)
+    new = changes.checkpoint()
+    stored, layout = _stored(changes, path) if _exists(changes.sparkSession, path) else (new, None)
+    if layout is None:
+        _write_buckets(new, path, layout_for(new, bucket_by), bucket_by, sort_by, "dynamic")
+        return
+    touched = new.select(bucket_of(bucket_by, layout).alias(layout)).distinct()
+    drop_by = list(bucket_by) if replace_groups else list(keys)
+    old = stored.join(touched, layout, "left_semi").select(*changes.columns)
+    merged = old.join(new.select(*drop_by).distinct(), drop_by, "left_anti").select(*changes.columns).unionByName(new)
+    _write_buckets(merged.checkpoint(), path, layout, bucket_by, sort_by, "dynamic")
 
 
 def _exists(spark, path: str) -> bool:

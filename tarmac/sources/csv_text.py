@@ -111,6 +111,12 @@ def typed_from_bound(bound: DataFrame, file_keys: Sequence[str]) -> DataFrame:
     )
 
 
+def flight_rows(lines: DataFrame, file_keys: Sequence[str]) -> DataFrame:
+    """Typed flights from the lines of CSV files; lines shorter than their header are left out."""
+    bound = bind_fields(lines, file_keys)
+    return typed_from_bound(bound.where(~is_short(bound)), file_keys)
+
+
 def landed_name(path: str) -> Column:
     """A file's name below its landing folder: the year's folder, if there is one, and the file."""
     return F.regexp_extract(path, r"(?:[0-9]{4}/)?[^/]+$", 0)

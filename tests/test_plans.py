@@ -66,4 +66,4 @@ def test_lookups_prune_buckets(spark, data_root):
     write_keyed(board, path, ["origin"], ["rank"])
     wanted = req.requested_origins(spark.read.parquet(f"{data_root}/sf0.001/watch_requests.parquet"))
     found = lookup_keyed(board, path, wanted, ["origin"], ["origin"])
-    assert "dynamicpruningexpression(bucket" in explain(found)
+    assert "dynamicpruningexpression(bucket_of_" in explain(found)

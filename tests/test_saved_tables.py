@@ -8,9 +8,10 @@ from decimal import Decimal
 
 import pytest
 
+from tarmac.operators import delays
 from tarmac.plans import flights, ingest
 from tarmac.session import latest_location
-from tarmac.sinks.files import read_keyed
+from tarmac.sinks.files import lookup_keyed, merge_keyed, read_keyed, write_keyed
 from tarmac.sinks.store import save_items, write_items
 
 
@@ -81,3 +82,43 @@ def test_items_reach_a_store_in_batches(priced, tmp_path):
     batches = [path.read_text().splitlines() for path in tmp_path.iterdir()]
     assert max(map(len, batches)) == 10
     assert '["k7"] {"name":"k7","price":0.07}' in sum(batches, []) and len(sum(batches, [])) == 103
+
+
+def test_a_refresh_leaves_most_files_alone(spark, data_root, tmp_path):
+    board = delays.top_carriers_by_origin(flights._flights(spark, f"{data_root}/sf0.01"))
+    path = str(tmp_path / "board")
+    stored = write_keyed(board, path, ["origin"], ["rank"])
+    before, rows = {f: f.stat().st_mtime_ns for f in (tmp_path / "board").rglob("*.parquet")}, stored.collect()
+    origin = max(r.origin for r in rows)
+    changed = spark.createDataFrame([(origin, "NEW", 1.0, 1)], stored.schema)
+    for _ in range(2):
+        merge_keyed(changed, path, ["origin", "carrier"], ["origin"], ["rank"], replace_groups=True)
+        assert sorted(read_keyed(board, path).collect()) == sorted([r for r in rows if r.origin != origin] + changed.collect())
+    after = {f: f.stat().st_mtime_ns for f in (tmp_path / "board").rglob("*.parquet")}
+    assert len(before.items() - after.items()) == 1 < len(before) / 20
+    found = lookup_keyed(board, path, changed, ["origin"], ["origin"])
+    assert found.collect() == changed.collect()
+    assert len(found.inputFiles()) > 20 and len({r.origin for r in rows}) / len(before) < 8
+
+
+def test_keyed_tables_without_rows(spark, tmp_path):
+    none, one = spark.createDataFrame([], "k string, v int"), spark.createDataFrame([("a", 1)], "k string, v int")
+    path = str(tmp_path / "t")
+    assert write_keyed(none, path, ["k"]).isEmpty()
+    assert lookup_keyed(none, path, one, ["k"], ["k"]).isEmpty()
+    merge_keyed(one, path, ["k"], ["k"])
+    assert read_keyed(none, path).collect() == one.collect()
+
+
+def test_ingest_of_some_files_keeps_other_months_and_is_found(spark, data_root, own_output, tmp_path):
+    lines = spark.read.parquet(f"{data_root}/sf0.001/csv_lines.parquet")
+    march = str(tmp_path / "march")
+    lines.where("file_name like '%_2008_03_%'").write.parquet(f"{march}/csv_lines.parquet")
+    every = ingest.ingest_ontime_files(spark, f"{data_root}/sf0.001", str(tmp_path / "table"))
+    before = every.where("month <> 3").collect()
+    again = ingest.ingest_ontime_files(spark, march, str(tmp_path / "table"))
+    replaced = {(r.year, r.month) for r in ingest.ingest_ontime_files(spark, march).select("year", "month").distinct().collect()}
+    kept = sorted(repr(r) for r in before if (r.year, r.month) not in replaced)
+    assert sorted(repr(r) for r in again.collect() if (r.year, r.month) not in replaced) == kept != []
+    found = spark.read.parquet(latest_location(spark, "ingest_ontime_files", "flights"))
+    assert found.count() == ingest.ingest_ontime_files(spark, march).count() > 0
