@@ -33,16 +33,19 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.read_messages(spark, f"{data_dir}/feed_messages.parquet")
 
 
-def load_flight_lines(lines: DataFrame, file_keys: list[str], table: str, quarantine: str, schema: str) -> DataFrame:
+def load_flight_lines(
+    lines: DataFrame, file_keys: list[str], table: str, quarantine: str, schema: str, keep_months: bool = False
+) -> DataFrame:
     """Binds, types and saves flight lines: short lines to ``quarantine``, the rest to ``table``
-    partitioned by year and month (a rerun replaces the partitions it writes). Returns the saved flights."""
+    partitioned by year and month. A rerun replaces the table, or with ``keep_months`` only the partitions it
+    writes. Returns the saved flights."""
     # Two passes over the input (quarantine, then flights) rather than caching it: a scan is cheap next
     # to holding the whole input in executor memory.
     bound = csv_text.bind_fields(lines, file_keys)
     short = bound.where(csv_text.is_short(bound)).select(*file_keys, "line_no", "line", "_n", "_header_n")
     short.write.mode("overwrite").parquet(quarantine)
     flights = csv_text.typed_from_bound(bound.where(~csv_text.is_short(bound)), file_keys)
-    write_partitioned(flights, table, ["year", "month"])
+    write_partitioned(flights, table, ["year", "month"], dynamic=keep_months)
     spark = lines.sparkSession
     names = [f.split(" ")[0] for f in schema.split(", ")]
     return spark.read.schema(schema).parquet(table).select(*names)
@@ -57,11 +60,11 @@ def ingest_ontime_files(spark: SparkSession, data_dir: str, into: str | None = N
     """Raw CSV text to a typed flight table partitioned by year and month; short lines quarantined.
 
     Each run saves to a folder of its own. With ``into`` the flights go to ``into/flights``, where a rerun replaces
-    the months it has flights of and keeps the others.
+    the months it has flights of and keeps the others; short lines still go to the run's own folder.
     """
     lines = _lines(spark, data_dir).withColumnRenamed("file_name", "source_file")
-    root = into or fresh_location(spark, "ingest_ontime_files")
-    return load_flight_lines(lines, ["source_file"], f"{root}/flights", f"{root}/quarantine", INGEST_SCHEMA)
+    run = fresh_location(spark, "ingest_ontime_files")
+    return load_flight_lines(lines, ["source_file"], f"{into or run}/flights", f"{run}/quarantine", INGEST_SCHEMA, bool(into))
 
 
 def archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
