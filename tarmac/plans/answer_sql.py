@@ -444,6 +444,13 @@ SELECT file_name AS source_file, line_no, {_int('"Year"')} AS year, {_int('"Mont
        {_num('"DepDelay"')} AS dep_delay, {_num('"ArrDelay"')} AS arr_delay, {_flag('"Cancelled"')} AS cancelled
 FROM bound WHERE n_fields >= n_header"""
 
+STREAM_LOAD_LANDED_FILES = CSV_BOUND + f"""
+, loaded AS (SELECT *, n_fields >= n_header AS ok, {_date(_int('"Year"'), _int('"Month"'), _int('"DayofMonth"'))} AS day FROM bound)
+SELECT h.file_name, count(l.line_no) AS n_lines, count(*) FILTER (WHERE ok) AS n_loaded,
+       count(*) FILTER (WHERE NOT ok) AS n_quarantined, count(*) FILTER (WHERE ok AND {_num('"Cancelled"')} = 0) AS n_not_cancelled,
+       min(day) FILTER (WHERE ok) AS first_date, max(day) FILTER (WHERE ok) AS last_date
+FROM h LEFT JOIN loaded l USING (file_name) GROUP BY h.file_name"""
+
 
 def _feed(with_cancelled: bool, year_filter: str = "") -> str:
     text = [f"coalesce(trim(\"{n}\"), '')" for n in ("Year", "Month", "DayofMonth", "DayOfWeek", "UniqueCarrier", "FlightNum", "Origin", "Dest", "CRSDepTime")]
@@ -585,6 +592,7 @@ def all_answer_sql() -> dict[str, str]:
         "stream_clean_feed_2008": STREAM_CLEAN_FEED_2008,
         "publish_feed_to_topic": PUBLISH_FEED_TO_TOPIC,
         "stream_microbatch_connections": STREAM_MICROBATCH_CONNECTIONS,
+        "stream_load_landed_files": STREAM_LOAD_LANDED_FILES,
         "route_reliability_report": ROUTE_RELIABILITY_REPORT,
         "route_delay_trend": ROUTE_DELAY_TREND,
         "carrier_cancellation_rates": CARRIER_CANCELLATION_RATES,

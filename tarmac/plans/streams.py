@@ -16,7 +16,7 @@ from tarmac.sinks.topics import FolderTopic
 from tarmac.sources import requests as req
 from tarmac.sources.feed import MESSAGE_KEYS
 from tarmac.sources.ontime import FLIGHT_COLUMNS, FLIGHT_SCHEMA
-from tarmac.streaming import batches, jobs
+from tarmac.streaming import batches, jobs, landing
 from tarmac.streaming.sources import table_stream
 
 REPLAY = {"availableNow": True}
@@ -54,6 +54,13 @@ def stream_clean_feed_2008(spark: SparkSession, data_dir: str) -> DataFrame:
     return _clean_feed(spark, data_dir, "stream_clean_feed_2008", False, 2008)
 
 
+def stream_load_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed CSV file loaded once into a stored flight table; returns the ledger of what each file brought."""
+    out = fresh_location(spark, "stream_load_landed_files")
+    jobs.run_to_end(landing.start_load_files(_lines(spark, data_dir), out, f"{out}/checkpoint", trigger=REPLAY))
+    return landing.read_ledger(spark, out).withColumnRenamed("source_file", "file_name")
+
+
 def publish_feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The not-cancelled record feed published as messages on a topic."""
     out = fresh_location(spark, "publish_feed_to_topic")

@@ -10,9 +10,12 @@ per file and is broadcast by adaptive execution when its measured size allows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tarmac.functions.parse import integer, strip_last
@@ -122,21 +125,59 @@ def landed_name(path: str) -> Column:
     return F.regexp_extract(path, r"(?:[0-9]{4}/)?[^/]+$", 0)
 
 
+RANGED_LINES = "source_file string, range_start long, range_length long, range_line long, line string"
+
+
+def ranged_lines(files: DataFrame) -> DataFrame:
+    """Lines of a batch or streaming text source, numbered from 1 within the byte range that their task read.
+
+    A large file is read by several tasks. A line belongs to the range it starts in.
+    """
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, seen = None, 0
+        for batch in batches:
+            names, starts = batch.column(0), batch.column(1)
+            new = pc.or_(pc.not_equal(names[1:], names[:-1]), pc.not_equal(starts[1:], starts[:-1])).to_numpy(zero_copy_only=False)
+            bounds = [0, *(np.flatnonzero(new) + 1), batch.num_rows]
+            numbers = []
+            for start, end in zip(bounds, bounds[1:]):
+                place = names[start].as_py(), starts[start].as_py()
+                seen = seen if place == current else 0
+                current = place
+                numbers.append(np.arange(seen + 1, seen + 1 + end - start))
+                seen += end - start
+            columns = [*batch.columns[:3], pa.array(np.concatenate(numbers), pa.int64()), batch.column(3)]
+            yield pa.RecordBatch.from_arrays(columns, ["source_file", "range_start", "range_length", "range_line", "line"])
+
+    span = [F.col("_metadata.file_block_start").alias("start"), F.col("_metadata.file_block_length").alias("length")]
+    return files.select(landed_name("_metadata.file_path").alias("name"), *span, "value").mapInArrow(number, RANGED_LINES)
+
+
+def numbered(lines: DataFrame) -> DataFrame:
+    """``ranged_lines`` of whole files as ``(source_file, line_no, line)``; other lines stay as they are.
+
+    A line's number is its place in its range plus the lines of the earlier ranges of the file. Only those counts,
+    one per range, travel between tasks.
+    """
+    if "range_start" not in lines.columns:
+        return lines
+    span = ["source_file", "range_start", "range_length"]
+    earlier = Window.partitionBy("source_file").orderBy("range_start").rowsBetween(Window.unboundedPreceding, -1)
+    counts = lines.groupBy(*span).agg(F.max("range_line").alias("_n"))
+    offsets = counts.select(*span, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    resplit = F.raise_error(F.lit("files were cut differently while they were read; set spark.sql.files.minPartitionNum")).cast("long")
+    return lines.join(offsets, span, "left").select(
+        "source_file", (F.coalesce("_before", resplit) + F.col("range_line")).alias("line_no"), "line"
+    )
+
+
 def read_csv_files(spark: SparkSession, location: str, year: int | None = None) -> DataFrame:
     """Numbered lines ``(source_file, line_no, line)`` of every CSV file under ``location``.
 
-    With ``year`` only files whose name holds that year are listed, so other years are never read.
-    Each file is read whole by one task and split at line feeds, which numbers its lines and keeps its
-    header with its data lines.
+    With ``year`` only files whose name holds that year are listed, so other years are never read. Files larger
+    than ``spark.sql.files.maxPartitionBytes`` are read by several tasks.
     """
     pattern = f"*{year}*.csv" if year is not None else "*.csv"
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", pattern)
-        .option("recursiveFileLookup", "true")
-        .load(location)
-    )
-    text = F.decode(F.col("content"), "UTF-8")
-    return files.select(
-        landed_name("path").alias("source_file"), F.posexplode(F.split(text, "\n", -1)).alias("pos", "line")
-    ).select("source_file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    files = spark.read.options(pathGlobFilter=pattern, recursiveFileLookup="true", lineSep="\n").text(location)
+    return numbered(ranged_lines(files))

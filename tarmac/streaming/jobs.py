@@ -57,7 +57,7 @@ def feed_records(lines: DataFrame, with_cancelled: bool = False) -> DataFrame:
     it every line emits twelve fields, the flag as written. Delays are kept as written when they are
     finite numbers and left empty otherwise.
     """
-    bound = csv_text.bind_fields(lines, ["source_file"])
+    bound = csv_text.bind_fields(csv_text.numbered(lines), ["source_file"])
     bound = bound.where(~csv_text.is_short(bound))
     if not with_cancelled:
         bound = bound.where(not_cancelled("Cancelled"))

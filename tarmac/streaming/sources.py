@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.sources.csv_text import landed_name
+from tarmac.sources.csv_text import ranged_lines
 from tarmac.sources.feed import kafka_messages
 
-BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """The saved table ``data_dir/name.parquet`` read as a file stream.
@@ -35,26 +33,17 @@ def landed_files(spark: SparkSession, landing: str, schema, pattern: str = "*.pa
 
 
 def landed_csv_files(spark: SparkSession, landing: str, pattern: str = "*.csv", max_files: int = 1) -> DataFrame:
-    """Raw CSV files as they land, as a stream of lines ``(source_file, line_no, line)``.
+    """Raw CSV files as they land, as a stream of lines for ``csv_text.numbered``.
 
-    Each file arrives whole in one micro-batch through the ``binaryFile`` source and is split into
-    numbered lines, so the header and the data lines of a file are always processed together. Suited to
-    files that fit in executor memory, as monthly on-time files do.
+    All lines of a file arrive in one micro-batch, so its header and data lines are processed together. Large
+    files are read by several tasks.
     """
-    from pyspark.sql import functions as F
-
     files = (
-        spark.readStream.format("binaryFile").schema(BINARY_FILE)
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", pattern)
+        spark.readStream.options(pathGlobFilter=pattern, recursiveFileLookup="true", lineSep="\n")
         .option("maxFilesPerTrigger", max_files)
-        .load(landing)
+        .text(landing)
     )
-    text = F.decode(F.col("content"), "UTF-8")
-    return files.select(
-        landed_name("path").alias("source_file"),
-        F.posexplode(F.split(text, "\n", -1)).alias("pos", "line"),
-    ).select("source_file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    return ranged_lines(files)
 
 
 def topic_stream(spark: SparkSession, brokers: str, topics: list[str]) -> DataFrame:

@@ -69,7 +69,7 @@ def test_landed_csv_files_stream_as_numbered_lines(spark):
             file.write(f"{HEADER}\n{year},1\n")
     query = landed_csv_files(spark, f"{root}/in").writeStream.option("checkpointLocation", f"{root}/ck").trigger(availableNow=True)
     jobs.run_to_end(query.format("parquet").start(f"{root}/out"))
-    lines = spark.read.parquet(f"{root}/out").where("line <> ''")
+    lines = csv_text.numbered(spark.read.parquet(f"{root}/out"))
     assert {(r.source_file, r.line_no) for r in lines.collect()} == {
         (f"{y}/ontime_{y}_01_000.csv", n) for y in (2007, 2008) for n in (1, 2)}
 
@@ -117,3 +117,21 @@ def test_unfinished_changes_are_not_read(spark):
         log.append(spark.createDataFrame([(1, batch)], "k int, v int"), batch)
     os.remove(f"{root}/changes/version=4/_SUCCESS")
     assert [tuple(r) for r in log.read(spark.createDataFrame([], "k int, v int")).collect()] == [(1, 3)]
+
+
+def test_large_files_are_read_in_ranges_with_exact_line_numbers(spark):
+    root = tempfile.mkdtemp(prefix="ranges-")
+    os.makedirs(f"{root}/2008")
+    texts = {f"2008/ontime_2008_0{n}_000.csv": [HEADER, *(f"2008,{i},{'é' * (i % 50)}" for i in range(size))] for n, size in ((1, 4000), (2, 1), (3, 900))}
+    for name, lines in texts.items():
+        with open(f"{root}/{name}", "w") as file:
+            file.write("\r\n".join(lines) + "\r\n")
+    whole = csv_text.read_csv_files(spark, root).collect()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    try:
+        found = csv_text.read_csv_files(spark, root)
+        assert spark.read.option("recursiveFileLookup", "true").text(root).rdd.getNumPartitions() > 10
+        assert sorted(found.collect()) == sorted(whole) == sorted((name, i, f"{line}\r") for name, lines in texts.items() for i, line in enumerate(lines, 1))
+        assert csv_text.scan_raw(found, "source_file").count() == 4901
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
