@@ -9,7 +9,7 @@ end is never tried again, so the time is linear in the length of the text.
 
 Decoding looks ids up in an offset table over one buffer that holds the bytes of all tokens.
 
-Pre-tokens repeat, so each Python worker remembers the ids of those it has met, up to a fixed number.
+Pre-tokens repeat, so each Python worker remembers the ids of those it has met lately, up to a fixed number.
 """
 
 from __future__ import annotations
@@ -31,7 +31,8 @@ PRE_TOKEN = regex.compile(
 )
 #: A blank that does not open a word: it belongs to a longer run of white space.
 LOOSE_BLANK = regex.compile(rf" (?:[{SPACE}]|\Z)")
-REMEMBERED = 400_000
+#: Entries of each table, about 150 bytes each.
+REMEMBERED = 50_000
 LONGEST_REMEMBERED = 64
 DECODED_AT_ONCE = 1 << 18
 
@@ -47,21 +48,56 @@ def byte_letters() -> dict[str, int]:
 
 
 class Memory(dict):
-    """Remembers ``compute(key)`` for short keys; forgets everything when full."""
+    """Remembers ``compute(key)`` for short keys: at least the last ``REMEMBERED`` / 2 it was asked for."""
 
     def __init__(self, compute):
         super().__init__()
         self.compute = compute
+        self.older: dict = {}
 
     def __missing__(self, key):
-        value = self.compute(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.compute(key)
         if len(key) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED:
+            if len(self) >= REMEMBERED // 2:
+                self.older = dict(self)
                 self.clear()
             self[key] = value
         return value
 
 
+class Decoder:
+    """The bytes of all tokens in one buffer, and where each token starts."""
+
+    def __init__(self, pieces: list[bytes]):
+        self.starts = np.concatenate([[0], np.cumsum([len(p) for p in pieces])])
+        self.buffer = np.frombuffer(b"".join(pieces), np.uint8)
+
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of a sequence of ids; ids outside the vocabulary stand for nothing."""
+        parts = []
+        ids = ids[(ids >= 0) & (ids < len(self.starts) - 1)]
+        for part in np.split(ids, range(DECODED_AT_ONCE, len(ids), DECODED_AT_ONCE)):
+            start = self.starts[part]
+            length = self.starts[part + 1] - start
+            ends = np.cumsum(length)
+            parts.append(self.buffer[np.arange(length.sum()) + np.repeat(start - ends + length, length)].tobytes())
+        return b"".join(parts).decode("utf-8", "replace")
+
+
+def read_pieces(spec: dict) -> list[bytes]:
+    """The bytes of every token by id, added tokens included."""
+    letters = byte_letters()
+    added = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    pieces = [b""] * (max([*spec["model"]["vocab"].values(), *added.values()]) + 1)
+    for token, i in spec["model"]["vocab"].items():
+        pieces[i] = token.encode() if token in added else bytes(letters[c] for c in token)
+    for content, i in added.items():
+        pieces[i] = content.encode()
+    return pieces
+
+
 class BytePairTokenizer:
     """A byte-level BPE vocabulary read from a ``tokenizers`` JSON file."""
 
@@ -99,12 +135,8 @@ class BytePairTokenizer:
         self.shorter = [next((ids[p[:n]] for n in range(len(p) - 1, 0, -1) if p[:n] in ids), -1) for p in self.pieces]
         self.compatible_pairs: dict[tuple[int, int], bool] = {}
 
-        for content, i in added.items():
-            self.pieces[i] = content.encode()
         self.added = {content: np.int32(i).tobytes() for content, i in added.items()}
         self.added_pattern = regex.compile("(" + "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
-        self.starts = np.concatenate([[0], np.cumsum([len(p) for p in self.pieces])])
-        self.buffer = np.frombuffer(b"".join(self.pieces), np.uint8)
 
         self.pre_tokens = Memory(lambda piece: np.array(self.encode_bytes(piece.encode()), np.int32).tobytes())
         self.words = Memory(lambda word: self._split_and_encode(" " + word))
@@ -130,7 +162,7 @@ class BytePairTokenizer:
                 before, b = self.made_at[b] + 1, self.halves[b][0]
             else:
                 break
-        if len(self.compatible_pairs) >= REMEMBERED:
+        if len(self.compatible_pairs) >= 2 * REMEMBERED:
             self.compatible_pairs.clear()
         self.compatible_pairs[left, right] = fits
         return fits
@@ -181,16 +213,12 @@ class BytePairTokenizer:
             ids = b"".join(self.added[x] if x in self.added else self._encode_plain(x) for x in self.added_pattern.split(text))
         return np.frombuffer(ids, np.int32)
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of a sequence of ids; ids outside the vocabulary stand for nothing."""
-        parts = []
-        ids = ids[(ids >= 0) & (ids < len(self.pieces))]
-        for part in np.split(ids, range(DECODED_AT_ONCE, len(ids), DECODED_AT_ONCE)):
-            start = self.starts[part]
-            length = self.starts[part + 1] - start
-            ends = np.cumsum(length)
-            parts.append(self.buffer[np.arange(length.sum()) + np.repeat(start - ends + length, length)].tobytes())
-        return b"".join(parts).decode("utf-8", "replace")
+
+@lru_cache(maxsize=2)
+def load_decoder(path: str) -> Decoder:
+    """The decoder of the tokenizer at ``path``, read once per Python process."""
+    with open(path, encoding="utf-8") as file:
+        return Decoder(read_pieces(json.load(file)))
 
 
 @lru_cache(maxsize=2)
@@ -218,9 +246,9 @@ def decoded(token_ids: Column, tokenizer_path: str) -> Column:
 
     @F.arrow_udf("string")
     def decode_ids(lists: pa.Array) -> pa.Array:
-        tokenizer = load_tokenizer(tokenizer_path)
+        decoder = load_decoder(tokenizer_path)
         empty = np.empty(0, np.int32)
-        return pa.array([tokenizer.decode(x.values.drop_null().to_numpy(zero_copy_only=False) if x.is_valid else empty) for x in lists], pa.string())
+        return pa.array([decoder.decode(x.values.drop_null().to_numpy(zero_copy_only=False) if x.is_valid else empty) for x in lists], pa.string())
 
     return decode_ids(token_ids)
 

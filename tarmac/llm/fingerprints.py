@@ -1,17 +1,14 @@
 """Document fingerprints from the content words that follow common words.
 
 Common words are spread evenly through running text and seldom occur in lists, menus and other boilerplate. Each
-one is an anchor; the chain of the next content words after it, other common words skipped, is a signature. The
-single words of a text are signatures too, so texts with few or no chains can be compared like any others. The
-distinct signatures of a text form its fingerprint, which survives edits elsewhere in the text. Two fingerprints
-are as alike as their sets overlap (Jaccard). Sets whose sizes lie too far apart can't overlap much, so they are
-told apart by their size class alone.
+one that a content word follows is an anchor, and so is the start of the text. An anchor with the chain of the next
+``CHAIN`` content words, common words between them skipped, is a signature. The distinct signatures of a text form
+its fingerprint, which survives edits elsewhere in the text. Two fingerprints are as alike as their sets overlap
+(Jaccard).
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,27 +20,36 @@ COMMON_WORDS = (
     "el los las y en que por con una del se no"
 )
 CHAIN = 2
-#: Common words in a row that a chain may skip. Java's matcher recurses once for each.
-MOST_SKIPPED = 8
+WHITE_SPACE = " \t\n\x0b\x0c\r"
 SPACE = r"[\x20\x09-\x0D]"
+#: Ties a common word to the word after it.
+TIE = "\x01"
 
 
 def signatures(text: Column, chain: int = CHAIN) -> Column:
     """The sorted distinct signatures of a text as ``array<bigint>``; null counts as an empty text.
 
-    Every chain and every word is a signature, however many of them a text has. A text without words has one
-    signature, the hash of the whole text.
+    Every text with words has one signature at least, that of its start; a text without words has the hash of the
+    whole text. A chain that reaches the end of the text is cut short there.
     """
-    common = "(?:" + "|".join(sorted(set(COMMON_WORDS.split()))) + ")"
-    skipped = rf"(?:{SPACE}++{common}(?={SPACE})){{0,{MOST_SKIPPED}}}+"
-    follow = rf"{skipped}{SPACE}++[^\x20\x09-\x0D]++"
+    common = "|".join(sorted(set(COMMON_WORDS.split())))
     whole = F.coalesce(text, F.lit(""))
-    spans = F.regexp_extract_all(
-        F.lower(whole), F.lit(rf"(?<![^\x20\x09-\x0D])(?={common}{SPACE})(?=({common}{follow * chain}))"), F.lit(1)
-    )
-    hashed = F.transform(spans, lambda s: F.xxhash64(F.regexp_replace(s, rf"{SPACE}+({common}(?={SPACE}){SPACE}+){{0,{MOST_SKIPPED}}}", " ")))
-    words = F.transform(F.regexp_extract_all(F.lower(whole), F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0)), lambda w: F.xxhash64(w))
-    return F.when(F.rlike(whole, F.lit(r"[^\x20\x09-\x0D]")), F.array_sort(F.array_distinct(F.concat(hashed, words)))).otherwise(F.array(F.xxhash64(whole)))
+    words = F.btrim(F.lower(whole), F.lit(WHITE_SPACE))
+    tied = F.regexp_replace(words, rf"(?<![^\x20\x09-\x0D])({common}){SPACE}+", f"$1{TIE}")
+    content = lambda word: F.substring_index(word, TIE, -1)
+
+    def of_words(word: Column) -> Column:
+        """One signature for the first word and for every word that is tied to a common one."""
+        anchored = lambda i: (i == 0) | F.contains(F.get(word, i), F.lit(TIE))
+        follow = lambda i: [F.coalesce(content(F.get(word, i + k)), F.lit("")) for k in range(1, chain)]
+        return F.transform(
+            F.filter(F.sequence(F.lit(0), F.size(word) - 1), anchored),
+            lambda i: F.xxhash64(F.substring_index(F.get(word, i), TIE, -2), *follow(i)),
+        )
+
+    # Bound to a name by a list of one, so that the text is split once.
+    split = F.transform(F.array(F.split(tied, f"{SPACE}+")), of_words)
+    return F.when(words != "", F.array_sort(F.array_distinct(F.get(split, F.lit(0))))).otherwise(F.array(F.xxhash64(whole)))
 
 
 def as_text(signature_set: Column) -> Column:
@@ -51,14 +57,7 @@ def as_text(signature_set: Column) -> Column:
     return F.array_join(F.transform(signature_set, lambda s: F.lpad(F.hex(s), 16, "0")), "")
 
 
-def size_class(signature_set: Column, least: float) -> Column:
-    """The size class of a set: sets with an overlap of ``least`` or more are in the same or neighbouring classes."""
-    return F.floor(F.log(F.size(signature_set).cast("double")) / -math.log(least) + 1e-9)
-
-
-def likeness(a: Column, b: Column, least: float = 0.05) -> Column:
-    """The Jaccard likeness of two signature sets, from 0 to 1; 0 if their sizes rule out ``least``."""
+def likeness(a: Column, b: Column) -> Column:
+    """The Jaccard likeness of two signature sets, from 0 to 1."""
     shared = F.size(F.array_intersect(a, b))
-    jaccard = shared / (F.size(a) + F.size(b) - shared)
-    far = F.abs(size_class(a, least) - size_class(b, least)) > 1
-    return F.when(far, F.lit(0.0)).otherwise(jaccard)
+    return shared / (F.size(a) + F.size(b) - shared)

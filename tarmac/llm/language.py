@@ -17,6 +17,8 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.llm.rows import packed, unpacked
+
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 12
@@ -173,6 +175,13 @@ def predicted_language(text: Column, network: ByteNetwork) -> Column:
 
 
 def identified_documents(docs: DataFrame, network: ByteNetwork) -> DataFrame:
-    """The rows of ``docs`` whose text has a recognisable language; columns stay as they are."""
-    found = docs.withColumn("_found", predicted_language(F.col("text"), network))
-    return found.where(F.col("_found.lang_pred") != UNKNOWN).drop("_found")
+    """The rows of ``docs`` whose text is in a language: null texts and texts without a letter go.
+
+    Where ``lang`` is null it takes the predicted language, or stays null if the network knows none. Other columns
+    stay as they are, whatever their names. Repeated rows all stay; an empty table stays empty.
+    """
+    rows = packed(docs).where(F.rlike("row.text", F.lit(r"\p{L}")))
+    # Labelled texts are not looked at.
+    found = predicted_language(F.when(F.col("row.lang").isNull(), F.col("row.text")), network)
+    rows = rows.select("row", F.nullif(found["lang_pred"], F.lit(UNKNOWN)).alias("found"))
+    return unpacked(rows, docs, lang=F.coalesce("row.lang", "found"))

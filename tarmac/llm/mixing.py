@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.operators.ordering import running_totals
+from tarmac.llm.rows import packed, unpacked
 from tarmac.session import shared_root
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -97,14 +98,11 @@ def mix_sources(
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs``, each repeated as often as ``mix_sources`` takes it; columns as they are.
+    """The rows of ``docs``, each repeated as often as ``mix_sources`` takes it; columns as they are, whatever their names.
 
-    Rows that share a ``doc_id`` are all repeated as often as the one that is taken most.
+    Rows that share a ``doc_id`` are all repeated as often as the one that is taken most. Rows without words are
+    taken with their neighbours. An empty table stays empty.
     """
-    copies = mix_sources(docs, **options).groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    copies = copies.where("_copies > 0").withColumnRenamed("doc_id", "_doc_id")
-    return (
-        docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_doc_id")))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-        .select(*docs.columns)
-    )
+    copies = mix_sources(docs, **options).groupBy(F.col("doc_id").alias("id")).agg(F.max("copies").cast("int").alias("copies"))
+    taken = packed(docs).join(copies.where("copies > 0"), F.col("row.doc_id").eqNullSafe(F.col("id")))
+    return unpacked(taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))), docs)

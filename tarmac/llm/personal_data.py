@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.llm.rows import packed, unpacked
 from tarmac.session import shared_root
 
 KINDS = ("email", "ip", "card", "phone")
@@ -177,8 +178,17 @@ def masked(text: Column, spans: Column) -> Column:
 
 
 def masked_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` with personal data in ``text`` masked and ``n_chars`` adjusted; null texts stay null."""
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    found = find_personal_data(keyed, keep=["_key"]).where(F.size("spans") > 0).groupBy("_key").agg(F.first("spans").alias("_spans"))
-    done = keyed.join(found, "_key", "left").withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(masked(F.col("text"), F.col("_spans"))))
-    return done.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.length("text"))).select(*docs.columns)
+    """The rows of ``docs`` with personal data in ``text`` masked and ``n_chars``, if there is one, adjusted.
+
+    Null texts stay null. Other columns stay as they are, whatever their names. Repeated rows are masked alike; an
+    empty table stays empty.
+    """
+    keyed = packed(docs).withColumn("key", F.xxhash64("row.doc_id", "row.text"))
+    found = find_personal_data(keyed.select("key", "row.text"), keep=["key"]).where(F.size("spans") > 0)
+    found = found.groupBy("key").agg(F.first("spans").alias("spans"))
+    done = keyed.join(found, "key", "left")
+    done = done.select("row", F.when(F.col("spans").isNotNull(), masked(F.col("row.text"), F.col("spans"))).alias("masked"))
+    kept = {"text": F.coalesce("masked", "row.text")}
+    if "n_chars" in docs.columns:
+        kept["n_chars"] = F.coalesce(F.length("masked"), "row.n_chars")
+    return unpacked(done, docs, **kept)

@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -97,10 +97,15 @@ def compare_chunks(contents: list[bytes], docs: np.ndarray, starts: np.ndarray)
     return [np.flatnonzero(new[b : b + n - LENGTH + 1]).tolist() for b, n in zip(begins.tolist(), sizes.tolist(), strict=True)]
 
 
+def place_id() -> Column:
+    """A document's place in the order that tells which passage is the earlier one. Texts without an id come last."""
+    return F.coalesce(F.col("doc_id"), F.lit(1 << 62) + F.pmod(F.xxhash64("text"), F.lit(1 << 61)))
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Per document with repeated passages its ``doc_id`` and ``spans``, pairs (from, to) of byte places that may overlap."""
     spark = docs.sparkSession
-    texts = docs.select("doc_id", "text")
+    texts = docs.select(place_id().alias("doc_id"), "text")
 
     def count_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -183,8 +188,8 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """Per row of ``docs`` (``doc_id``, ``text``): ``kept``, the bytes that stay, and ``removed``, the spans that go.
 
     ``removed`` lists (from, to) byte places in order, without overlaps or gaps of length 0. Null and empty texts keep no
-    bytes. Rows that share a ``doc_id`` count as one document, so they don't remove each other's text. An empty table
-    gives an empty result.
+    bytes. Rows that share a ``doc_id`` count as one document, so they don't remove each other's text; so do equal texts
+    without an id. An empty table gives an empty result.
     """
     shared_root(docs.sparkSession)
     spans = repeated_spans(docs).withColumnRenamed("doc_id", "_doc")
@@ -205,5 +210,5 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         kind = pa.list_(pa.struct([("from", pa.int64()), ("to", pa.int64())]))
         return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(removed, kind)], ["kept", "removed"])
 
-    joined = docs.select("doc_id", "text").join(spans, F.col("doc_id") == F.col("_doc"), "left")
+    joined = docs.select("doc_id", "text").join(spans, place_id() == F.col("_doc"), "left")
     return joined.select("doc_id", "text", cut("text", "spans").alias("c")).select("doc_id", "text", "c.*")

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tarmac.llm.components import connected_components
+from tarmac.llm.rows import packed, unpacked
 from tarmac.session import shared_root
 
 BITS = 64
@@ -177,6 +178,17 @@ def similar_links(distinct: DataFrame, most_bits: int) -> DataFrame:
     return sent.mapInArrow(meet, "a long, b long").distinct()
 
 
+def components(hashed: DataFrame, first: Column, most_bits: int) -> tuple[DataFrame, DataFrame]:
+    """Groups of near duplicates among rows with a fingerprint ``fp``.
+
+    Returns the ``root`` of every distinct fingerprint, and per root the ``first`` value of its rows.
+    """
+    distinct = hashed.groupBy("fp").agg(F.min(first).alias("first")).checkpoint()
+    roots = connected_components(similar_links(distinct, most_bits)).withColumnRenamed("node", "fp")
+    rooted = distinct.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp")).checkpoint()
+    return rooted.select("fp", "root"), rooted.groupBy("root").agg(F.min("first").alias("first"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, most_bits: int = 4, text: str = "text") -> DataFrame:
     """Per row of ``docs`` its ``doc_id``, ``fp`` and ``component_id``.
 
@@ -187,18 +199,21 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, most_bits: int = 4, text:
     """
     shared_root(docs.sparkSession)
     hashed = docs.select("doc_id", fingerprints(F.col(text), shingle).alias("fp")).checkpoint()
-    distinct = hashed.groupBy("fp").agg(F.min("doc_id").alias("first")).checkpoint()
-    roots = connected_components(similar_links(distinct, most_bits)).withColumnRenamed("node", "fp")
-    rooted = distinct.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp")).checkpoint()
-    named = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    return hashed.join(rooted.join(named, "root").select("fp", "component_id"), "fp").select("doc_id", "fp", "component_id")
+    rooted, named = components(hashed, F.col("doc_id"), most_bits)
+    found = rooted.join(named, "root").select("fp", F.col("first").alias("component_id"))
+    return hashed.join(found, "fp").select("doc_id", "fp", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 4, most_bits: int = 4) -> DataFrame:
-    """The rows of ``docs`` that name their group of near duplicates: the one with the smallest ``doc_id``.
+    """One row of ``docs`` for each group of near duplicates: the one with the smallest ``doc_id``, null ids last.
 
-    Columns stay as they are. If several rows share that ``doc_id``, all of them stay.
+    Columns stay as they are, whatever their names. Of rows that share that id, one stays, and of equal rows too. An
+    empty table stays empty.
     """
-    kept = near_duplicates(docs, shingle, most_bits).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = kept.select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    shared_root(docs.sparkSession)
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("body"))
+    hashed = docs.select(key.alias("key"), fingerprints(F.col("text"), shingle).alias("fp")).checkpoint()
+    kept = components(hashed, F.col("key"), most_bits)[1].select("first.id", F.col("first.body").alias("body"))
+    rows = packed(docs).select("row", F.col("row.doc_id").alias("id"), F.xxhash64("row.text").alias("body"))
+    rows = rows.join(kept, rows["id"].eqNullSafe(kept["id"]) & (rows["body"] == kept["body"]), "left_semi")
+    return unpacked(rows.dropDuplicates(["id", "body"]), docs)

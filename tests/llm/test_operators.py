@@ -19,13 +19,13 @@ from tarmac.llm.run_length_index import RunLengthIndex
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 PROSE = "the quick brown fox and a lazy dog walk to the river while it rains on them "
 TEXTS = [None, "", " \n\t", "!!! ...", "héllo wörld 😀 <|endoftext|> 's  x", PROSE * 3, PROSE * 3, PROSE * 3000, "a" * 50_000, "der " * 5_000]
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, fp string, size string, _row string"
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, fp string, size string, _row string, row string, _key string, copies string"
 
 
 @pytest.fixture(scope="module")
 def odd(spark):
     """Odd texts, a repeated row, nulls in other columns, and extra columns named like inner ones."""
-    rows = [(i, t, None if i % 3 else "en", None if i % 2 else "web", 1, "x", "y", "z") for i, t in enumerate(TEXTS)]
+    rows = [(i, t, None if i % 3 else "en", None if i % 2 else "web", 1, *"uvwxyz") for i, t in enumerate(TEXTS)]
     return spark.createDataFrame([*rows, rows[5]], SCHEMA)
 
 
@@ -52,10 +52,17 @@ def test_odd_rows_each_give_a_row_and_an_empty_table_none(odd, name):
     assert OPERATORS[name](odd.limit(0)).collect() == []
 
 
-@pytest.mark.parametrize("stage", [mixing.mixed_documents, personal_data.masked_documents, simhash.without_near_duplicates])
+STAGES = [
+    lambda d: language.identified_documents(d, language.fit_language_network(d)),
+    mixing.mixed_documents, personal_data.masked_documents, simhash.without_near_duplicates,
+]
+
+
+@pytest.mark.parametrize("stage", STAGES)
 def test_filters_return_the_columns_they_were_given(odd, stage):
     done = stage(odd)
     assert done.columns == odd.columns and done.count() > 0
+    assert all(tuple(r)[-6:] == tuple("uvwxyz") for r in done.collect())
     assert stage(odd.limit(0)).count() == 0
 
 
@@ -65,12 +72,12 @@ def _noise(seed: int, parts: list[str], n: int, most: int = 30) -> list[str]:
 
 
 def test_encoding_equals_the_tokenizers_library():
-    ours, library = bpe.load_tokenizer(VOCABULARY), Tokenizer.from_file(VOCABULARY)
+    ours, decoder, library = bpe.load_tokenizer(VOCABULARY), bpe.load_decoder(VOCABULARY), Tokenizer.from_file(VOCABULARY)
     parts = ["a", "b", " ", "  ", "\n", "\t", "'s", "'ll", "é", "€", "😀", "<|endoftext|>", "0", "12", "_", "　", "\x1c", "\x85", "the", " ing", "aaaa"]
     for text in _noise(1, parts, 3000):
         ids = library.encode(text, add_special_tokens=False).ids
         assert ours.encode(text).tolist() == ids
-        assert ours.decode(np.array(ids, np.int32)) == text
+        assert decoder.decode(np.array(ids, np.int32)) == text
 
 
 def test_token_counts_equal_encoding_with_few_common_pieces(odd, monkeypatch):
@@ -88,6 +95,28 @@ def test_language_on_held_out_texts(spark, data_root):
     assert network.predict("12 !?") == ("und", 0.0)
 
 
+def test_unlabelled_texts_are_kept_and_labelled_where_possible(spark):
+    rows = [(1, "some words", None), (2, "12 !", None), (3, None, "en"), (4, "mots", "fr")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    keep = lambda some: {r.doc_id: r.lang for r in language.identified_documents(some, language.fit_language_network(some)).collect()}
+    assert keep(docs.withColumn("lang", F.lit(None).cast("string"))) == {1: None, 4: None}
+    assert keep(docs) == {1: "fr", 4: "fr"}
+
+
+def test_one_row_of_each_group_of_copies_stays(spark):
+    text = " ".join(f"word{i}" for i in range(50))
+    rows = [(5, text), (5, text), (5, text.upper()), (None, text), (None, "lonely words here"), (None, "lonely words here"), (9, "other text")]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text[:5].upper()) for r in kept) == [(0, "LONEL"), (5, "WORD0"), (9, "OTHER")]
+
+
+def test_texts_without_an_id_can_repeat_each_other(spark):
+    passage = "a passage that occurs again " * 8
+    docs = spark.createDataFrame([(None, f"ein {passage}"), (None, f"two {passage}"), (7, f"three {passage}")], "doc_id long, text string")
+    kept = sorted(bytes(r.kept)[:5] for r in repeats.without_repeats(docs).collect())
+    assert kept == [b"ein", b"three", b"two"]
+
+
 def test_copies_take_one_place_in_the_language_sample(spark, monkeypatch):
     monkeypatch.setattr(language, "PER_LANGUAGE", 20)
     monkeypatch.setattr(language, "train", lambda texts, languages: texts)
@@ -198,7 +227,25 @@ def test_near_copies_with_seven_and_eight_chains_are_alike(spark):
     parts = [f"the stone{i} bridge{i}" for i in range(8)]
     row = spark.createDataFrame([(" ".join(parts), " ".join(parts[:-1]))], "a string, b string")
     near = row.select(fingerprints.likeness(*[fingerprints.signatures(F.col(c)) for c in "ab"])).first()[0]
-    assert near == pytest.approx(22 / 25)
+    assert near == pytest.approx(7 / 8)
+
+
+def test_signatures_equal_a_plain_walk_over_the_words(spark):
+    common = set(fingerprints.COMMON_WORDS.split())
+    texts = _noise(9, ["the ", "of\t", " and", "And ", "house ", "river\n", "é ", "  ", "a ", "stone"], 300, 14) + ["the " * 30_000 + "end of", "word"]
+
+    def plain(text: str) -> set:
+        words = re.findall(r"[^\x20\x09-\x0D]+", text.lower())
+        content = [i for i, w in enumerate(words) if w not in common or i == len(words) - 1]
+        after = {i: words[j] for i, j in zip(content, content[1:])}
+        return {(words[i - 1] if i and words[i - 1] in common else "", words[i], after.get(i, "")) for k, i in enumerate(content) if k == 0 or words[i - 1] in common}
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "i int, text string")
+    hashed = lambda s: F.xxhash64(F.when(s["a"] != "", F.concat(s["a"], F.lit(fingerprints.TIE), s["w"])).otherwise(s["w"]), s["n"])
+    want = spark.createDataFrame([(i, sorted(plain(t))) for i, t in enumerate(texts)], "i int, s array<struct<a: string, w: string, n: string>>")
+    rows = docs.join(want, "i").select("text", "s", fingerprints.signatures(F.col("text")).alias("found"), F.array_sort(F.transform("s", hashed)).alias("want"))
+    for r in rows.collect():
+        assert r.found == r.want if r.s else len(r.found) == 1
 
 
 def test_control_strings_in_chats_can_be_read_back(spark):
