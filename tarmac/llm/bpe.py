@@ -15,6 +15,7 @@ Pre-tokens repeat, so each Python worker remembers the ids of those it has met l
 from __future__ import annotations
 
 import json
+from array import array
 from functools import lru_cache
 
 import ahocorasick
@@ -32,7 +33,7 @@ PRE_TOKEN = regex.compile(
 #: A blank that does not open a word: it belongs to a longer run of white space.
 LOOSE_BLANK = regex.compile(rf" (?:[{SPACE}]|\Z)")
 #: Entries of each table, about 150 bytes each.
-REMEMBERED = 50_000
+REMEMBERED = 150_000
 LONGEST_REMEMBERED = 64
 DECODED_AT_ONCE = 1 << 18
 
@@ -138,8 +139,9 @@ class BytePairTokenizer:
         self.added = {content: np.int32(i).tobytes() for content, i in added.items()}
         self.added_pattern = regex.compile("(" + "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
 
-        self.pre_tokens = Memory(lambda piece: np.array(self.encode_bytes(piece.encode()), np.int32).tobytes())
-        self.words = Memory(lambda word: self._split_and_encode(" " + word))
+        self.sizes = list(map(len, self.pieces))
+        self.pre_tokens = Memory(lambda piece: self.encode_bytes(piece.encode()))
+        self.words = Memory(lambda word: self._encode_word(" " + word))
 
     def compatible(self, left: int, right: int) -> bool:
         """Whether merging the joined bytes of two tokens from scratch ends in exactly these two.
@@ -148,9 +150,6 @@ class BytePairTokenizer:
         at each moment: if a merge of those two was due before the merge just undone, it would have come
         first and crossed the border. Equal merges happen from left to right.
         """
-        known = self.compatible_pairs.get((left, right))
-        if known is not None:
-            return known
         a, b, before, fits = left, right, len(self.merged_at), True
         while True:
             if self.merged_at.get((a, b), before) < before:
@@ -162,42 +161,52 @@ class BytePairTokenizer:
                 before, b = self.made_at[b] + 1, self.halves[b][0]
             else:
                 break
-        if len(self.compatible_pairs) >= 2 * REMEMBERED:
+        if len(self.compatible_pairs) >= REMEMBERED:
             self.compatible_pairs.clear()
         self.compatible_pairs[left, right] = fits
         return fits
 
-    def encode_bytes(self, piece: bytes) -> list[int]:
-        """The token ids of one pre-token."""
-        n = len(piece)
+    def encode_bytes(self, piece: bytes) -> bytes:
+        """The token ids of one pre-token, as 32-bit numbers."""
+        n, sizes, shorter, known = len(piece), self.sizes, self.shorter, self.compatible_pairs
         longest = [-1] * n
         for end, token in self.automaton.iter(piece[::-1].decode("latin-1")):
             if longest[n - 1 - end] < 0:
                 longest[n - 1 - end] = token
         found: list[int] = []
         dead = bytearray(n + 1)
-        at = 0
+        at, last = 0, -1
         while at < n:
             token = longest[at]
             while True:
                 while token >= 0:
-                    end = at + len(self.pieces[token])
-                    if not dead[end] and (not found or self.compatible(found[-1], token)):
-                        break
-                    token = self.shorter[token]
+                    end = at + sizes[token]
+                    if not dead[end]:
+                        if last < 0:
+                            break
+                        fits = known.get((last, token))
+                        if self.compatible(last, token) if fits is None else fits:
+                            break
+                    token = shorter[token]
                 if token >= 0:
                     break
                 dead[at] = 1
                 token = found.pop()
-                at -= len(self.pieces[token])
-                token = self.shorter[token]
+                last = found[-1] if found else -1
+                at -= sizes[token]
+                token = shorter[token]
             found.append(token)
-            at = end
-        return found
+            at, last = end, token
+        return array("i", found).tobytes()
 
     def _split_and_encode(self, text: str) -> bytes:
         return b"".join(map(self.pre_tokens.__getitem__, PRE_TOKEN.findall(text)))
 
+    def _encode_word(self, word: str) -> bytes:
+        pieces = PRE_TOKEN.findall(word)
+        # A word of one piece is remembered as a word; its piece need not be remembered too.
+        return self.encode_bytes(word.encode()) if len(pieces) == 1 else b"".join(map(self.pre_tokens.__getitem__, pieces))
+
     def _encode_plain(self, text: str) -> bytes:
         if LOOSE_BLANK.search(text):
             return self._split_and_encode(text)

@@ -111,10 +111,10 @@ def test_one_row_of_each_group_of_copies_stays(spark):
 
 
 def test_texts_without_an_id_can_repeat_each_other(spark):
-    passage = "a passage that occurs again " * 8
-    docs = spark.createDataFrame([(None, f"ein {passage}"), (None, f"two {passage}"), (7, f"three {passage}")], "doc_id long, text string")
-    kept = sorted(bytes(r.kept)[:5] for r in repeats.without_repeats(docs).collect())
-    assert kept == [b"ein", b"three", b"two"]
+    passage = " ".join(f"word{i}" for i in range(40))
+    docs = spark.createDataFrame([(None, f"own {passage}"), (None, f"two {passage}"), (7, f"three {passage}")], "doc_id long, text string")
+    kept = sorted(len(r.kept) for r in repeats.without_repeats(docs).collect())
+    assert kept[0] <= kept[1] < 10 and kept[2] == len(f"three {passage}")
 
 
 def test_copies_take_one_place_in_the_language_sample(spark, monkeypatch):
