@@ -1,29 +1,30 @@
 """Structured Streaming jobs: clean record feeds, running rankings and stored tables kept current.
 
 Every job takes a streaming DataFrame (landed files, a replayed table or a topic), an output folder and
-a checkpoint folder, and returns the started ``StreamingQuery``. Stateful jobs keep their running sums in
-Spark's checkpointed state store, so a restart resumes with the same state and offsets. Sinks inside
-``foreachBatch`` write absolute values into batch-addressed folders or touched partitions only, so a
+a checkpoint folder, and returns the started ``StreamingQuery``. Stateful jobs keep their running sums and best
+legs in Spark's checkpointed state store and nowhere else, so a restart resumes with the same state and offsets.
+Sinks inside ``foreachBatch`` write absolute values into batch-addressed folders or touched partitions only, so a
 replayed micro-batch leaves the same output.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tarmac.functions.parse import finite_double, not_cancelled
 from tarmac.operators.delays import flown
-from tarmac.operators.itineraries import NOON, join_best_legs, usable_legs
+from tarmac.operators.itineraries import LEG_FIELDS, trip_legs
 from tarmac.operators.joins import broadcast_if_small
 from tarmac.operators.ranking import top_k, top_k_per_group
 from tarmac.sources import csv_text
 from tarmac.sources.feed import ALL_TOPIC, FILTERED_TOPIC, decode_records, quarantined
 from tarmac.sources.ontime import in_year_files
-from tarmac.streaming.changelog import ChangeLog
 from tarmac.streaming import store
 
 # The trigger of the live flight streams; replays pass {"availableNow": True} to drain and stop.
@@ -171,58 +172,56 @@ def watched(rows: DataFrame, watchlist: DataFrame | None, *keys: str) -> DataFra
     return rows.join(broadcast_if_small(watchlist.select(*keys).distinct()), list(keys), "left_semi")
 
 
-def member_delay_sums(
-    messages: DataFrame, group: str, member: str, measure: str, watchlist: DataFrame | None = None
-) -> DataFrame:
-    """Running sum and count of ``measure`` per (group, member) over not-cancelled records.
+def member_delay_sums(messages: DataFrame, members: Sequence[str], watchlist: DataFrame | None = None) -> DataFrame:
+    """Running sum and count of departure delay per (origin, board, member) over not-cancelled records.
 
-    With a watchlist only its groups are kept, before anything is summed or stored."""
+    There is a board for each column named in ``members``. With a watchlist only its origins are kept, before
+    anything is summed or stored."""
     records = flown(decode_records(messages.where(F.col("topic") == FILTERED_TOPIC), keep=()))
-    usable = records.where(F.col(measure).isNotNull() & F.col(group).isNotNull() & F.col(member).isNotNull())
-    return watched(usable, watchlist, group).groupBy(group, member).agg(F.sum(measure).alias("total_delay"), F.count(F.lit(1)).alias("n_flights"))
+    usable = watched(records.where(F.col("dep_delay").isNotNull() & F.col("origin").isNotNull()), watchlist, "origin")
+    boards = F.array(*[F.struct(F.lit(m).alias("board"), F.col(m).alias("member")) for m in members])
+    each = usable.select("origin", "dep_delay", F.inline(boards)).where(F.col("member").isNotNull())
+    return each.groupBy("origin", "board", "member").agg(F.sum("dep_delay").alias("total_delay"), F.count(F.lit(1)).alias("n_flights"))
 
 
-BOARD_SCHEMA = "origin STRING, {member} STRING, mean_delay DOUBLE, rank BIGINT"
-STATS_SCHEMA = "origin STRING, {member} STRING, total_delay DOUBLE, n_flights BIGINT"
+BOARD_SCHEMA = "origin STRING, board STRING, member STRING, mean_delay DOUBLE, rank BIGINT"
 
 
 def start_leaderboard(
     messages: DataFrame,
-    member: str,
+    members: str | Sequence[str],
     out: str,
     checkpoint: str,
     k: int = 10,
     trigger: dict | None = None,
-    compact_every: int = 20,
     watchlist: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Keep a per-origin top ``k`` of ``member`` by mean departure delay at ``out/board``, for all origins or
-    those in the ``origin`` column of ``watchlist``.
+    """Keep a per-origin top ``k`` by mean departure delay at ``out``, one board for each of ``members``, for all
+    origins or those in the ``origin`` column of ``watchlist``.
 
-    State holds every member's sum and count. Each batch receives the members whose sums changed and
-    appends them to the member-stats log, re-ranks only the origins it touched from their full member
-    stats, and appends those origins' new boards; the board of an origin is its latest appended one, so
-    members that fell out are gone even when they got no new record.
+    State holds every member's sum and count, at most one per pair of airports however long the stream runs. Each
+    batch ranks them anew and replaces the partitions of the origins whose boards changed, so members that fell
+    out are gone even when they got no new record.
     """
-    stats = ChangeLog(f"{out}/member_stats", ["origin", member], compact_every=compact_every)
-    board_log = ChangeLog(f"{out}/board", ["origin"], replace_groups=True, compact_every=compact_every)
+    boards = [members] if isinstance(members, str) else list(members)
 
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        stats.append(changed.select("origin", member, "total_delay", "n_flights"), batch_id)
-        saved = stats.batch(changed.select("origin", member, "total_delay", "n_flights"), batch_id)
-        touched = stats.read(saved, saved, ["origin"])
-        means = touched.withColumn("mean_delay", F.col("total_delay") / F.col("n_flights"))
-        board = top_k_per_group(means, ["origin"], [F.col("mean_delay").asc(), F.col(member).asc()], k)
-        board_log.append(board.select("origin", member, "mean_delay", "rank"), batch_id)
+    def handle(sums: DataFrame, batch_id: int) -> None:
+        means = sums.withColumn("mean_delay", F.col("total_delay") / F.col("n_flights"))
+        board = top_k_per_group(means, ["origin", "board"], [F.col("mean_delay").asc(), F.col("member").asc()], k)
+        store.replace_changed(board.select("origin", "board", "member", "mean_delay", "rank"), out, "origin")
+
+    return _start(member_delay_sums(messages, boards, watchlist), handle, checkpoint, trigger, mode="complete")
 
-    sums = member_delay_sums(messages, "origin", member, "dep_delay", watchlist)
-    return _start(sums, handle, checkpoint, trigger, mode="update")
+
+def read_boards(spark, out: str) -> DataFrame:
+    """All leaderboards a ``start_leaderboard`` stream maintains at ``out``."""
+    return store.read_table(spark, out, BOARD_SCHEMA)
 
 
 def read_board(spark, out: str, member: str) -> DataFrame:
-    """The leaderboard a ``start_leaderboard`` stream maintains at ``out``."""
-    like = spark.createDataFrame([], BOARD_SCHEMA.format(member=member))
-    return ChangeLog(f"{out}/board", ["origin"], replace_groups=True).read(like)
+    """The leaderboard of ``member`` that a ``start_leaderboard`` stream maintains at ``out``."""
+    board = read_boards(spark, out).where(F.col("board") == member)
+    return board.select("origin", F.col("member").alias(member), "mean_delay", "rank")
 
 
 def route_delay_sums(messages: DataFrame, watchlist: DataFrame | None = None) -> DataFrame:
@@ -241,49 +240,62 @@ def start_route_means(
     checkpoint: str,
     watchlist: DataFrame | None = None,
     trigger: dict | None = None,
-    compact_every: int = 20,
 ) -> StreamingQuery:
-    """Upsert the routes whose mean arrival delay changed into the table at ``out`` after every batch:
-    only the changed routes are written."""
-    log = ChangeLog(out, ["origin", "dest"], compact_every=compact_every)
+    """Keep the mean arrival delay of every route at ``out``: each batch replaces the partitions of the origins that
+    have a changed route and leaves the others alone."""
 
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        rows = changed.select("origin", "dest", "n_flights", (F.col("total_delay") / F.col("n_flights")).alias("mean_delay"))
-        log.append(rows, batch_id)
+    def handle(sums: DataFrame, batch_id: int) -> None:
+        means = (F.col("total_delay") / F.col("n_flights")).alias("mean_delay")
+        store.replace_changed(sums.select("origin", "dest", "n_flights", means), out, "origin")
 
-    return _start(route_delay_sums(messages, watchlist), handle, checkpoint, trigger, mode="update")
+    return _start(route_delay_sums(messages, watchlist), handle, checkpoint, trigger, mode="complete")
 
 
 def read_route_means(spark, out: str) -> DataFrame:
     """The route table a ``start_route_means`` stream maintains at ``out``."""
-    return ChangeLog(out, ["origin", "dest"]).read(spark.createDataFrame([], ROUTE_MEANS_SCHEMA))
-
-
-def best_leg_state(messages: DataFrame, watchlist: DataFrame | None = None) -> DataFrame:
-    """Running best leg per (flight_date, origin, dest, half) from the not-cancelled topic.
-
-    With a watchlist of trips (``origin``, ``via``, ``dest``) only legs on their routes are kept."""
-    records = decode_records(messages.where(F.col("topic") == FILTERED_TOPIC), keep=())
-    legs = usable_legs(records).withColumn("half", F.when(F.col("crs_dep_time") < NOON, "am").otherwise("pm"))
-    if watchlist is not None:
-        first = watchlist.select("origin", F.col("via").alias("dest"), F.lit("am").alias("half"))
-        second = watchlist.select(F.col("via").alias("origin"), "dest", F.lit("pm").alias("half"))
-        legs = watched(legs, first.unionByName(second), "origin", "dest", "half")
-    best = F.min(F.struct("arr_delay", "crs_dep_time", "carrier", "flight_num")).alias("b")
-    return legs.groupBy("flight_date", "origin", "dest", "half").agg(best, F.count(F.lit(1)).alias("n_legs"))
+    return store.read_table(spark, out, ROUTE_MEANS_SCHEMA)
 
 
-LEG_SCHEMA = (
-    "flight_date DATE, origin STRING, dest STRING, half STRING, carrier STRING, flight_num STRING, "
-    "crs_dep_time INT, arr_delay DOUBLE, n_legs BIGINT"
-)
 TRIP_SCHEMA = (
     "start_date DATE, origin STRING, via STRING, dest STRING, leg1_carrier STRING, leg1_flight_num STRING, "
     "leg1_crs_dep_time INT, leg1_arr_delay DOUBLE, leg2_carrier STRING, leg2_flight_num STRING, "
     "leg2_crs_dep_time INT, leg2_arr_delay DOUBLE, total_delay DOUBLE"
 )
-LEG_KEY = ["flight_date", "origin", "dest", "half"]
 TRIP_KEY = ["start_date", "origin", "via", "dest"]
+#: What makes one leg better than another of the same route, day and half-day, in this order.
+LEG_ORDER = ["arr_delay", "crs_dep_time", "carrier", "flight_num"]
+LEG_PLACE = ["role", "via", "origin", "dest"]
+LEG_STATE = (
+    "role ARRAY<STRING>, via ARRAY<STRING>, origin ARRAY<STRING>, dest ARRAY<STRING>, "
+    "arr_delay ARRAY<DOUBLE>, crs_dep_time ARRAY<INT>, carrier ARRAY<STRING>, flight_num ARRAY<STRING>"
+)
+#: State is kept per start date and group of hubs: a state per hub would be too small to be worth its overhead.
+HUB_GROUPS = 16
+
+
+def improved_trips(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The trips of one start date and group of hubs that new legs make possible or better.
+
+    ``state`` keeps the best leg per route and role. Only legs that are new or better than the stored ones are
+    joined with the other side.
+    """
+    columns = [*LEG_PLACE, *LEG_ORDER]
+    legs = pd.DataFrame(dict(zip(columns, state.get, strict=True)) if state.exists else {c: [] for c in columns}).assign(fresh=False)
+    for batch in batches:
+        legs = pd.concat([legs, batch[columns].assign(fresh=True)]) if len(legs) else batch[columns].assign(fresh=True)
+        legs = legs.sort_values([*LEG_ORDER, "fresh"], na_position="first").drop_duplicates(LEG_PLACE)
+    plain = legs.astype(object).where(legs.notna(), None)
+    state.update(tuple(plain[c].tolist() for c in columns))
+
+    first = plain[legs["role"] == "first"].drop(columns=["role", "dest"]).rename(columns={c: f"leg1_{c}" for c in LEG_FIELDS})
+    second = plain[legs["role"] == "second"].drop(columns=["role", "origin"]).rename(columns={c: f"leg2_{c}" for c in LEG_FIELDS})
+    new, old = first["fresh"].astype(bool), ~first["fresh"].astype(bool)
+    for a, b in ((first[new], second), (first[old], second[second["fresh"].astype(bool)])):
+        trips = a.drop(columns="fresh").merge(b.drop(columns="fresh"), on="via")
+        if len(trips):
+            trips["start_date"] = key[0]
+            trips["total_delay"] = trips["leg1_arr_delay"] + trips["leg2_arr_delay"]
+            yield trips[[field.split()[0] for field in TRIP_SCHEMA.split(", ")]]
 
 
 def start_best_itineraries(
@@ -291,54 +303,38 @@ def start_best_itineraries(
     out: str,
     checkpoint: str,
     trigger: dict | None = None,
-    compact_every: int = 20,
     watchlist: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Keep the best trip per (start_date, X, Y, Z) at ``out/trips`` as legs stream in.
+    """Keep the best trip per (start_date, X, Y, Z) at ``out`` as legs stream in.
 
     A watchlist of trips has the columns ``origin``, ``via`` and ``dest``, and ``start_date`` if only given
     days are wanted.
 
-    State is the best leg per route, day and half-day. Each batch appends its improved legs to
-    ``out/legs``, then recomputes the trips through every (start date, hub) an improved leg touches,
-    joining against all stored legs of the days involved, so legs that arrived in different batches
-    still pair. Legs only improve, so recomputed trips replace the stored ones.
+    State is the best leg per route, day and half-day, so legs that arrived in different batches still pair. Spark's
+    file sink appends each new or improved trip once. Legs only improve, so ``read_itineraries`` takes the best row
+    of a trip.
     """
-    legs_log = ChangeLog(f"{out}/legs", LEG_KEY, compact_every=compact_every)
-    trips_log = ChangeLog(f"{out}/trips", TRIP_KEY, compact_every=compact_every)
+    legs = trip_legs(decode_records(messages.where(F.col("topic") == FILTERED_TOPIC), keep=())).where(F.col("via").isNotNull())
     trip_keys = [c for c in TRIP_KEY if watchlist is not None and c in watchlist.columns]
-    leg_cols = ["flight_date", "origin", "dest", "half", "carrier", "flight_num", "crs_dep_time", "arr_delay", "n_legs"]
-
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        rows = changed.select("flight_date", "origin", "dest", "half", "b.*", "n_legs").select(*leg_cols)
-        legs_log.append(rows, batch_id)
-        saved = legs_log.batch(rows, batch_id)
-        hubs = (
-            saved.where(F.col("half") == "am").select(F.col("flight_date").alias("start_date"), F.col("dest").alias("via"))
-            .unionByName(
-                saved.where(F.col("half") == "pm").select(
-                    F.date_sub("flight_date", 2).alias("start_date"), F.col("origin").alias("via")
-                )
-            )
-            .distinct()
-        )
-        days = hubs.select(F.col("start_date").alias("flight_date")).unionByName(
-            hubs.select(F.date_add("start_date", 2).alias("flight_date"))
-        )
-        legs = legs_log.read(saved, days, ["flight_date"])
-        am = legs.join(hubs.select(F.col("start_date").alias("flight_date"), F.col("via").alias("dest")), ["flight_date", "dest"], "left_semi")
-        pm = legs.join(
-            hubs.select(F.date_add("start_date", 2).alias("flight_date"), F.col("via").alias("origin")), ["flight_date", "origin"], "left_semi"
-        )
-        trips = join_best_legs(am.where(F.col("half") == "am").unionByName(pm.where(F.col("half") == "pm")))
-        trips_log.append(watched(trips, watchlist, *trip_keys), batch_id)
-
-    return _start(best_leg_state(messages, watchlist), handle, checkpoint, trigger, mode="update")
+    if watchlist is not None:
+        days = [c for c in trip_keys if c == "start_date"]
+        first = watchlist.select(*days, F.lit("first").alias("role"), "origin", F.col("via").alias("dest"))
+        second = watchlist.select(*days, F.lit("second").alias("role"), F.col("via").alias("origin"), "dest")
+        legs = watched(legs, first.unionByName(second), *days, "role", "origin", "dest")
+    hubs = F.pmod(F.xxhash64("via"), F.lit(HUB_GROUPS))
+    trips = legs.withColumn("hubs", hubs).groupBy("start_date", "hubs").applyInPandasWithState(
+        improved_trips, TRIP_SCHEMA, LEG_STATE, "append", GroupStateTimeout.NoTimeout
+    )
+    sink = watched(trips, watchlist, *trip_keys).writeStream.format("parquet").outputMode("append")
+    return sink.option("checkpointLocation", checkpoint).trigger(**(trigger or LIVE_TRIGGER)).start(out)
 
 
 def read_itineraries(spark, out: str) -> DataFrame:
     """The trip table a ``start_best_itineraries`` stream maintains at ``out``."""
-    return ChangeLog(f"{out}/trips", TRIP_KEY).read(spark.createDataFrame([], TRIP_SCHEMA))
+    trips = store.read_table(spark, out, TRIP_SCHEMA)
+    legs = [F.struct(*[F.col(f"leg{n}_{c}") for c in LEG_ORDER]).alias(f"leg{n}") for n in (1, 2)]
+    best = trips.groupBy(*TRIP_KEY).agg(F.min(F.struct(*legs)).alias("best")).select(*TRIP_KEY, "best.leg1.*", "best.leg2.*")
+    return best.withColumn("total_delay", F.col("leg1_arr_delay") + F.col("leg2_arr_delay")).select(*trips.columns)
 
 
 # ---------------------------------------------------------------- event-time batches

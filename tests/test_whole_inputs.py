@@ -14,8 +14,7 @@ from tarmac.plans import streams
 from tarmac.plans.ingest import INGEST_SCHEMA, load_flight_lines
 from tarmac.sources import csv_text
 from tarmac.sources.ontime import in_year_files
-from tarmac.streaming import batches, jobs
-from tarmac.streaming.changelog import ChangeLog
+from tarmac.streaming import batches, jobs, store
 from tarmac.streaming.sources import landed_csv_files, landed_files
 
 REPLAY = {"availableNow": True}
@@ -110,13 +109,17 @@ def test_positions_are_exact_without_exchange_reuse(spark):
     assert tuple(found) == (50_000, 50_000, 50_000)
 
 
-def test_unfinished_changes_are_not_read(spark):
-    root = tempfile.mkdtemp(prefix="log-")
-    log = ChangeLog(root, ["k"], compact_every=3)
-    for batch in range(5):
-        log.append(spark.createDataFrame([(1, batch)], "k int, v int"), batch)
-    os.remove(f"{root}/changes/version=4/_SUCCESS")
-    assert [tuple(r) for r in log.read(spark.createDataFrame([], "k int, v int")).collect()] == [(1, 3)]
+def test_only_changed_partitions_are_replaced_and_lost_ones_return(spark):
+    root = tempfile.mkdtemp(prefix="groups-")
+    schema = "k string, m string, v double"
+    files = lambda k: sorted(os.listdir(f"{root}/t/k={k}"))
+    store.replace_changed(spark.createDataFrame([("a", "x", 1.0), ("b", "x", 2.0), ("007", "x", 3.0)], schema), f"{root}/t", "k")
+    before = files("a")
+    os.rename(f"{root}/t/k=007", f"{root}/lost")
+    rows = [("a", "x", 1.0), ("b", "y", 2.0), ("b", "x", 5.0), ("007", "x", 3.0)]
+    store.replace_changed(spark.createDataFrame(rows, schema), f"{root}/t", "k")
+    assert files("a") == before
+    assert sorted(map(tuple, store.read_table(spark, f"{root}/t", schema).collect())) == sorted(rows)
 
 
 def test_large_files_are_read_in_ranges_with_exact_line_numbers(spark):
