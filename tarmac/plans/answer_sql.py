@@ -397,6 +397,15 @@ STREAM_WATCHED_ROUTE_MEANS = _MESSAGES_DECODED + _FILTERED + """
 SELECT m.* FROM means m JOIN wanted w ON m.origin = w.origin AND m.dest = w.dest"""
 STREAM_BEST_ITINERARIES = _MESSAGES_DECODED + _FILTERED + _LEGS + _BEST_TRIPS
 
+STREAM_WATCHED_TRIPS = _MESSAGES_DECODED + _FILTERED + _LEGS + ", trips AS (" + _BEST_TRIPS + ")" + _TRIP_REQUESTS + """
+SELECT t.* FROM trips t JOIN wanted w USING (start_date, origin, via, dest)"""
+STREAM_WATCHED_ORIGIN_LEADERBOARDS = _MESSAGES_DECODED + _FILTERED + _ORIGIN_REQUESTS + (
+    ", carriers AS (" + _board("flights", ["origin"], "carrier", "dep_delay") + ")"
+    ", dests AS (" + _board("flights", ["origin"], "dest", "dep_delay") + ")"
+) + """
+SELECT origin, 'carrier' AS board, carrier AS member, mean_delay, rank FROM carriers WHERE origin IN (SELECT origin FROM wanted)
+UNION ALL SELECT origin, 'dest', dest, mean_delay, rank FROM dests WHERE origin IN (SELECT origin FROM wanted)"""
+
 STREAM_WORD_COUNT = """
 WITH w AS (SELECT make_timestamp((epoch_us(produced_at) - epoch_us(produced_at) % 2000000)) AS batch_start,
                   unnest(string_split(value, ' ')) AS word
@@ -534,6 +543,25 @@ SELECT request_id, kind, (best_carrier IS NOT NULL OR best_dest IS NOT NULL OR d
 FROM a"""
 
 
+_CLOCK = "(CASE WHEN {0} BETWEEN 0 AND 2359 AND {0} % 100 < 60 THEN {0} // 100 * 60 + {0} % 100 END)"
+
+MISSED_CONNECTION_RISK = f"""
+WITH timed AS (
+  SELECT {_date(_int('year'), _int('month'), _int('day_of_month'))} - DATE '1970-01-01' AS day, {_code('origin')} AS origin,
+         {_code('dest')} AS dest, {_int('crs_dep_time')} AS dep, {_int('crs_arr_time')} AS arr,
+         {_num('dep_delay')} AS dep_delay, {_num('arr_delay')} AS arr_delay
+  FROM ontime WHERE {_flag('cancelled')} = false),
+f AS (SELECT *, day * 1440 + {_CLOCK.format('dep')} AS leaves,
+             day * 1440 + {_CLOCK.format('arr')} + CASE WHEN arr < dep THEN 1440 ELSE 0 END AS lands
+      FROM timed WHERE day IS NOT NULL AND origin IS NOT NULL AND dest IS NOT NULL),
+pairs AS (SELECT a.dest AS via, (b.leaves - a.lands) // 30 * 30 AS layover, b.leaves + b.dep_delay < a.lands + a.arr_delay AS missed
+          FROM f a JOIN f b ON a.dest = b.origin AND b.leaves BETWEEN a.lands + 30 AND a.lands + 179
+          WHERE a.leaves IS NOT NULL AND a.arr_delay IS NOT NULL AND b.dep_delay IS NOT NULL)
+SELECT via, CAST(layover AS INTEGER) AS layover, count(*) AS n_connections, CAST(count(*) FILTER (missed) AS BIGINT) AS n_missed,
+       count(*) FILTER (missed) / count(*) AS missed_share
+FROM pairs GROUP BY ALL"""
+
+
 def all_answer_sql() -> dict[str, str]:
     """Job name -> answer SQL."""
     return {
@@ -598,4 +626,7 @@ def all_answer_sql() -> dict[str, str]:
         "carrier_cancellation_rates": CARRIER_CANCELLATION_RATES,
         "carrier_delay_vs_rivals": CARRIER_DELAY_VS_RIVALS,
         "answer_watch_requests": ANSWER_WATCH_REQUESTS,
+        "missed_connection_risk": MISSED_CONNECTION_RISK,
+        "stream_watched_trips": STREAM_WATCHED_TRIPS,
+        "stream_watched_origin_leaderboards": STREAM_WATCHED_ORIGIN_LEADERBOARDS,
     }

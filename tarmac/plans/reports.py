@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.functions import cancelled_flag
-from tarmac.operators import plausibility, prediction, reliability, traffic
+from tarmac.functions import cancelled_flag, integer
+from tarmac.operators import layovers, plausibility, prediction, reliability, traffic
 from tarmac.operators.answers import answer_requests, saved_answers
 from tarmac.operators.consolidation import consolidate_reports
 from tarmac.plans import flights
@@ -43,6 +43,12 @@ def carrier_delay_vs_rivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reliability.delay_vs_rivals(_flights(spark, data_dir))
 
 
+def missed_connection_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often delays break a change of planes, by airport and planned layover."""
+    raw = read_ontime(spark, f"{data_dir}/ontime.parquet").withColumn("crs_arr_time", integer("crs_arr_time"))
+    return layovers.missed_connections(typed_flights(raw, keep=("crs_arr_time",)))
+
+
 def airport_power_law_plausibility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether airport traffic could come from the power law fitted to it."""
     return plausibility.power_law_plausibility(traffic.airport_traffic(_flights(spark, data_dir)), "n_flights")

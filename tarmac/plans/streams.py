@@ -94,9 +94,9 @@ def stream_punctual_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _leaderboard(spark: SparkSession, data_dir: str, member: str, name: str) -> DataFrame:
     out = fresh_location(spark, name)
-    query = jobs.start_leaderboard(_messages(spark, data_dir), member, out, f"{out}/checkpoint", trigger=REPLAY)
+    query = jobs.start_leaderboard(_messages(spark, data_dir), member, f"{out}/board", f"{out}/checkpoint", trigger=REPLAY)
     jobs.run_to_end(query)
-    return jobs.read_board(spark, out, member)
+    return jobs.read_board(spark, f"{out}/board", member)
 
 
 def stream_origin_carrier_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +109,17 @@ def stream_origin_dest_leaderboard(spark: SparkSession, data_dir: str) -> DataFr
     return _leaderboard(spark, data_dir, "dest", "stream_origin_dest_leaderboard")
 
 
+def stream_watched_origin_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored top ten carriers and destinations of the watched origins, kept current by one stream."""
+    out = fresh_location(spark, "stream_watched_origin_leaderboards")
+    watchlist = req.requested_origins(spark.read.parquet(f"{data_dir}/watch_requests.parquet"))
+    query = jobs.start_leaderboard(
+        _messages(spark, data_dir), ["carrier", "dest"], f"{out}/boards", f"{out}/checkpoint", trigger=REPLAY, watchlist=watchlist
+    )
+    jobs.run_to_end(query)
+    return jobs.read_boards(spark, f"{out}/boards")
+
+
 def _route_means(spark: SparkSession, data_dir: str, name: str, watchlist: DataFrame | None) -> DataFrame:
     out = fresh_location(spark, name)
     query = jobs.start_route_means(_messages(spark, data_dir), f"{out}/means", f"{out}/checkpoint", watchlist, trigger=REPLAY)
@@ -130,8 +141,17 @@ def stream_watched_route_means(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_best_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best trip per (start date, X, Y, Z) kept current from the stream; equals the batch answer."""
     out = fresh_location(spark, "stream_best_itineraries")
-    jobs.run_to_end(jobs.start_best_itineraries(_messages(spark, data_dir), out, f"{out}/checkpoint", trigger=REPLAY))
-    return jobs.read_itineraries(spark, out).select(*ITINERARY_COLUMNS)
+    jobs.run_to_end(jobs.start_best_itineraries(_messages(spark, data_dir), f"{out}/trips", f"{out}/checkpoint", trigger=REPLAY))
+    return jobs.read_itineraries(spark, f"{out}/trips").select(*ITINERARY_COLUMNS)
+
+
+def stream_watched_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best trip for each trip on the watchlist, kept current from the stream."""
+    out = fresh_location(spark, "stream_watched_trips")
+    watchlist = req.requested_trips(spark.read.parquet(f"{data_dir}/watch_requests.parquet"))
+    query = jobs.start_best_itineraries(_messages(spark, data_dir), f"{out}/trips", f"{out}/checkpoint", trigger=REPLAY, watchlist=watchlist)
+    jobs.run_to_end(query)
+    return jobs.read_itineraries(spark, f"{out}/trips").select(*ITINERARY_COLUMNS)
 
 
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
