@@ -5,13 +5,22 @@ one that a content word follows is an anchor, and so is the start of the text. A
 ``CHAIN`` content words, common words between them skipped, is a signature. The distinct signatures of a text form
 its fingerprint, which survives edits elsewhere in the text. Two fingerprints are as alike as their sets overlap
 (Jaccard).
+
+``similar_documents`` groups alike documents without comparing all of them. Two sets can only reach a likeness of t if
+their sizes differ by a factor of 1/t at most, and if they share one of their rarest signatures: so many of each that
+the rest would be too few. Sets are dealt by length class and rare signature, and only sets that meet are compared.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.llm.components import connected_components
+from tarmac.session import shared_root
+
 #: Anchors: frequent articles, prepositions and conjunctions in English, German, French and Spanish.
 COMMON_WORDS = (
     "the of and to in is that was for it on are with as at by "
@@ -61,3 +70,64 @@ def likeness(a: Column, b: Column) -> Column:
     """The Jaccard likeness of two signature sets, from 0 to 1."""
     shared = F.size(F.array_intersect(a, b))
     return shared / (F.size(a) + F.size(b) - shared)
+
+
+def rare_signatures(sets: DataFrame, least: float) -> DataFrame:
+    """Where the sets meet: ``key`` and ``size`` of a set per ``sig`` and length class ``band``.
+
+    ``sets`` have a distinct ``key`` and a ``set``. Any two sets with a likeness of ``least`` or more share a row's
+    ``sig`` and ``band``. Signatures are ordered by the number of sets that hold them; one that no other set holds
+    takes a place in that order but has no row.
+    """
+    each = sets.select("key", F.size("set").alias("size"), F.explode("set").alias("sig"))
+    shared = each.groupBy("sig").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    of_set = Window.partitionBy("key")
+    place = F.row_number().over(of_set.orderBy("holders", "sig")) + F.col("size") - F.count(F.lit(1)).over(of_set)
+    # The small margins keep rounding from cutting off a pair whose likeness is exactly the least one.
+    first = F.col("size") - F.ceil(F.col("size") * least - 1e-9) + 1
+    rare = each.join(shared, "sig").withColumn("place", place).where(F.col("place") <= first)
+    band = F.floor(F.log("size") / (math.log(1 / least) + 1e-9))
+    return rare.select("sig", "key", "size", F.explode(F.array(band, band + 1)).alias("band"))
+
+
+def links_among(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """The ``pairs`` of keys ``a`` and ``b`` whose sets have a likeness of ``least`` or more."""
+    side = lambda name: sets.select(F.col("key").alias(name), F.col("set").alias(f"{name}_set"))
+    compared = pairs.where("a <> b").distinct().join(side("a"), "a").join(side("b"), "b")
+    return compared.where(likeness(F.col("a_set"), F.col("b_set")) >= least).select("a", "b")
+
+
+def similar_documents(docs: DataFrame, least: float = 0.8, text: str = "text") -> DataFrame:
+    """Per row of ``docs`` its ``doc_id`` and ``class_id``, the smallest ``doc_id`` that it is linked to.
+
+    Documents with a likeness of ``least`` (over 0, below 1) or more are linked, directly or over others. Copies are
+    compared once. Where sets meet, all are compared with the smallest one first; after that, only those outside the
+    largest group there are compared with the rest, so a large group of near copies doesn't make all its pairs.
+
+    Rows without a ``doc_id`` are left out. Repeated rows are repeated. Texts without words are all alike, null
+    included. An empty table gives an empty result.
+    """
+    shared_root(docs.sparkSession)
+    signed = docs.where(F.col("doc_id").isNotNull()).select("doc_id", signatures(F.col(text)).alias("set"))
+    signed = signed.withColumn("key", F.md5(as_text(F.col("set")))).checkpoint()
+    sets = signed.groupBy("key").agg(F.first("set").alias("set"))
+    met = rare_signatures(sets, least).checkpoint()
+
+    smallest = met.groupBy("sig", "band").agg(F.min(F.struct("size", "key")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    near = F.col("first.size") >= F.col("size") * least - 1e-9
+    links = links_among(met.join(smallest, ["sig", "band"]).where(near).select(F.col("key").alias("a"), F.col("first.key").alias("b")), sets, least).checkpoint()
+
+    roots = connected_components(links).withColumnRenamed("node", "key")
+    rooted = met.join(roots, "key", "left").withColumn("root", F.coalesce("root", "key"))
+    groups = rooted.groupBy("sig", "band", "root").agg(F.count(F.lit(1)).alias("n")).groupBy("sig", "band")
+    largest = groups.agg(F.max_by("root", F.struct("n", "root")).alias("largest"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
+    apart = rooted.join(largest, ["sig", "band"])
+    outside = apart.where("root <> largest").select("sig", "band", F.col("key").alias("a"), F.col("size").alias("a_size"), F.col("root").alias("a_root"))
+    sizes = F.least("a_size", "size") >= F.greatest("a_size", "size") * least - 1e-9
+    met_late = outside.join(apart, ["sig", "band"]).where((F.col("a_root") != F.col("root")) & sizes)
+    late = links_among(met_late.select(F.least("a", "key").alias("a"), F.greatest("a", "key").alias("b")), sets, least)
+
+    classes = connected_components(links.unionByName(late)).withColumnRenamed("node", "key")
+    members = signed.select("doc_id", "key").join(classes, "key", "left").select("doc_id", F.coalesce("root", "key").alias("root"))
+    named = members.groupBy("root").agg(F.min("doc_id").alias("class_id"))
+    return members.join(named, "root").select("doc_id", "class_id")
