@@ -72,6 +72,13 @@ def likeness(a: Column, b: Column) -> Column:
     return shared / (F.size(a) + F.size(b) - shared)
 
 
+def n_rare(size: Column, least: float) -> Column:
+    """How many of a set's rarest signatures must hold one of every set that is alike.
+
+    The small margin keeps rounding from cutting off a pair whose likeness is exactly the least one."""
+    return size - F.ceil(size * least - 1e-9) + 1
+
+
 def rare_signatures(sets: DataFrame, least: float) -> DataFrame:
     """Where the sets meet: ``key`` and ``size`` of a set per ``sig`` and length class ``band``.
 
@@ -83,13 +90,32 @@ def rare_signatures(sets: DataFrame, least: float) -> DataFrame:
     shared = each.groupBy("sig").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
     of_set = Window.partitionBy("key")
     place = F.row_number().over(of_set.orderBy("holders", "sig")) + F.col("size") - F.count(F.lit(1)).over(of_set)
-    # The small margins keep rounding from cutting off a pair whose likeness is exactly the least one.
-    first = F.col("size") - F.ceil(F.col("size") * least - 1e-9) + 1
-    rare = each.join(shared, "sig").withColumn("place", place).where(F.col("place") <= first)
-    band = F.floor(F.log("size") / (math.log(1 / least) + 1e-9))
+    rare = each.join(shared, "sig").withColumn("place", place).where(F.col("place") <= n_rare(F.col("size"), least))
+    band = length_class(F.col("size"), least)
     return rare.select("sig", "key", "size", F.explode(F.array(band, band + 1)).alias("band"))
 
 
+def length_class(size: Column, least: float) -> Column:
+    """Sets that are alike are in the same length class or in neighbouring ones."""
+    return F.floor(F.log(size) / (math.log(1 / least) + 1e-9))
+
+
+def may_be_alike(a: str, b: str, least: float) -> Column:
+    """Whether two sets that meet can reach the likeness ``least``, judged by sizes and rare signatures alone.
+
+    Common signatures are rare in both sets, or come after the rare ones of one of them. True at one of the places
+    where a pair meets only."""
+    a_size, b_size = F.col(f"{a}_size"), F.col(f"{b}_size")
+    common = F.array_intersect(f"{a}_rare", f"{b}_rare")
+    rest = F.greatest(a_size - n_rare(a_size, least), b_size - n_rare(b_size, least))
+    return (
+        (F.least(a_size, b_size) >= F.greatest(a_size, b_size) * least - 1e-9)
+        & (F.col("band") == length_class(F.greatest(a_size, b_size), least))
+        & (F.size(common) + rest >= (a_size + b_size) * (least / (1 + least)) - 1e-9)
+        & (F.col("sig") == F.array_min(common))
+    )
+
+
 def links_among(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     """The ``pairs`` of keys ``a`` and ``b`` whose sets have a likeness of ``least`` or more."""
     side = lambda name: sets.select(F.col("key").alias(name), F.col("set").alias(f"{name}_set"))
@@ -122,10 +148,11 @@ def similar_documents(docs: DataFrame, least: float = 0.8, text: str = "text") -
     groups = rooted.groupBy("sig", "band", "root").agg(F.count(F.lit(1)).alias("n")).groupBy("sig", "band")
     largest = groups.agg(F.max_by("root", F.struct("n", "root")).alias("largest"), F.count(F.lit(1)).alias("groups")).where("groups > 1")
     apart = rooted.join(largest, ["sig", "band"])
-    outside = apart.where("root <> largest").select("sig", "band", F.col("key").alias("a"), F.col("size").alias("a_size"), F.col("root").alias("a_root"))
-    sizes = F.least("a_size", "size") >= F.greatest("a_size", "size") * least - 1e-9
-    met_late = outside.join(apart, ["sig", "band"]).where((F.col("a_root") != F.col("root")) & sizes)
-    late = links_among(met_late.select(F.least("a", "key").alias("a"), F.greatest("a", "key").alias("b")), sets, least)
+    apart = apart.join(met.groupBy("key").agg(F.collect_set("sig").alias("rare")), "key")
+    side = lambda rows, n: rows.select("sig", "band", *[F.col(c).alias(f"{n}_{c}") for c in ("key", "size", "root", "rare")])
+    met_late = side(apart.where("root <> largest"), "a").join(side(apart, "b"), ["sig", "band"])
+    met_late = met_late.where((F.col("a_root") != F.col("b_root")) & may_be_alike("a", "b", least))
+    late = links_among(met_late.select(F.least("a_key", "b_key").alias("a"), F.greatest("a_key", "b_key").alias("b")), sets, least)
 
     classes = connected_components(links.unionByName(late)).withColumnRenamed("node", "key")
     members = signed.select("doc_id", "key").join(classes, "key", "left").select("doc_id", F.coalesce("root", "key").alias("root"))
