@@ -106,7 +106,8 @@ def rare_signatures(sets: DataFrame, least: float) -> DataFrame:
     central = F.sum("holders").over(of_set) / F.col("size")
     ordered = each.join(shared, "sig").withColumns({"place": place, "central": central})
     rare = ordered.where(F.col("place") <= n_rare(F.col("size"), least)).groupBy("key", "size", "central").agg(F.collect_list("sig").alias("rare"))
-    rare = rare.join(sets.select("key", "parity"), "key")
+    # One row per set is saved, and repeated for its places on reading.
+    rare = rare.join(sets.select("key", "parity"), "key").checkpoint()
     band = length_class(F.col("size"), least)
     return rare.select("*", F.explode("rare").alias("sig")).select("*", F.explode(F.array(band, band + 1)).alias("band"))
 
@@ -160,7 +161,7 @@ def similar_documents(docs: DataFrame, least: float = 0.8, text: str = "text") -
     signed = docs.where(F.col("doc_id").isNotNull()).select("doc_id", signatures(F.col(text)).alias("set"))
     signed = signed.withColumns({"key": F.unhex(F.md5(as_text(F.col("set")))), "parity": parity(F.col("set"))}).checkpoint()
     sets = signed.groupBy("key").agg(F.first("set").alias("set"), F.first("parity").alias("parity"))
-    met = rare_signatures(sets, least).checkpoint()
+    met = rare_signatures(sets, least)
     side = lambda rows, n: rows.select("sig", "band", *[F.col(c).alias(f"{n}_{c}") for c in rows.columns if c not in ("sig", "band")])
 
     place = F.row_number().over(Window.partitionBy("sig", "band").orderBy(F.desc("central"), "key"))
