@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import uuid
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tarmac.operators import delays
 from tarmac.plans import flights, ingest
 from tarmac.session import latest_location
 from tarmac.sinks.files import lookup_keyed, merge_keyed, read_keyed, write_keyed
 from tarmac.sinks.store import save_items, write_items
+from tarmac.sources.ontime import FLIGHT_SCHEMA
 
 
 @pytest.fixture
@@ -122,3 +125,16 @@ def test_ingest_of_some_files_keeps_other_months_and_is_found(spark, data_root,
     assert sorted(repr(r) for r in again.collect() if (r.year, r.month) not in replaced) == kept != []
     found = spark.read.parquet(latest_location(spark, "ingest_ontime_files", "flights"))
     assert found.count() == ingest.ingest_ontime_files(spark, march).count() > 0
+
+
+def days_flights(spark, firsts: list[tuple[str, str]], seconds: list[tuple[str, str]]):
+    """Made-up flights that pair: first legs on one day, second legs two days later."""
+    leg = lambda day, hour, route: (dt.date(2008, 1, day), 1, "C1", "7", *route, hour, 0.0, 1.0, False)
+    return spark.createDataFrame([*[leg(5, 800, r) for r in firsts], *[leg(7, 1500, r) for r in seconds]], FLIGHT_SCHEMA)
+
+
+def test_trips_of_a_day_are_written_where_they_are_joined(spark, tmp_path):
+    hubs = [f"H{i}" for i in range(40)]
+    trips = flights.store_itineraries(days_flights(spark, [("AAA", h) for h in hubs], [(h, "BBB") for h in hubs]), str(tmp_path / "trips"))
+    assert sorted(r.via for r in trips.collect()) == sorted(hubs)
+    assert trips.select(F.input_file_name()).distinct().count() > 1
