@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tarmac.operators import delays
+from tarmac.operators import delays, itineraries
 from tarmac.plans import flights, ingest
 from tarmac.session import latest_location
 from tarmac.sinks.files import lookup_keyed, merge_keyed, read_keyed, write_keyed
@@ -138,3 +138,15 @@ def test_trips_of_a_day_are_written_where_they_are_joined(spark, tmp_path):
     trips = flights.store_itineraries(days_flights(spark, [("AAA", h) for h in hubs], [(h, "BBB") for h in hubs]), str(tmp_path / "trips"))
     assert sorted(r.via for r in trips.collect()) == sorted(hubs)
     assert trips.select(F.input_file_name()).distinct().count() > 1
+
+
+def test_items_have_one_trip_per_key_and_are_saved_compressed(spark, tmp_path):
+    # Made-up codes: some have the same ASCII text, one has a hyphen, one is missing.
+    firsts = [("AAA", "HUB"), ("AA\u00c5A", "HUB"), ("AAA", "HUB\u00e9"), ("DDD", "HUB\u00e9"), ("A-A", "HUB"), ("A", "A-HUB"), (None, "HUB")]
+    seconds = [("HUB", "BBB"), ("HUB\u00e9", "BBB"), ("HUB\u00e9", "EEE"), ("A-HUB", "BBB"), ("HUB", None)]
+    legs = itineraries.best_legs(days_flights(spark, firsts, seconds))
+    items = save_items(flights.itinerary_items(legs), str(tmp_path / "items"))
+    trips = itineraries.join_best_legs(legs).select("origin", "via", "dest").collect()
+    keys = {"-".join(c for c in trip if c is not None).encode("ascii", "ignore").decode() for trip in trips}
+    assert len(keys) < len(trips) and sorted(r.xyz for r in items.collect()) == sorted(keys)
+    assert {p.name[-8:] for p in (tmp_path / "items").glob("part-*")} == {".json.gz"}
