@@ -140,6 +140,26 @@ def test_trips_of_a_day_are_written_where_they_are_joined(spark, tmp_path):
     assert trips.select(F.input_file_name()).distinct().count() > 1
 
 
+@pytest.fixture
+def no_automatic_broadcast(spark):
+    """Small test tables are joined as large ones would be."""
+    names = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    for name in names:
+        spark.conf.set(name, "-1")
+    yield
+    for name in names:
+        spark.conf.unset(name)
+
+
+def test_lookups_leave_the_stored_rows_in_place(spark, tmp_path, no_automatic_broadcast):
+    some = days_flights(spark, [("AAA", "HUB")], [("HUB", "BBB"), ("HUB", "CCC")])
+    path, keys = str(tmp_path / "trips"), ["start_date", "origin", "via", "dest"]
+    trips = flights.store_itineraries(some, path)
+    found = lookup_keyed(trips, path, trips.where("dest = 'CCC'"), keys, ["start_date"])
+    assert [r.dest for r in found.collect()] == ["CCC"]
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_items_have_one_trip_per_key_and_are_saved_compressed(spark, tmp_path):
     # Made-up codes: some have the same ASCII text, one has a hyphen, one is missing.
     firsts = [("AAA", "HUB"), ("AA\u00c5A", "HUB"), ("AAA", "HUB\u00e9"), ("DDD", "HUB\u00e9"), ("A-A", "HUB"), ("A", "A-HUB"), (None, "HUB")]
