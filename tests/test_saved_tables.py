@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarmac.operators import delays, itineraries
+from tarmac.operators.answers import SavedAnswers, answer_requests
 from tarmac.plans import flights, ingest
 from tarmac.session import latest_location
 from tarmac.sinks.files import lookup_keyed, merge_keyed, read_keyed, write_keyed
@@ -160,6 +161,22 @@ def test_lookups_leave_the_stored_rows_in_place(spark, tmp_path, no_automatic_br
     assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_only_wanted_trips_are_joined_with_the_log(spark, no_automatic_broadcast):
+    table = lambda rows, schema: spark.createDataFrame(rows, schema)
+    day = dt.date(2008, 1, 5)
+    saved = SavedAnswers(
+        table([], "origin string, carrier string, rank bigint"), table([], "origin string, dest string, rank bigint"),
+        table([], "origin string, dest string, mean_delay double"),
+        table([(day, "A", "B", "C", 2.0), (day, "A", "B", "D", 3.0)], "start_date date, origin string, via string, dest string, total_delay double"),
+    )
+    log = table([(1, "trip", "a", "b", "c", "2008-01-05"), (2, "trip", "a", "b", "x", "2008-01-05"), (1, "trip", "a", "b", "c", "2008-01-05")],
+                "request_id long, kind string, origin string, via string, dest string, start_date string")
+    answers = answer_requests(log, saved)
+    assert sorted((r.request_id, r.answered, r.delay) for r in answers.collect()) == [(1, True, 2.0), (1, True, 2.0), (2, False, None)]
+    plan = answer_requests(log, saved)._jdf.queryExecution().executedPlan().toString()
+    assert any("BroadcastHashJoin" in line and "LeftSemi" in line for line in plan.splitlines())
+
+
 def test_items_have_one_trip_per_key_and_are_saved_compressed(spark, tmp_path):
     # Made-up codes: some have the same ASCII text, one has a hyphen, one is missing.
     firsts = [("AAA", "HUB"), ("AA\u00c5A", "HUB"), ("AAA", "HUB\u00e9"), ("DDD", "HUB\u00e9"), ("A-A", "HUB"), ("A", "A-HUB"), (None, "HUB")]
