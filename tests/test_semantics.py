@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tarmac.functions.records import encode_record
-from tarmac.operators import delays, itineraries, ranking, tables, traffic
+from tarmac.operators import delays, itineraries, layovers, ranking, tables, traffic
 from tarmac.operators.ordering import running_totals
 from tarmac.sources.feed import decode_records, quarantined, topic_counts
 from tarmac.sources.ontime import FLIGHT_SCHEMA, clean_flights
@@ -190,3 +191,19 @@ def test_nested_ranked_lists_round_trip(spark):
     nested = ranking.nest_ranked(board, ["origin"], ["carrier", "mean_delay"])
     flat = ranking.unnest_ranked(nested, ["origin"]).select("origin", "carrier", "mean_delay", "rank")
     assert sorted(flat.collect()) == sorted(board.collect())
+
+
+def test_missed_connections_equal_all_pairs_without_making_them(spark):
+    # Made-up flights through one hub, some around midnight and some with fractions of minutes.
+    rows = [(D(2008, 1, 1 + i % 3), "AAA" if i % 2 else "HUB", "HUB" if i % 2 else "AAA", (i * 37 % 24) * 100 + i % 60, (i * 37 + 1) % 24 * 100 + i % 50,
+             float(i % 90) + 0.1 * (i % 7), float(i * 7 % 200) - 10, False) for i in range(400)]
+    some = spark.createDataFrame(rows, "flight_date date, origin string, dest string, crs_dep_time int, crs_arr_time int, dep_delay double, arr_delay double, cancelled boolean")
+    found = layovers.missed_connections(some)
+    minute = lambda day, hhmm: day.toordinal() * 1440 + hhmm // 100 * 60 + hhmm % 100
+    lands = [(r[2], minute(r[0], r[4]) + 1440 * (r[4] < r[3]), r[6]) for r in rows]
+    leaves = [(r[1], minute(r[0], r[3]), r[5]) for r in rows]
+    pairs = [(a[0], (d[1] - a[1]) // 30 * 30, d[1] + d[2] < a[1] + a[2]) for a in lands for d in leaves if a[0] == d[0] and 30 <= d[1] - a[1] < 180]
+    counts = Counter(p[:2] for p in pairs)
+    missed = Counter(p[:2] for p in pairs if p[2])
+    assert {(r.via, r.layover): (r.n_connections, r.n_missed) for r in found.collect()} == {k: (n, missed[k]) for k, n in counts.items()}
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
