@@ -271,13 +271,15 @@ LEG_STATE = (
 )
 #: State is kept per start date and group of hubs: a state per hub would be too small to be worth its overhead.
 HUB_GROUPS = 16
+#: About how many trips a task makes at once. A hub has far more trips than legs.
+TRIPS_AT_ONCE = 20_000
 
 
 def improved_trips(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """The trips of one start date and group of hubs that new legs make possible or better.
 
     ``state`` keeps the best leg per route and role. Only legs that are new or better than the stored ones are
-    joined with the other side.
+    joined with the other side, and only so many at once as make about ``TRIPS_AT_ONCE`` trips.
     """
     columns = [*LEG_PLACE, *LEG_ORDER]
     legs = pd.DataFrame(dict(zip(columns, state.get, strict=True)) if state.exists else {c: [] for c in columns}).assign(fresh=False)
@@ -291,8 +293,11 @@ def improved_trips(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
     second = plain[legs["role"] == "second"].drop(columns=["role", "origin"]).rename(columns={c: f"leg2_{c}" for c in LEG_FIELDS})
     new, old = first["fresh"].astype(bool), ~first["fresh"].astype(bool)
     for a, b in ((first[new], second), (first[old], second[second["fresh"].astype(bool)])):
-        trips = a.drop(columns="fresh").merge(b.drop(columns="fresh"), on="via")
-        if len(trips):
+        a, b = (side.drop(columns="fresh").sort_values("via") for side in (a, b))
+        made = a["via"].map(b["via"].value_counts()).fillna(0)
+        a, made = a[made > 0], made[made > 0]
+        for _, some in a.groupby((made.cumsum() // TRIPS_AT_ONCE).to_numpy()):
+            trips = some.merge(b, on="via")
             trips["start_date"] = key[0]
             trips["total_delay"] = trips["leg1_arr_delay"] + trips["leg2_arr_delay"]
             yield trips[[field.split()[0] for field in TRIP_SCHEMA.split(", ")]]

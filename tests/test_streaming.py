@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from types import SimpleNamespace
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tarmac.operators import delays, itineraries
@@ -166,3 +168,14 @@ def test_watched_streams_equal_the_full_result_filtered(spark, data_root):
         found = jobs.read_itineraries(spark, f"{root}/{name}").select(*itineraries.ITINERARY_COLUMNS)
         want = trips.join(watchlist, keys, "left_semi").select(*itineraries.ITINERARY_COLUMNS)
         assert sorted(found.collect()) == sorted(want.collect()) != []
+
+
+def test_trips_of_a_busy_hub_are_made_in_pieces():
+    # Made-up legs: 300 airports on either side of one hub.
+    side = lambda role, ends: pd.DataFrame([(role, "HUB", *end, 1.0, 900, "C1", "7") for end in ends], columns=[*jobs.LEG_PLACE, *jobs.LEG_ORDER])
+    codes = [f"A{i:03d}" for i in range(300)]
+    batches = [side("first", [(c, "HUB") for c in codes]), side("second", [("HUB", c) for c in codes])]
+    state = SimpleNamespace(exists=False, update=lambda legs: None)
+    pieces = list(jobs.improved_trips((dt.date(2008, 1, 5), 0), iter(batches), state))
+    assert max(map(len, pieces)) <= jobs.TRIPS_AT_ONCE + len(codes)
+    assert len(pd.concat(pieces).drop_duplicates(["origin", "dest"])) == sum(map(len, pieces)) == len(codes) ** 2
