@@ -14,7 +14,7 @@ from tarmac.session import fresh_location
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents in no recognisable language: null texts and texts without a letter."""
+    """Identifies the language of every text, and drops null texts and texts without a letter."""
     return language.identified_documents(docs, language.fit_language_network(docs))
 
 

@@ -26,6 +26,8 @@ DIMENSIONS = 6
 BATCH, AT_ONCE = 64, 16
 LETTER = regex.compile(r"\p{L}")
 UNKNOWN = "und"
+#: The probability from which a predicted language replaces another one that a text is labelled with.
+SURE = 0.95
 #: The most labelled texts per language, and in all, that training uses, and the characters of each.
 PER_LANGUAGE, IN_ALL, SNIPPET = 600, 20_000, 600
 
@@ -177,11 +179,12 @@ def predicted_language(text: Column, network: ByteNetwork) -> Column:
 def identified_documents(docs: DataFrame, network: ByteNetwork) -> DataFrame:
     """The rows of ``docs`` whose text is in a language: null texts and texts without a letter go.
 
-    Where ``lang`` is null it takes the predicted language, or stays null if the network knows none. Other columns
+    The language of every text is predicted. ``lang`` takes it where it is null, or stays null if the network knows
+    none. A given label only gives way to another language that has at least the probability ``SURE``. Other columns
     stay as they are, whatever their names. Repeated rows all stay; an empty table stays empty.
     """
     rows = packed(docs).where(F.rlike("row.text", F.lit(r"\p{L}")))
-    # Labelled texts are not looked at.
-    found = predicted_language(F.when(F.col("row.lang").isNull(), F.col("row.text")), network)
-    rows = rows.select("row", F.nullif(found["lang_pred"], F.lit(UNKNOWN)).alias("found"))
-    return unpacked(rows, docs, lang=F.coalesce("row.lang", "found"))
+    rows = rows.select("row", predicted_language(F.col("row.text"), network).alias("found"))
+    known = F.nullif("found.lang_pred", F.lit(UNKNOWN))
+    sure = F.when(F.col("found.score") >= SURE, known)
+    return unpacked(rows, docs, lang=F.coalesce(sure, "row.lang", known))

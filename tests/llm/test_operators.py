@@ -103,6 +103,14 @@ def test_unlabelled_texts_are_kept_and_labelled_where_possible(spark):
     assert keep(docs) == {1: "fr", 4: "fr"}
 
 
+def test_the_language_of_labelled_texts_is_identified_too(spark):
+    # Made-up texts; the last one has the wrong label.
+    rows = [(i, f"the house and the {i} trees of the town", "en") for i in range(60)] + [(100 + i, f"das Haus und die {i} Zweige der Stadt", "de") for i in range(60)]
+    network = language.fit_language_network(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    docs = spark.createDataFrame([*rows[:2], (999, rows[70][1], "en")], "doc_id long, text string, lang string")
+    assert {r.doc_id: r.lang for r in language.identified_documents(docs, network).collect()} == {0: "en", 1: "en", 999: "de"}
+
+
 def test_one_row_of_each_group_of_copies_stays(spark):
     text = " ".join(f"word{i}" for i in range(50))
     rows = [(5, text), (5, text), (5, text.upper()), (None, text), (None, "lonely words here"), (None, "lonely words here"), (9, "other text")]
