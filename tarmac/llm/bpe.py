@@ -9,18 +9,22 @@ end is never tried again, so the time is linear in the length of the text.
 
 Decoding looks ids up in an offset table over one buffer that holds the bytes of all tokens.
 
-Pre-tokens repeat, so each Python worker remembers the ids of those it has met lately, up to a fixed number.
+Words repeat, so texts are encoded a block at a time. Each different pre-token of a block is encoded once, all of
+them walking in step with array operations, and its ids are copied to all its places.
 """
 
 from __future__ import annotations
 
 import json
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,9 +36,16 @@ PRE_TOKEN = regex.compile(
 )
 #: A blank that does not open a word: it belongs to a longer run of white space.
 LOOSE_BLANK = regex.compile(rf" (?:[{SPACE}]|\Z)")
-#: Entries of each table, about 150 bytes each.
-REMEMBERED = 150_000
-LONGEST_REMEMBERED = 64
+#: A word that makes one pre-token with the blank before it.
+ONE_PIECE = regex.compile(rf"\p{{L}}+|\p{{N}}+|[^{SPACE}\p{{L}}\p{{N}}]+")
+#: Characters of a block of texts; a longer text is a block of its own.
+BLOCK = 1 << 21
+#: Pre-tokens that walk in step, and the most bytes of one; longer ones walk alone.
+IN_STEP = 1 << 14
+LONGEST_IN_STEP = 64
+#: Pairs of tokens remembered by each of the two walks: a power of two for the one in step, and entries of a dict.
+PAIR_BITS = 20
+REMEMBERED = 50_000
 DECODED_AT_ONCE = 1 << 18
 
 
@@ -48,24 +59,27 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
-class Memory(dict):
-    """Remembers ``compute(key)`` for short keys: at least the last ``REMEMBERED`` / 2 it was asked for."""
+class FittingTokens:
+    """Remembers ``compute(left, token)`` for many pairs of tokens; a newer pair may take the place of an older one."""
 
     def __init__(self, compute):
-        super().__init__()
         self.compute = compute
-        self.older: dict = {}
-
-    def __missing__(self, key):
-        value = self.older.get(key)
-        if value is None:
-            value = self.compute(key)
-        if len(key) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED // 2:
-                self.older = dict(self)
-                self.clear()
-            self[key] = value
-        return value
+        self.pairs = np.full(1 << PAIR_BITS, -1, np.int64)
+        self.found = np.empty(1 << PAIR_BITS, np.int32)
+
+    def find(self, left: np.ndarray, token: np.ndarray) -> np.ndarray:
+        pairs = left.astype(np.int64) << 32 | token
+        places = (pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - PAIR_BITS)).astype(np.int64)
+        found = self.found[places]
+        new = np.flatnonzero(self.pairs[places] != pairs)
+        if len(new):
+            fresh, first, where = np.unique(pairs[new], return_index=True, return_inverse=True)
+            values = np.array([self.compute(x >> 32, x & 0xFFFFFFFF) for x in fresh.tolist()], np.int32)
+            found[new] = values[where]
+            # Of the pairs that share a place, one is kept.
+            taken, kept = np.unique(places[new][first], return_index=True)
+            self.pairs[taken], self.found[taken] = fresh[kept], values[kept]
+        return found
 
 
 class Decoder:
@@ -131,17 +145,19 @@ class BytePairTokenizer:
 
         self.automaton = ahocorasick.Automaton()
         for piece, i in ids.items():
-            self.automaton.add_word(piece[::-1].decode("latin-1"), i)
+            self.automaton.add_word(piece.decode("latin-1"), i)
         self.automaton.make_automaton()
         self.shorter = [next((ids[p[:n]] for n in range(len(p) - 1, 0, -1) if p[:n] in ids), -1) for p in self.pieces]
         self.compatible_pairs: dict[tuple[int, int], bool] = {}
 
-        self.added = {content: np.int32(i).tobytes() for content, i in added.items()}
+        self.added = added
         self.added_pattern = regex.compile("(" + "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
 
         self.sizes = list(map(len, self.pieces))
-        self.pre_tokens = Memory(lambda piece: self.encode_bytes(piece.encode()))
-        self.words = Memory(lambda word: self._encode_word(" " + word))
+        for content, i in added.items():
+            self.sizes[i] = len(content.encode())
+        self.size_table, self.shorter_table = np.array(self.sizes, np.int32), np.array(self.shorter, np.int32)
+        self.fitting = FittingTokens(self.longest_compatible)
 
     def compatible(self, left: int, right: int) -> bool:
         """Whether merging the joined bytes of two tokens from scratch ends in exactly these two.
@@ -166,13 +182,18 @@ class BytePairTokenizer:
         self.compatible_pairs[left, right] = fits
         return fits
 
-    def encode_bytes(self, piece: bytes) -> bytes:
-        """The token ids of one pre-token, as 32-bit numbers."""
+    def longest_compatible(self, left: int, token: int) -> int:
+        """The longest of ``token`` and the tokens it starts with that can follow ``left``, or -1."""
+        while token >= 0 and not self.compatible(left, token):
+            token = self.shorter[token]
+        return token
+
+    def encode_bytes(self, piece: bytes) -> array:
+        """The token ids of one pre-token."""
         n, sizes, shorter, known = len(piece), self.sizes, self.shorter, self.compatible_pairs
         longest = [-1] * n
-        for end, token in self.automaton.iter(piece[::-1].decode("latin-1")):
-            if longest[n - 1 - end] < 0:
-                longest[n - 1 - end] = token
+        for end, token in self.automaton.iter(piece.decode("latin-1")):
+            longest[end + 1 - sizes[token]] = token  # later matches from the same start are longer
         found: list[int] = []
         dead = bytearray(n + 1)
         at, last = 0, -1
@@ -197,30 +218,121 @@ class BytePairTokenizer:
                 token = shorter[token]
             found.append(token)
             at, last = end, token
-        return array("i", found).tobytes()
-
-    def _split_and_encode(self, text: str) -> bytes:
-        return b"".join(map(self.pre_tokens.__getitem__, PRE_TOKEN.findall(text)))
+        return array("i", found)
+
+    def _longest_matches(self, joined: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """The longest token that starts at each byte and ends before the byte's stop."""
+        matches = np.fromiter(chain.from_iterable(self.automaton.iter(joined.tobytes().decode("latin-1"))), np.int32).reshape(-1, 2)
+        ends, tokens = matches[:, 0] + 1, matches[:, 1]
+        starts = ends - self.size_table[tokens]
+        inside = ends <= stops[starts]
+        longest = np.empty(len(joined), np.int32)
+        longest[starts[inside]] = tokens[inside]  # later matches from the same start are longer
+        return longest
+
+    def encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        """The token ids of each pre-token; a piece that is the string of an added token becomes that token."""
+        bounds = np.concatenate([[0], np.cumsum(pc.binary_length(pieces).to_numpy(), dtype=np.int64)])
+        joined = np.frombuffer("".join(pieces.to_pylist()).encode(), np.uint8)
+        begin, stop = bounds[:-1], bounds[1:]
+        placed = np.full(len(joined), -1, np.int32)  # the token that starts at each byte
+        added = np.flatnonzero(pc.is_in(pieces, pa.array(self.added, pa.string())))
+        placed[begin[added]] = [self.added[pieces[i].as_py()] for i in added]
+        long = np.setdiff1d(np.flatnonzero(stop - begin > LONGEST_IN_STEP), added)
+        for i in long:
+            ids = np.array(self.encode_bytes(joined[begin[i] : stop[i]].tobytes()))
+            placed[stop[i] - np.cumsum(self.size_table[ids][::-1])[::-1]] = ids
+        short = np.setdiff1d(np.arange(len(pieces)), np.concatenate([added, long]))
+        self._walk_in_step(joined, np.repeat(stop, stop - begin), begin[short], stop[short], placed)
+        count = np.concatenate([[0], np.cumsum(placed >= 0)])
+        return pa.ListArray.from_arrays(pa.array(count[bounds], pa.int32()), pa.array(placed[placed >= 0]))
+
+    def _walk_in_step(self, joined: np.ndarray, stops: np.ndarray, begin: np.ndarray, stop: np.ndarray, placed: np.ndarray) -> None:
+        """Puts the tokens of the pieces from ``begin`` to ``stop`` where they start, by the steps of ``encode_bytes``."""
+        if not len(begin):
+            return
+        longest, sizes, shorter = self._longest_matches(joined, stops), self.size_table, self.shorter_table
+        dead = np.zeros(len(joined) + 1, bool)
+        came_from = np.zeros(len(joined) + 1, np.int64)
+        at, last, token = begin, np.full(len(begin), -1, np.int32), longest[begin]
+        while len(at):
+            follows = np.flatnonzero((last >= 0) & (token >= 0))
+            token[follows] = self.fitting.find(last[follows], token[follows])
+            stuck = token < 0
+            end = np.where(stuck, at, at + sizes[token])
+            fits = ~stuck & ~dead[end]
+            placed[at[fits]] = token[fits]
+            came_from[end[fits]] = at[fits]
+            back = np.flatnonzero(stuck)
+            dead[at[back]] = True
+            end[back] = came_from[at[back]]
+            token[back] = placed[end[back]]
+            placed[end[back]] = -1
+            # After a step back, the token before the one taken away is the last.
+            before = np.where(end[back] > begin[back], placed[came_from[end[back]]], -1)
+            last = np.where(fits, token, last)
+            last[back] = before
+            at = np.where(fits | stuck, end, at)
+            going = np.flatnonzero(at < stop)
+            at, last, begin, stop = at[going], last[going], begin[going], stop[going]
+            token = np.where(fits[going], longest[at], shorter[token[going]])
+
+    def split(self, text: str) -> list[str]:
+        """The pre-tokens of a text; strings of added tokens inside it are pieces of their own."""
+        if not any(x in text for x in self.added):
+            return PRE_TOKEN.findall(text)
+        return list(chain.from_iterable([x] if x in self.added else PRE_TOKEN.findall(x) for x in self.added_pattern.split(text)))
+
+    def encode_block(self, texts: list[str]) -> pa.ListArray:
+        """The ids of each whole text; strings of added tokens inside it become those tokens."""
+        pieces, counts, rests = [], [], []
+        for text in texts:
+            # Where every blank opens a pre-token, the words between blanks can be looked up whole.
+            whole = LOOSE_BLANK.search(text) or any(x in text for x in self.added)
+            first, blank, rest = (text, "", "") if whole else text.partition(" ")
+            found = self.split(first)
+            pieces += found
+            counts.append(len(found))
+            rests.append(rest if blank else None)
+        split = pc.split_pattern(pa.array(rests, pa.string()), " ")
+        words = split.values.dictionary_encode()
+        for word in words.dictionary.to_pylist():
+            if ONE_PIECE.fullmatch(word):
+                pieces.append(" " + word)
+                counts.append(1)
+            else:
+                found = PRE_TOKEN.findall(" " + word)
+                pieces += found
+                counts.append(len(found))
+
+        pieces = pa.array(pieces, pa.string()).dictionary_encode()
+        different = pieces.dictionary
+        known = [self.encode_pieces(different.slice(i, IN_STEP)) for i in range(0, len(different), IN_STEP)]
+        found = pa.concat_arrays([*known, pa.array([], pa.list_(pa.int32()))]).take(pieces.indices)
+        parts = pa.ListArray.from_arrays(found.offsets.take(pa.array(np.cumsum([0, *counts]))), found.values)
+        # The start of each text stands before its words.
+        starts, n = split.offsets.to_numpy(), len(texts)
+        order = np.insert(words.indices.to_numpy() + n, starts[:-1], np.arange(n))
+        found = parts.take(pa.array(order))
+        return pa.ListArray.from_arrays(found.offsets.take(pa.array(starts + np.arange(n + 1))), found.values)
 
-    def _encode_word(self, word: str) -> bytes:
-        pieces = PRE_TOKEN.findall(word)
-        # A word of one piece is remembered as a word; its piece need not be remembered too.
-        return self.encode_bytes(word.encode()) if len(pieces) == 1 else b"".join(map(self.pre_tokens.__getitem__, pieces))
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of one text."""
+        return self.encode_block([text]).values.to_numpy()
 
-    def _encode_plain(self, text: str) -> bytes:
-        if LOOSE_BLANK.search(text):
-            return self._split_and_encode(text)
-        # Every blank opens a pre-token here, so the words between blanks can be looked up whole.
-        first, *rest = text.split(" ")
-        return self._split_and_encode(first) + b"".join(map(self.words.__getitem__, rest))
 
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a whole text; strings of added tokens inside it become those tokens."""
-        if self.added_pattern is None or not any(x in text for x in self.added):
-            ids = self._encode_plain(text)
-        else:
-            ids = b"".join(self.added[x] if x in self.added else self._encode_plain(x) for x in self.added_pattern.split(text))
-        return np.frombuffer(ids, np.int32)
+def blocks(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts in order, null as empty, in lists of about ``BLOCK`` characters."""
+    block, size = [], 0
+    for x in texts:
+        text = x.as_py() or ""
+        if block and size + len(text) > BLOCK:
+            yield block
+            block, size = [], 0
+        block.append(text)
+        size += len(text)
+    if block:
+        yield block
 
 
 @lru_cache(maxsize=2)
@@ -242,9 +354,7 @@ def encoded(text: Column, tokenizer_path: str) -> Column:
     @F.arrow_udf("array<int>")
     def encode_texts(texts: pa.Array) -> pa.Array:
         tokenizer = load_tokenizer(tokenizer_path)
-        ids = [tokenizer.encode(x.as_py() or "") for x in texts]
-        offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*ids, np.empty(0, np.int32)])))
+        return pa.concat_arrays([*map(tokenizer.encode_block, blocks(texts)), pa.array([], pa.list_(pa.int32()))])
 
     # Marked as not deterministic so that Spark encodes once where several columns use the ids.
     return encode_texts.asNondeterministic()(text)

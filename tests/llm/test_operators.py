@@ -80,6 +80,18 @@ def test_encoding_equals_the_tokenizers_library():
         assert decoder.decode(np.array(ids, np.int32)) == text
 
 
+def test_each_different_piece_of_a_block_is_encoded_once(monkeypatch):
+    ours, library, seen = bpe.BytePairTokenizer(VOCABULARY), Tokenizer.from_file(VOCABULARY), []
+    encode_pieces = ours.encode_pieces
+    monkeypatch.setattr(bpe, "IN_STEP", 50)
+    monkeypatch.setattr(ours, "encode_pieces", lambda pieces: seen.extend(pieces.to_pylist()) or encode_pieces(pieces))
+    parts = ["a", " ", " ", "  ", "\n", "'s", "é", "😀", "<|endoftext|>", "12", "the", " ing", "ther", "ation", "=" * 70, "ab" * 40]
+    texts = ["", " ", "a ", *_noise(2, parts, 2000)]
+    assert ours.encode_block(texts).to_pylist() == [x.ids for x in library.encode_batch(texts, add_special_tokens=False)]
+    assert len(seen) == len(set(seen)) > bpe.IN_STEP
+    assert ours.encode_block([]).to_pylist() == []
+
+
 def test_token_counts_equal_encoding_with_few_common_pieces(odd, monkeypatch):
     monkeypatch.setattr(token_counts, "COMMON", 3)
     library = Tokenizer.from_file(VOCABULARY)
